@@ -24,6 +24,20 @@ def year_month(ts: Column | str) -> Column:
     return F.substring(F.to_date(_col(ts)).cast("string"), 1, 7)
 
 
+def month_start(ts: Column | str) -> Column:
+    """First day of the timestamp's month, as a date.
+
+    Group on this and label the groups with :func:`month_label` afterwards:
+    truncating a date is much cheaper per row than formatting text.
+    """
+    return F.trunc(F.to_date(_col(ts)), "MM")
+
+
+def month_label(month: Column | str) -> Column:
+    """'YYYY-MM' label of a month's first day."""
+    return F.substring(_col(month).cast("string"), 1, 7)
+
+
 def calendar_year(ts: Column | str) -> Column:
     return F.year(_col(ts))
 

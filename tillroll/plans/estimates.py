@@ -7,7 +7,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import order_day, year_month
+from tillroll.functions.calendar import month_start, order_day
 from tillroll.functions.draws import keyed_uniform
 from tillroll.operators.ordering import top_n
 from tillroll.operators.pricing import priced_rows
@@ -133,11 +133,11 @@ def monthly_revenue_forecast(
     """
     monthly = (
         priced_rows(purchases, products)
-        .groupBy("category", year_month("order_date").alias("year_month"))
+        .groupBy("category", month_start("order_date").alias("_month"))
         .agg(F.sum("line_revenue").alias("revenue"))
         .filter(F.col("revenue").isNotNull())
     )
-    month_date = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
+    month_date = F.col("_month")
     indexed = monthly.withColumn(
         "t", (F.year(month_date) * 12 + F.month(month_date) - 1).cast("double")
     ).withColumn("moy", F.month(month_date))

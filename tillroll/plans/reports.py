@@ -22,6 +22,8 @@ from tillroll.functions.calendar import (
     calendar_year,
     hour_of_day,
     iso_weekday,
+    month_label,
+    month_start,
     order_day,
     year_month,
 )
@@ -67,8 +69,9 @@ def customer_monthly_spend(purchases: DataFrame, products: DataFrame) -> DataFra
     """Spend and units of every customer in every month with priced purchases."""
     return (
         priced_rows(purchases, products)
-        .groupBy("customer_id", year_month("order_date").alias("year_month"))
+        .groupBy("customer_id", month_start("order_date").alias("_month"))
         .agg(_revenue("spend"), _units("units"))
+        .select("customer_id", month_label("_month").alias("year_month"), "spend", "units")
     )
 
 
@@ -209,8 +212,10 @@ def sales_by_category_head(purchases: DataFrame, products: DataFrame, n: int = 2
 
 
 def monthly_revenue_from(priced: DataFrame) -> DataFrame:
-    return priced.groupBy(year_month("order_date").alias("year_month")).agg(
-        _revenue("monthly_revenue")
+    return (
+        priced.groupBy(month_start("order_date").alias("_month"))
+        .agg(_revenue("monthly_revenue"))
+        .select(month_label("_month").alias("year_month"), "monthly_revenue")
     )
 
 
@@ -239,10 +244,11 @@ def monthly_category_trends(purchases: DataFrame, products: DataFrame) -> DataFr
     """Monthly revenue per category with that category's previous month and growth."""
     monthly = (
         priced_rows(purchases, products)
-        .groupBy("category", year_month("order_date").alias("year_month"))
+        .groupBy("category", month_start("order_date").alias("_month"))
         .agg(_revenue("monthly_revenue"))
+        .withColumn("year_month", month_label("_month"))
     )
-    previous = previous_in_order("monthly_revenue", [F.col("year_month")], ["category"])
+    previous = previous_in_order("monthly_revenue", [F.col("_month")], ["category"])
     return (
         monthly.withColumn("previous_month_revenue", previous)
         .withColumn("mom_growth_pct", growth_pct("monthly_revenue", "previous_month_revenue"))
@@ -300,8 +306,9 @@ def category_share_of_month(purchases: DataFrame, products: DataFrame) -> DataFr
 
     per_pair = (
         priced_rows(purchases, products)
-        .groupBy(year_month("order_date").alias("year_month"), "category")
+        .groupBy(month_start("order_date").alias("_month"), "category")
         .agg(F.sum("line_revenue").alias("raw"))
+        .withColumn("year_month", month_label("_month"))
     )
     month_total = F.round(F.sum("raw").over(Window.partitionBy("year_month")), 2)
     revenue = F.round("raw", 2)
@@ -389,18 +396,22 @@ def registration_cohort_revenue(
 ) -> DataFrame:
     """Revenue and active customers per registration-month cohort and order month."""
     per_customer_month = _customer_totals(
-        purchases, products, year_month("order_date").alias("year_month")
-    )
-    cohorts = shoppers.select(
-        "customer_id", year_month("registration_date").alias("cohort_month")
+        purchases, products, month_start("order_date").alias("_month")
     )
+    cohorts = shoppers.select("customer_id", month_start("registration_date").alias("_cohort"))
     return (
         per_customer_month.join(cohorts, "customer_id")
-        .groupBy("cohort_month", "year_month")
+        .groupBy("_cohort", "_month")
         .agg(
             F.round(F.sum("raw"), 2).alias("revenue"),
             F.count(F.lit(1)).alias("active_customers"),
         )
+        .select(
+            month_label("_cohort").alias("cohort_month"),
+            month_label("_month").alias("year_month"),
+            "revenue",
+            "active_customers",
+        )
     )
 
 
@@ -417,13 +428,13 @@ def new_vs_returning_monthly(purchases: DataFrame) -> DataFrame:
     """Per month, buying customers new that month and those who had bought before."""
     from pyspark.sql import Window
 
-    active = purchases.select("customer_id", year_month("order_date").alias("year_month")).distinct()
-    first = F.min("year_month").over(Window.partitionBy("customer_id"))
-    flagged = active.withColumn("is_new", F.col("year_month") == first)
-    return flagged.groupBy("year_month").agg(
+    active = purchases.select("customer_id", month_start("order_date").alias("_month")).distinct()
+    first = F.min("_month").over(Window.partitionBy("customer_id"))
+    flagged = active.withColumn("is_new", F.col("_month") == first)
+    return flagged.groupBy("_month").agg(
         F.count(F.when(F.col("is_new"), 1)).alias("new_customers"),
         F.count(F.when(~F.col("is_new"), 1)).alias("returning_customers"),
-    )
+    ).select(month_label("_month").alias("year_month"), "new_customers", "returning_customers")
 
 
 def shoppers_by_email_domain(shoppers: DataFrame) -> DataFrame:

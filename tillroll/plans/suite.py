@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import order_day, year_month
+from tillroll.functions.calendar import month_label, month_start, order_day
 from tillroll.functions.money import growth_pct
 from tillroll.operators.ordering import previous_in_order, top_n
 from tillroll.operators.pricing import priced_rows
@@ -35,7 +35,7 @@ SUITE_COLUMNS = [
 ]
 
 # Bits of grouping_id() for the three grouping sets over
-# (customer_id, order_day, category, year_month); a set bit is a rolled-up key.
+# (customer_id, order_day, category, month); a set bit is a rolled-up key.
 _CUSTOMER_SET = 0b0111
 _DAY_CATEGORY_SET = 0b1001
 _MONTH_SET = 0b1110
@@ -47,16 +47,16 @@ def shared_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
         "customer_id",
         order_day("order_date").alias("order_day"),
         "category",
-        year_month("order_date").alias("year_month"),
+        month_start("order_date").alias("month"),
         "quantity",
         "line_revenue",
     )
     return priced.groupingSets(
-        [["customer_id"], ["order_day", "category"], ["year_month"]],
+        [["customer_id"], ["order_day", "category"], ["month"]],
         "customer_id",
         "order_day",
         "category",
-        "year_month",
+        "month",
     ).agg(
         F.round(F.sum("line_revenue"), 2).alias("revenue"),
         F.sum("quantity").cast("long").alias("units_sold"),
@@ -81,8 +81,10 @@ def report_suite(
     """
     spark = purchases.sparkSession
     folder = work_dir or run_dir(spark, "report_suite")
-    shared_totals(purchases, products).write.mode("overwrite").partitionBy("gid").parquet(folder)
-    totals = spark.read.parquet(folder)
+    shared = shared_totals(purchases, products)
+    shared.write.mode("overwrite").partitionBy("gid").parquet(folder)
+    # The declared schema lets an empty result (no partitions written) read back too.
+    totals = spark.read.schema(shared.schema).parquet(folder)
 
     spend = totals.filter(F.col("gid") == _CUSTOMER_SET).select(
         "customer_id", F.col("revenue").alias("total_spend")
@@ -106,7 +108,9 @@ def report_suite(
         "units_sold",
     )
 
-    monthly = totals.filter(F.col("gid") == _MONTH_SET).select("year_month", "revenue")
+    monthly = totals.filter(F.col("gid") == _MONTH_SET).select(
+        month_label("month").alias("year_month"), "revenue"
+    )
     month_order = [F.col("year_month").asc_nulls_first()]
     monthly = _positioned(
         monthly.withColumn("previous_month_revenue", previous_in_order("revenue", month_order))
