@@ -19,8 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import schemas
 from tillroll.functions.calendar import order_day, year_month
@@ -81,9 +83,24 @@ def change_log_sink(folder: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def latest_rows(spark: SparkSession, folder: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def _read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """All batches of a change log; empty when no batch has been written yet."""
+    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
+    try:
+        return spark.read.schema(with_batch).parquet(folder)
+    except AnalysisException:
+        return spark.createDataFrame([], with_batch)
+
+
+def latest_rows(
+    spark: SparkSession,
+    folder: str,
+    keys: Sequence[str],
+    values: Sequence[str],
+    schema: T.StructType,
+) -> DataFrame:
     """Current result of a change log: the row of the highest batch per key."""
-    log = spark.read.parquet(folder)
+    log = _read_log(spark, folder, schema)
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     )
@@ -97,17 +114,18 @@ def _aggregate_job(
     aggs: Sequence[Column],
     results: str,
     checkpoint: str,
-) -> None:
+) -> T.StructType:
     updates = stream.groupBy(*keys).agg(*aggs)
     writer = updates.writeStream.outputMode("update").foreachBatch(change_log_sink(results))
     _run(writer, checkpoint)
+    return updates.schema
 
 
 def daily_category_sales(
     spark: SparkSession, stream: DataFrame, products: DataFrame, results: str, checkpoint: str
 ) -> DataFrame:
     """Keep revenue and units per (day, category) up to date; returns the current result."""
-    _aggregate_job(
+    schema = _aggregate_job(
         spark,
         priced_stream(stream, products),
         [order_day("order_date").alias("order_day"), F.col("category")],
@@ -118,14 +136,16 @@ def daily_category_sales(
         results,
         checkpoint,
     )
-    return latest_rows(spark, results, ["order_day", "category"], ["daily_revenue", "units_sold"])
+    return latest_rows(
+        spark, results, ["order_day", "category"], ["daily_revenue", "units_sold"], schema
+    )
 
 
 def customer_spend(
     spark: SparkSession, stream: DataFrame, products: DataFrame, results: str, checkpoint: str
 ) -> DataFrame:
     """Keep every customer's spend up to date; returns the current result."""
-    _aggregate_job(
+    schema = _aggregate_job(
         spark,
         priced_stream(stream, products),
         [F.col("customer_id")],
@@ -133,14 +153,14 @@ def customer_spend(
         results,
         checkpoint,
     )
-    return latest_rows(spark, results, ["customer_id"], ["total_spend"])
+    return latest_rows(spark, results, ["customer_id"], ["total_spend"], schema)
 
 
 def monthly_revenue(
     spark: SparkSession, stream: DataFrame, products: DataFrame, results: str, checkpoint: str
 ) -> DataFrame:
     """Keep monthly revenue and units up to date; returns the current result."""
-    _aggregate_job(
+    schema = _aggregate_job(
         spark,
         priced_stream(stream, products),
         [year_month("order_date").alias("year_month")],
@@ -151,7 +171,12 @@ def monthly_revenue(
         results,
         checkpoint,
     )
-    return latest_rows(spark, results, ["year_month"], ["monthly_revenue", "units_sold"])
+    return latest_rows(spark, results, ["year_month"], ["monthly_revenue", "units_sold"], schema)
+
+
+_SPEND = T.StructType(
+    [T.StructField("customer_id", T.LongType()), T.StructField("total_spend", T.DoubleType())]
+)
 
 
 def _top_order() -> list[Column]:
@@ -189,7 +214,7 @@ def top_customers(
         _write_batch(batch.select("customer_id", "total_spend"), spend_log, batch_id)
         shrinking = not batch.filter(F.col("_lowest_line") < 0).isEmpty()
         if shrinking:
-            pool = latest_rows(spark, spend_log, ["customer_id"], ["total_spend"])
+            pool = latest_rows(spark, spend_log, ["customer_id"], ["total_spend"], _SPEND)
         else:
             pool = batch.select("customer_id", "total_spend")
             previous = _latest_snapshot(spark, snapshots, batch_id)
@@ -202,16 +227,13 @@ def top_customers(
     _run(updates.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
     latest = _latest_snapshot(spark, snapshots, None)
     if latest is None:
-        return spark.createDataFrame([], "customer_id bigint, total_spend double")
+        return spark.createDataFrame([], _SPEND)
     return latest.orderBy(*_top_order())
 
 
 def _latest_snapshot(spark: SparkSession, folder: str, before: int | None) -> DataFrame | None:
     """The top-n snapshot of the highest batch (below ``before``), or None."""
-    try:
-        log = spark.read.parquet(folder)
-    except Exception:
-        return None
+    log = _read_log(spark, folder, _SPEND)
     if before is not None:
         log = log.filter(F.col("batch_id") < before)
     # At most one snapshot of n rows per batch; only the batch number is fetched.
