@@ -27,7 +27,10 @@ def keyed_uniform(seed: int, stream: str, key: Column | str) -> Column:
     """Uniform double in (0, 1) fixed by (seed, stream, key)."""
     text = F.concat_ws(":", F.lit(str(seed)), F.lit(stream), _col(key).cast("string"))
     digits = F.substring(F.md5(text), 1, 13)
-    return (F.conv(digits, 16, 10).cast("double") + 0.5) / _SCALE
+    # Hex digits always convert; the fallback only tells the optimizer the
+    # draw is never null, so it adds no null checks that repeat the hashing.
+    h = F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(0.0))
+    return (h + 0.5) / _SCALE
 
 
 def normal(seed: int, stream: str, key: Column | str, mean: float, sd: float) -> Column:

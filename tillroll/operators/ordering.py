@@ -56,6 +56,22 @@ def running_totals(
     are checkpointed so the offsets and the rows come from one partitioning.
     ``value`` must be an integral column; sums are exact.
     """
+    return ranked_with_totals(df, order, value, total, position, partitions)[0]
+
+
+def ranked_with_totals(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    total: str = "running_total",
+    position: str = "position",
+    partitions: int | None = None,
+) -> tuple[DataFrame, int, int]:
+    """:func:`running_totals` plus the grand total of ``value`` and the row count.
+
+    The two numbers come from the one-row-per-range table, not from another
+    pass over the rows.
+    """
     spark = df.sparkSession
     shared_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,19 +97,25 @@ def running_totals(
 
     local = ranged.mapInPandas(local_sums, out_schema).checkpoint(eager=True)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # One row per range: its size is bounded by the partition count.
+    per_range = (
         local.groupBy("_range")
         .agg(F.max("_local_total").alias("_range_total"), F.max("_local_pos").alias("_range_rows"))
-        .select(
-            "_range",
-            F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_total_offset"),
-            F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_pos_offset"),
-        )
+        .checkpoint(eager=True)
     )
-    # One row per range: its size is bounded by the partition count.
-    return (
+    sums = per_range.agg(
+        F.coalesce(F.sum("_range_total"), F.lit(0)).alias("t"),
+        F.coalesce(F.sum("_range_rows"), F.lit(0)).alias("n"),
+    ).first()
+    offsets = per_range.select(
+        "_range",
+        F.coalesce(F.sum("_range_total").over(before), F.lit(0)).alias("_total_offset"),
+        F.coalesce(F.sum("_range_rows").over(before), F.lit(0)).alias("_pos_offset"),
+    )
+    ranked = (
         local.join(F.broadcast(offsets), "_range")
         .withColumn(total, (F.col("_total_offset") + F.col("_local_total")).cast("long"))
         .withColumn(position, (F.col("_pos_offset") + F.col("_local_pos")).cast("long"))
         .drop("_range", "_local_total", "_local_pos", "_total_offset", "_pos_offset")
     )
+    return ranked, int(sums["t"]), int(sums["n"])

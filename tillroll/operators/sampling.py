@@ -24,22 +24,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import running_totals
+from tillroll.operators.ordering import ranked_with_totals
 
 # Intervals touching more buckets than this are expanded in two steps.
 _CHUNK = 4096
 
 
-def key_intervals(keys: DataFrame, key: str, weight: str, carry: Sequence[str] = ()) -> DataFrame:
+def key_intervals(
+    keys: DataFrame, key: str, weight: str, carry: Sequence[str] = ()
+) -> tuple[DataFrame, int, int]:
     """Keys in ``key`` order with their cumulative-weight interval ``[lo, hi)``.
 
+    Returns the intervals, the total weight and the number of keys.
     ``weight`` must be a non-negative integer column; keys of weight 0 get an
     empty interval and are never drawn.
     """
-    ranked = running_totals(
+    ranked, total, count = ranked_with_totals(
         keys.select(key, F.col(weight).cast("long").alias("_w"), *carry), [F.col(key)], "_w", total="hi"
     )
-    return ranked.select(key, *carry, (F.col("hi") - F.col("_w")).alias("lo"), "hi")
+    intervals = ranked.select(key, *carry, (F.col("hi") - F.col("_w")).alias("lo"), "hi")
+    return intervals, total, count
 
 
 def _interval_buckets(intervals: DataFrame, width: int, partitions: int) -> DataFrame:
@@ -79,12 +83,7 @@ def weighted_draws(
     no rows.
     """
     spark = keys.sparkSession
-    intervals = key_intervals(keys, key, weight, carry)
-    # One row of two scalars.
-    stats = intervals.agg(
-        F.coalesce(F.max("hi"), F.lit(0)).alias("total"), F.count(F.lit(1)).alias("keys")
-    ).first()
-    total, count = int(stats["total"]), int(stats["keys"])
+    intervals, total, count = key_intervals(keys, key, weight, carry)
     if total == 0:
         kinds = {f.name: f.dataType for f in intervals.schema.fields}
         return draws.filter(F.lit(False)).select(
