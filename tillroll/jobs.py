@@ -52,8 +52,8 @@ def monthly_trends_head(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trends_head(*_sales(spark, folder), n=20)
 
 
-def report_suite(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
-    return suite.report_suite(*_sales(spark, folder), n=10, work_dir=work_dir)
+def report_suite(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    return suite.report_suite(*_sales(spark, folder), n=10, work_dir=out_dir)
 
 
 def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ sort-merge join whose hot product keys adaptive skew-join handling splits.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue
 
@@ -37,24 +36,3 @@ def priced_rows(purchases: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("line_revenue", line_revenue())
         .select(PRICED_COLUMNS)
     )
-
-
-def priced_totals(
-    purchases: DataFrame, products: DataFrame, keys: list, product_cols: tuple = ("category",)
-) -> DataFrame:
-    """Revenue, units and row count of priced rows per ``keys`` of the purchase.
-
-    ``keys`` are columns or (name, Column) pairs computed from purchase
-    columns. The purchases are first summed per (keys, product_id), so the
-    join sees one row per product and key instead of one per purchase; this is
-    exact because a price is fixed per listing. ``product_cols`` name listing
-    columns that may also be used as keys afterwards.
-    """
-    named = [(k, F.col(k)) if isinstance(k, str) else k for k in keys]
-    per_product = purchases.groupBy(*[c.alias(n) for n, c in named], "product_id").agg(
-        F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("rows")
-    )
-    listings = products.select("product_id", "price", *[c for c in product_cols if c != "price"])
-    return per_product.join(listings, "product_id", "inner").withColumn(
-        "revenue", F.col("units") * F.col("price")
-    )

@@ -13,6 +13,7 @@ from tillroll.operators.ordering import top_n
 from tillroll.operators.pricing import priced_rows
 from tillroll.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitter_candidates
 from tillroll.plans.reports import customer_spend
+from tillroll.session import shared_dir
 
 
 def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -108,6 +109,10 @@ def customer_spend_segments(
         .withColumn("_f", F.log1p("frequency"))
         .withColumn("_m", F.log1p("monetary"))
     )
+    # Every Lloyd iteration scans its input: materialise the per-customer
+    # features once so iterations read them instead of the purchase log.
+    shared_dir(purchases.sparkSession)
+    features = features.checkpoint(eager=True)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(features).transform(features)
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-6, featuresCol="features", predictionCol="_cluster").fit(scaled)
     assigned = model.transform(scaled).select("customer_id", "recency_days", "frequency", "monetary", "_cluster")
