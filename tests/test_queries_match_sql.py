@@ -53,6 +53,12 @@ CASES = {
         reports_sql.REGISTRATION_COHORT_REVENUE_SQL,
     ),
     "shoppers_by_email_domain": (jobs.shoppers_by_email_domain, reports_sql.SHOPPERS_BY_EMAIL_DOMAIN_SQL),
+    "customer_retention_by_cohort": (
+        jobs.customer_retention_by_cohort,
+        reports_sql.CUSTOMER_RETENTION_BY_COHORT_SQL,
+    ),
+    "days_to_first_purchase": (jobs.days_to_first_purchase, reports_sql.DAYS_TO_FIRST_PURCHASE_SQL),
+    "revenue_by_price_band": (jobs.revenue_by_price_band, reports_sql.REVENUE_BY_PRICE_BAND_SQL),
     "product_revenue": (jobs.product_revenue, reports_sql.PRODUCT_REVENUE_SQL),
     "top_products_by_revenue": (jobs.top_products_by_revenue, reports_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
     "top_products_per_category": (jobs.top_products_per_category, reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),

@@ -118,6 +118,18 @@ def registration_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_retention_by_cohort(*_tables(spark, folder, "shoppers", "purchases"))
+
+
+def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.days_to_first_purchase(*_tables(spark, folder, "shoppers", "purchases"))
+
+
+def revenue_by_price_band(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_price_band(*_sales(spark, folder))
+
+
 def shoppers_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
     (shoppers,) = _tables(spark, folder, "shoppers")
     return reports.shoppers_by_email_domain(shoppers)

@@ -449,3 +449,63 @@ def shoppers_by_email_domain(shoppers: DataFrame) -> DataFrame:
         .groupBy("domain")
         .agg(F.count(F.lit(1)).alias("shoppers"))
     )
+
+
+def customer_retention_by_cohort(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Share of each registration-month cohort buying in each month after registering.
+
+    ``months_since_registration`` counts calendar months from the cohort
+    month to the order month (negative for orders dated before
+    registration). Purchases are reduced to distinct (customer, month) pairs
+    inside each task before they meet the one-row-per-customer shopper table.
+    """
+    from pyspark.sql import Window
+
+    active = purchases.select("customer_id", month_start("order_date").alias("_month")).distinct()
+    cohorts = shoppers.select("customer_id", month_start("registration_date").alias("_cohort"))
+    months = (
+        F.year("_month") * 12 + F.month("_month") - F.year("_cohort") * 12 - F.month("_cohort")
+    ).cast("int")
+    counts = (
+        active.join(cohorts, "customer_id")
+        .groupBy("_cohort", months.alias("months_since_registration"))
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    )
+    sizes = cohorts.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "_cohort").select(
+        month_label("_cohort").alias("cohort_month"),
+        "months_since_registration",
+        "active_customers",
+        "cohort_size",
+        F.round(F.col("active_customers") * 100.0 / F.col("cohort_size"), 2).alias("retention_pct"),
+    )
+
+
+def days_to_first_purchase(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every registered shopper with the time of its first purchase row and the days to it.
+
+    ``days_to_first_order`` is the whole calendar days from the registration
+    date to the first order's date (negative when the first order predates
+    registration); both are null for shoppers who never bought.
+    """
+    first = purchases.groupBy("customer_id").agg(F.min("order_date").alias("first_order"))
+    return shoppers.select("customer_id", "registration_date").join(first, "customer_id", "left").select(
+        "customer_id",
+        "registration_date",
+        "first_order",
+        F.datediff(F.to_date("first_order"), F.to_date("registration_date")).alias("days_to_first_order"),
+    )
+
+
+def revenue_by_price_band(purchases: DataFrame, products: DataFrame, width: float = 100.0) -> DataFrame:
+    """Revenue, units and products sold per band of current unit price.
+
+    ``price_band`` is the lower edge of a band ``width`` wide (0, 100, 200,
+    ... by default); listings without a price form a null band.
+    """
+    band = (F.floor(F.col("price") / width) * width).alias("price_band")
+    return (
+        priced_rows(purchases, products)
+        .groupBy(band)
+        .agg(_revenue(), _units(), F.count_distinct("product_id").alias("products"))
+    )

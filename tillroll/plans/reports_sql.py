@@ -282,3 +282,32 @@ SELECT 'monthly_trends', CAST(ROW_NUMBER() OVER (ORDER BY year_month) AS INTEGER
        COALESCE(ROUND((revenue - previous_month_revenue) / NULLIF(previous_month_revenue, 0) * 100, 2), 0.0)
 FROM lagged
 """
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = """
+WITH active AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m FROM purchases
+), cohorts AS (
+  SELECT customer_id, date_trunc('month', registration_date) AS c FROM shoppers
+), counts AS (
+  SELECT c, CAST((year(m) * 12 + month(m)) - (year(c) * 12 + month(c)) AS INTEGER) AS months_since_registration,
+         COUNT(*) AS active_customers
+  FROM active JOIN cohorts USING (customer_id) GROUP BY 1, 2
+), sizes AS (SELECT c, COUNT(*) AS cohort_size FROM cohorts GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort_month, months_since_registration, active_customers, cohort_size,
+       ROUND(active_customers * 100.0 / cohort_size, 2) AS retention_pct
+FROM counts JOIN sizes USING (c)
+"""
+
+DAYS_TO_FIRST_PURCHASE_SQL = """
+WITH first AS (SELECT customer_id, MIN(order_date) AS first_order FROM purchases GROUP BY customer_id)
+SELECT s.customer_id, s.registration_date, f.first_order,
+       CAST(date_diff('day', CAST(s.registration_date AS DATE), CAST(f.first_order AS DATE)) AS INTEGER)
+         AS days_to_first_order
+FROM shoppers s LEFT JOIN first f ON s.customer_id = f.customer_id
+"""
+
+REVENUE_BY_PRICE_BAND_SQL = PRICED + """
+SELECT FLOOR(price / 100.0) * 100.0 AS price_band, ROUND(SUM(line_revenue), 2) AS revenue,
+       CAST(SUM(quantity) AS BIGINT) AS units_sold, COUNT(DISTINCT product_id) AS products
+FROM priced GROUP BY 1
+"""
