@@ -23,20 +23,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def keyed_uniform(seed: int, stream: str, key: Column | str) -> Column:
-    """Uniform double in (0, 1) fixed by (seed, stream, key)."""
-    text = F.concat_ws(":", F.lit(str(seed)), F.lit(stream), _col(key).cast("string"))
-    digits = F.substring(F.md5(text), 1, 13)
+def _digest(seed: int, stream: str, key: Column | str) -> Column:
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(stream), _col(key).cast("string")))
+
+
+def _uniform_from(digest: Column, start: int) -> Column:
+    digits = F.substring(digest, start, 13)
     # Hex digits always convert; the fallback only tells the optimizer the
     # draw is never null, so it adds no null checks that repeat the hashing.
     h = F.coalesce(F.conv(digits, 16, 10).cast("double"), F.lit(0.0))
     return (h + 0.5) / _SCALE
 
 
+def keyed_uniform(seed: int, stream: str, key: Column | str) -> Column:
+    """Uniform double in (0, 1) fixed by (seed, stream, key)."""
+    return _uniform_from(_digest(seed, stream, key), 1)
+
+
+def keyed_uniform_pair(seed: int, stream: str, key: Column | str) -> tuple[Column, Column]:
+    """Two independent uniforms from one digest: hex digits 1-13 and 14-26.
+
+    Used in one projection, Spark hashes once for both.
+    """
+    digest = _digest(seed, stream, key)
+    return _uniform_from(digest, 1), _uniform_from(digest, 14)
+
+
 def normal(seed: int, stream: str, key: Column | str, mean: float, sd: float) -> Column:
     """Gaussian draw by the Box-Muller transform of two keyed uniforms."""
-    u1 = keyed_uniform(seed, f"{stream}:1", key)
-    u2 = keyed_uniform(seed, f"{stream}:2", key)
+    u1, u2 = keyed_uniform_pair(seed, stream, key)
     return F.lit(mean) + F.lit(sd) * F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.ordering import ranked_with_totals
+from tillroll.session import broadcast_limit
 
 # Intervals touching more buckets than this are expanded in two steps.
 _CHUNK = 4096
@@ -92,6 +93,14 @@ def weighted_draws(
     width = total // max(1, 2 * count) + 1
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = _interval_buckets(intervals, width, partitions)
+    # Bucket rows are at most (total / width + 1) + 2 per key, about three per
+    # key, so their size is known before the join; broadcast only under the
+    # session's threshold.
+    bound_rows = total // width + 1 + 2 * count
+    bound_bytes = bound_rows * 8 * (4 + len(carry))
+    limit = broadcast_limit(spark)
+    if 0 <= bound_bytes <= limit:
+        buckets = F.broadcast(buckets)
     tickets = draws.withColumn("_ticket", F.floor(F.col(u) * total).cast("long")).withColumn(
         "bucket", F.floor(F.col("_ticket") / width).cast("long")
     )

@@ -23,6 +23,7 @@ from tillroll.functions.calendar import midnight, seconds_between
 from tillroll.functions.draws import (
     clip_truncate,
     keyed_uniform,
+    keyed_uniform_pair,
     normal,
     pareto_weight,
     pick,
@@ -59,31 +60,43 @@ def _list_sizes(vocab: DataFrame) -> dict[str, int]:
     return {r["list"]: int(r["n"]) for r in vocab.groupBy("list").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def _with_word(df: DataFrame, vocab: DataFrame, sizes: dict, list_name: str, out: str, seed: int, key: str, stream: str) -> DataFrame:
+def _word_index(sizes: dict, list_name: str, u) -> object:
     size = sizes.get(list_name, 0)
     if size == 0:
         raise ValueError(f"vocab has no words in list {list_name}")
-    idx = uniform_int(keyed_uniform(seed, stream, key), 0, size).alias(f"{out}_idx")
-    return df.withColumn(f"{out}_idx", idx).join(
-        _numbered_words(vocab, list_name, out), f"{out}_idx"
-    ).drop(f"{out}_idx")
+    return uniform_int(u, 0, size)
+
+
+def _with_words(df: DataFrame, vocab: DataFrame, sizes: dict, picks: list) -> DataFrame:
+    """Join in one word per (list, output column, uniform) of ``picks``."""
+    df = df.select("*", *[_word_index(sizes, lst, u).alias(f"{out}_idx") for lst, out, u in picks])
+    for list_name, out, _ in picks:
+        df = df.join(_numbered_words(vocab, list_name, out), f"{out}_idx").drop(f"{out}_idx")
+    return df
 
 
 def generate_customers(spark: SparkSession, n: int, vocab: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``n`` customers with ids 1..n, names, e-mail addresses, ages, places and registration days."""
     sizes = _list_sizes(vocab)
-    df = _keys(spark, n, "customer_id")
-    for list_name, out in (
-        ("first_name", "first"),
-        ("last_name", "last"),
-        ("mail_domain", "domain"),
-        ("city", "city"),
-        ("country", "country"),
-    ):
-        df = _with_word(df, vocab, sizes, list_name, out, seed, "customer_id", f"customers:{out}")
+    u_first, u_last = keyed_uniform_pair(seed, "customers:name", "customer_id")
+    u_domain, u_day = keyed_uniform_pair(seed, "customers:mail_day", "customer_id")
+    u_city, u_country = keyed_uniform_pair(seed, "customers:place", "customer_id")
+    df = _with_words(
+        _keys(spark, n, "customer_id").select(
+            "customer_id", uniform_int(u_day, 0, DAYS_IN_RANGE).alias("_day")
+        ),
+        vocab,
+        sizes,
+        [
+            ("first_name", "first", u_first),
+            ("last_name", "last", u_last),
+            ("mail_domain", "domain", u_domain),
+            ("city", "city", u_city),
+            ("country", "country", u_country),
+        ],
+    )
     age = clip_truncate(normal(seed, "customers:age", "customer_id", 35.0, 10.0), 18, 90)
-    day = uniform_int(keyed_uniform(seed, "customers:registration", "customer_id"), 0, DAYS_IN_RANGE)
-    registration = F.date_add(F.lit(schemas.DATA_START).cast("date"), day.cast("int")).cast(
+    registration = F.date_add(F.lit(schemas.DATA_START).cast("date"), F.col("_day").cast("int")).cast(
         "timestamp_ntz"
     )
     return df.select(
@@ -100,20 +113,30 @@ def generate_customers(spark: SparkSession, n: int, vocab: DataFrame, seed: int
 def generate_products(spark: SparkSession, m: int, vocab: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """``m`` products with ids 1..m, names, categories, prices, stock levels and ratings."""
     sizes = _list_sizes(vocab)
-    df = _with_word(_keys(spark, m, "product_id"), vocab, sizes, "product_word", "word", seed, "product_id", "products:word")
-
-    def u(stream: str):
-        return keyed_uniform(seed, f"products:{stream}", "product_id")
-
-    category = pick(u("category"), schemas.CATEGORIES)
+    u_word, u_category = keyed_uniform_pair(seed, "products:word_category", "product_id")
+    u_price, u_stock = keyed_uniform_pair(seed, "products:price_stock", "product_id")
+    u_rating = keyed_uniform(seed, "products:rating", "product_id")
+    df = _with_words(
+        _keys(spark, m, "product_id").select(
+            "product_id",
+            u_category.alias("_u_category"),
+            u_price.alias("_u_price"),
+            u_stock.alias("_u_stock"),
+            u_rating.alias("_u_rating"),
+        ),
+        vocab,
+        sizes,
+        [("product_word", "word", u_word)],
+    )
+    category = pick(F.col("_u_category"), schemas.CATEGORIES)
     label = F.concat(F.upper(F.substring("word", 1, 1)), F.lower(F.substring("word", 2, 1 << 20)))
     return df.select(
         "product_id",
         F.concat_ws(" ", label, F.split(category, " ").getItem(0)).alias("product_name"),
         category.alias("category"),
-        round_half_up(uniform_real(u("price"), 5.0, 1200.0), 2).alias("price"),
-        uniform_int(u("stock"), 0, 2001).alias("stock"),
-        round_half_up(uniform_real(u("rating"), 1.0, 5.0), 1).alias("rating"),
+        round_half_up(uniform_real(F.col("_u_price"), 5.0, 1200.0), 2).alias("price"),
+        uniform_int(F.col("_u_stock"), 0, 2001).alias("stock"),
+        round_half_up(uniform_real(F.col("_u_rating"), 1.0, 5.0), 1).alias("rating"),
     ).transform(lambda d: schemas.conform(d, schemas.PRODUCTS))
 
 
@@ -146,24 +169,22 @@ def generate_orders(
     items = popularity_weights(
         products.select("product_id").distinct(), "product_id", seed, "orders:product_weight"
     )
+    u_customer, u_product = keyed_uniform_pair(seed, "orders:keys", "order_id")
     orders = _keys(spark, k, "order_id").select(
-        "order_id",
-        keyed_uniform(seed, "orders:customer", "order_id").alias("_u_customer"),
-        keyed_uniform(seed, "orders:product", "order_id").alias("_u_product"),
+        "order_id", u_customer.alias("_u_customer"), u_product.alias("_u_product")
     )
     with_customer = weighted_draws(
         buyers, "customer_id", "weight", orders, "_u_customer", carry=["registration_date"]
     )
     with_both = weighted_draws(items, "product_id", "weight", with_customer, "_u_product")
     span = seconds_between("registration_date", midnight(schemas.DATA_END))
-    offset = F.when(
-        span > 0, F.floor(keyed_uniform(seed, "orders:time", "order_id") * span)
-    ).otherwise(F.lit(0))
+    u_quantity, u_time = keyed_uniform_pair(seed, "orders:values", "order_id")
+    offset = F.when(span > 0, F.floor(u_time * span)).otherwise(F.lit(0))
     return with_both.select(
         "order_id",
         "customer_id",
         "product_id",
-        (uniform_int(keyed_uniform(seed, "orders:quantity", "order_id"), 1, 6)).alias("quantity"),
+        uniform_int(u_quantity, 1, 6).alias("quantity"),
         F.timestamp_add("SECOND", offset.cast("long"), F.col("registration_date")).alias("order_date"),
     ).transform(lambda d: schemas.conform(d, schemas.ORDERS))
 

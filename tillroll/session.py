@@ -32,3 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/tillroll/{job}/{uuid.uuid4().hex}"
+
+
+_UNITS = {"b": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast-join threshold in bytes; -1 when broadcasting is off."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10MB")).strip().lower()
+    if text.startswith("-"):
+        return -1
+    number = text.rstrip("bkmgtiy")
+    unit = text[len(number):][:1] or "b"
+    return int(float(number) * _UNITS.get(unit, 1))
