@@ -51,9 +51,26 @@ def hour_of_day(ts: Column | str) -> Column:
     return F.hour(_col(ts)).cast("int")
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the timestamp, read off its calendar fields.
+
+    Built from the date and the clock fields only, so no session time zone
+    is involved: Spark's own timestamp difference converts zone-less values
+    through the session zone, which moves times inside a daylight-saving gap.
+    """
+    c = _col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
+    micros = (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
+    return (days * 1440 + minutes) * 60_000_000 + micros
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end``; negative when end is earlier."""
-    return F.timestamp_diff("SECOND", _col(start), _col(end))
+    """Whole seconds from ``start`` to ``end`` (truncated); negative when end is earlier."""
+    diff = wall_clock_micros(end) - wall_clock_micros(start)
+    return F.when(diff >= 0, F.floor(diff / 1_000_000)).otherwise(-F.floor(-diff / 1_000_000)).cast(
+        "long"
+    )
 
 
 def midnight(date_text: str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import schemas
-from tillroll.functions.calendar import order_day, year_month
+from tillroll.functions.calendar import order_day, wall_clock_micros, year_month
 from tillroll.functions.money import line_revenue
 
 _EPOCH = "1970-01-01 00:00:00"
@@ -52,9 +52,7 @@ def priced_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
 
 def wall_clock_as_instant(ntz: Column | str) -> Column:
     """A zone-less time as the instant with the same UTC wall clock (for watermarks)."""
-    col = F.col(ntz) if isinstance(ntz, str) else ntz
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(wall_clock_micros(ntz))
 
 
 def instant_as_wall_clock(ltz: Column | str) -> Column:
