@@ -96,11 +96,12 @@ def customer_spend_segments(
         F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.round(F.sum("line_revenue"), 2), F.lit(0.0)).alias("monetary"),
     )
-    # A single value: the time of the last order in the log.
-    as_of = purchases.agg(F.max("order_date")).first()[0]
+    # A single value: the day of the last order in the log (a date, so no
+    # time zone can move it).
+    as_of = purchases.agg(F.max(F.to_date("order_date"))).first()[0]
     rfm = per_customer.select(
         "customer_id",
-        F.datediff(F.lit(as_of), F.col("last_order")).alias("recency_days"),
+        F.datediff(F.lit(as_of), F.to_date("last_order")).alias("recency_days"),
         "frequency",
         "monetary",
     )
