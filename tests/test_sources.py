@@ -56,3 +56,13 @@ def test_chunked_write_bounds_rows_per_file(spark, scratch, sf001):
     assert sum(sizes) == purchases.count()
     back = read_table(spark, target, schemas.PURCHASES)
     assert back.exceptAll(purchases).count() == 0 and purchases.exceptAll(back).count() == 0
+
+
+def test_unreadable_file_names_the_path(spark, scratch):
+    folder = f"{scratch}/garbled"
+    os.makedirs(folder, exist_ok=True)
+    # Made up for the test: bytes that are not a Parquet file.
+    with open(f"{folder}/purchases.parquet", "wb") as handle:
+        handle.write(b"not a parquet file at all")
+    with pytest.raises(TableReadError, match="garbled/purchases.parquet"):
+        read_table(spark, f"{folder}/purchases.parquet", schemas.PURCHASES)

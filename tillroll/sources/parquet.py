@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,7 @@ def read_table(
     try:
         df = spark.read.parquet(path)
         stored = {f.name: f.dataType for f in df.schema.fields}
-    except AnalysisException as err:
+    except (AnalysisException, Py4JJavaError, PySparkException) as err:
         raise TableReadError(f"cannot read table at {path}: {err}") from err
     problems = []
     for field in schema.fields:
