@@ -65,17 +65,46 @@ def sampled_category_revenue(
 
     ``purchases`` and ``products`` must carry a ``_row_id`` naming each
     stored row (see :func:`tillroll.sources.parquet.read_table`). A priced
-    row is a (purchase, listing) pair, and its coin is keyed on both row ids,
-    so copies and repeated listings get independent coins and the same seed
-    keeps the same rows under any partitioning.
+    row pairs a purchase with the j-th listing of its product (listings of
+    one product numbered by row id), and its coin is keyed on the purchase's
+    row id and j. Coins are therefore independent for copies and repeated
+    listings, fixed for a seed under any partitioning, and can be tossed
+    before the join: each purchase keeps the listing numbers whose coin
+    lands, so only about ``fraction`` of the purchase log reaches the join.
     """
-    listings = products.select("product_id", "category", "price", F.col("_row_id").alias("_listing_id"))
-    pairs = purchases.select("product_id", "quantity", "_row_id").join(listings, "product_id")
-    coin = keyed_uniform(seed, "sample", F.concat_ws("/", "_row_id", "_listing_id"))
-    kept = pairs.filter(coin < fraction)
-    return kept.groupBy("category").agg(
-        F.round(F.sum(F.col("quantity") * F.col("price")) / fraction, 2).alias("est_revenue"),
-        F.count(F.lit(1)).alias("sampled_rows"),
+    # A single value: the most listings any product id has (1 on clean data).
+    most = products.groupBy("product_id").count().agg(F.max("count")).first()[0] or 0
+    if most == 0:
+        return products.select("category").filter(F.lit(False)).select(
+            "category",
+            F.lit(None).cast("double").alias("est_revenue"),
+            F.lit(0).cast("long").alias("sampled_rows"),
+        )
+
+    def coin(j):
+        return keyed_uniform(seed, "sample", F.concat_ws("/", F.col("_row_id"), j.cast("string")))
+
+    kept = purchases.select(
+        "product_id",
+        "quantity",
+        F.explode(F.filter(F.sequence(F.lit(1), F.lit(int(most))), lambda j: coin(j) < fraction)).alias(
+            "listing"
+        ),
+    )
+    # Listings of one product id are a handful of rows.
+    numbered = products.select(
+        "product_id",
+        "category",
+        "price",
+        F.row_number().over(Window.partitionBy("product_id").orderBy("_row_id")).alias("listing"),
+    )
+    return (
+        kept.join(numbered, ["product_id", "listing"])
+        .groupBy("category")
+        .agg(
+            F.round(F.sum(F.col("quantity") * F.col("price")) / fraction, 2).alias("est_revenue"),
+            F.count(F.lit(1)).alias("sampled_rows"),
+        )
     )
 
 
