@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tillroll.operators.ordering import running_totals, top_n_per_group
+from tillroll.operators.ordering import max_of_earlier_rows, running_totals, top_n_per_group
 
 
 def test_running_totals_match_a_sequential_sum(spark):
@@ -41,3 +41,17 @@ def test_top_n_per_group_ranks_within_groups(spark):
         ("a", 2, 1),
         ("b", 1, 4),
     ]
+
+
+def test_max_of_earlier_rows_matches_a_sequential_scan(spark):
+    rows = [(g, i, (i * 7919 + ord(g) * 13) % 101) for g in ("a", "b", "c") for i in range(1, 700)]
+    df = spark.createDataFrame(rows, "g string, i long, v long")
+    expected = {}
+    for g in ("a", "b", "c"):
+        best = None
+        for _, i, v in [r for r in rows if r[0] == g]:
+            expected[(g, i)] = best
+            best = v if best is None else max(best, v)
+    for parts in (1, 4, 9):
+        got = max_of_earlier_rows(df.repartition(3), "g", "i", "v", out="m", partitions=parts).collect()
+        assert {(r["g"], r["i"]): r["m"] for r in got} == expected

@@ -76,6 +76,7 @@ CASES = {
     "orders_with_registration": (jobs.orders_with_registration, quality_sql.ORDERS_WITH_REGISTRATION_SQL),
     "product_key_duplicates": (jobs.product_key_duplicates, quality_sql.PRODUCT_KEY_DUPLICATES_SQL),
     "dedupe_purchases": (jobs.dedupe_purchases, quality_sql.DEDUPE_PURCHASES_SQL),
+    "arrival_lateness_profile": (jobs.arrival_lateness_profile, quality_sql.ARRIVAL_LATENESS_PROFILE_SQL),
     "validate_purchases": (jobs.validate_purchases, quality_sql.VALIDATE_PURCHASES_SQL),
     "write_orders_chunked": (jobs.write_orders_chunked, parquet_sql.WRITE_ORDERS_CHUNKED_SQL),
     "keyed_uniform_draws": (jobs.keyed_uniform_draws, generate_sql.KEYED_UNIFORM_DRAWS_SQL),

@@ -208,6 +208,11 @@ def product_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_key_duplicates(products)
 
 
+def arrival_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    purchases = parquet.read_shop_table(spark, folder, "purchases", row_ids=True)
+    return quality.arrival_lateness_profile(purchases)
+
+
 def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """De-duplicated purchase log, written as Parquet (replacing it) and read back."""
     (purchases,) = _tables(spark, folder, "purchases")

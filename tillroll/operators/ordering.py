@@ -119,3 +119,58 @@ def ranked_with_totals(
         .drop("_range", "_local_total", "_local_pos", "_total_offset", "_pos_offset")
     )
     return ranked, int(sums["t"]), int(sums["n"])
+
+
+def max_of_earlier_rows(
+    df: DataFrame,
+    group: str,
+    order: str,
+    value: str,
+    out: str = "earlier_max",
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add the largest ``value`` among the rows before each row in its ``group``.
+
+    Rows are ordered by ``order`` within ``group``; ``out`` is null for a
+    group's first row. ``value`` must be an integral column. Like
+    :func:`running_totals`, rows are range-partitioned on (group, order),
+    each task takes the running maximum of its own range, and a table with one
+    row per (range, group) carries the maximum of earlier ranges in, so no
+    group has to fit in one task.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(group), F.col(order)]
+    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+    out_schema = T.StructType(
+        list(df.schema.fields)
+        + [T.StructField("_range", T.IntegerType()), T.StructField("_local_before", T.LongType())]
+    )
+
+    def local_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part = TaskContext.get().partitionId()
+        last_group, carry = None, None
+        for pdf in batches:
+            values = pdf[value].astype("float64")
+            before = []
+            for g, v in zip(pdf[group].tolist(), values.tolist()):
+                if g != last_group:
+                    last_group, carry = g, None
+                before.append(carry)
+                if v == v and (carry is None or v > carry):
+                    carry = v
+            yield pdf.assign(
+                _range=part, _local_before=pd.array(before, dtype="Int64")
+            )
+
+    local = ranged.mapInPandas(local_maxima, out_schema).checkpoint(eager=True)
+    # One row per (range, group): bounded by the partition count plus the groups.
+    segments = local.groupBy("_range", group).agg(F.max(value).alias("_segment_max"))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = segments.select("_range", group, F.max("_segment_max").over(earlier).alias("_carried"))
+    return (
+        local.join(carried, ["_range", group])
+        .withColumn(out, F.greatest(F.col("_local_before"), F.col("_carried")).cast("long"))
+        .drop("_range", "_local_before", "_carried")
+    )

@@ -8,10 +8,11 @@ the task that read them before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import midnight, seconds_between
+from tillroll.functions.calendar import midnight, seconds_between, wall_clock_micros
+from tillroll.operators.ordering import max_of_earlier_rows
 from tillroll.schemas import DATA_END, PURCHASES
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES.fields]
@@ -135,3 +136,30 @@ def validation_verdicts(shoppers: DataFrame, purchases: DataFrame, products: Dat
         ),
     ).otherwise(F.array_repeat(F.col("rule"), F.col("copies").cast("int")))
     return copies.select(*PURCHASE_COLUMNS, F.explode(verdicts).alias("reason"))
+
+
+def arrival_lateness_profile(purchases: DataFrame) -> DataFrame:
+    """How late purchase rows arrive: rows per whole day of lateness.
+
+    ``purchases`` must carry ``_row_id`` (file and position, see
+    :func:`tillroll.sources.parquet.read_table`). A row's lateness is how far
+    its order time lies behind the latest order time stored before it in the
+    same file, zero when none is later; ``lateness_days`` rounds it up to
+    whole days (0 means on time). ``max_late_seconds`` is the worst case in
+    the band. This sizes the lateness allowance of watermarked streams.
+    """
+    positioned = purchases.select(
+        F.split("_row_id", "#").getItem(0).alias("_file"),
+        F.element_at(F.split("_row_id", "#"), -1).cast("long").alias("_pos"),
+        wall_clock_micros("order_date").alias("_at"),
+    )
+    seen = max_of_earlier_rows(positioned, "_file", "_pos", "_at", out="_seen")
+    late = F.greatest(F.lit(0), F.coalesce(F.col("_seen") - F.col("_at"), F.lit(0))) / 1_000_000
+    total = F.sum("rows").over(Window.partitionBy())
+    return (
+        seen.select(F.floor(late).cast("long").alias("late_seconds"))
+        .groupBy(F.ceil(F.col("late_seconds") / 86400).cast("int").alias("lateness_days"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("late_seconds").alias("max_late_seconds"))
+        .withColumn("share_pct", F.round(F.col("rows") * 100.0 / total, 4))
+        .select("lateness_days", "rows", "share_pct", "max_late_seconds")
+    )
