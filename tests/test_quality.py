@@ -46,3 +46,24 @@ def test_duplicated_listings_are_reported(spark, data_root):
     repeated = products.groupBy("product_id").count().filter("count > 1").collect()
     assert set(got) == {r["product_id"] for r in repeated}
     assert all(got[r["product_id"]][0] == r["count"] for r in repeated)
+
+
+def test_jobs_on_an_empty_purchase_log(spark, data_root, scratch):
+    folder = f"{scratch}/empty-shop"
+    source = os.path.join(data_root, "sf0.01")
+    for name in ("shoppers", "products", "vocab"):
+        read_shop_table(spark, source, name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    read_shop_table(spark, source, "purchases").limit(0).write.mode("overwrite").parquet(
+        f"{folder}/purchases.parquet"
+    )
+    assert jobs.validate_purchases(spark, folder, out_dir=f"{scratch}/empty-validate").count() == 0
+    assert jobs.dedupe_purchases(spark, folder, out_dir=f"{scratch}/empty-dedupe").count() == 0
+    assert jobs.write_orders_chunked(spark, folder, out_dir=f"{scratch}/empty-chunks").count() == 0
+    assert jobs.report_suite(spark, folder, out_dir=f"{scratch}/empty-suite").count() == 0
+    assert jobs.customer_revenue_concentration(spark, folder).collect()[0]["customers"] == 0
+    assert jobs.weighted_key_sample(spark, folder).count() == 0
+    assert jobs.approx_top_customers(spark, folder).count() == 0
+    assert jobs.approx_customer_spend_quantiles(spark, folder).count() == 0
+    assert jobs.sampled_category_revenue(spark, folder).count() == 0
+    assert jobs.arrival_lateness_profile(spark, folder).count() == 0
+    assert jobs.generate_orders(spark, folder).count() == 0

@@ -233,10 +233,10 @@ def validate_purchases(spark: SparkSession, folder: str, out_dir: str | None = N
     # Verdicts are staged once so the two tables below do not recompute the checks.
     staged = f"{target}/verdicts"
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    verdicts.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
-        staged
-    )
-    stored = spark.read.parquet(staged)
+    labelled = verdicts.withColumn("outcome", outcome)
+    labelled.write.mode("overwrite").partitionBy("outcome").parquet(staged)
+    # Read under the known schema: an empty log writes no partition folders.
+    stored = spark.read.schema(labelled.schema).parquet(staged)
     clean, quarantine = f"{target}/clean", f"{target}/quarantine"
     parquet.write_table(stored.filter(F.col("outcome") == "clean").select(quality.PURCHASE_COLUMNS), clean)
     parquet.write_table(
