@@ -351,9 +351,6 @@ def generate_dataset(
 
 # --- streams ------------------------------------------------------------------------------
 
-PURCHASE_FILES = "purchases*.parquet"
-
-
 def _stream_dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
     root = (out_dir or run_dir(spark, job)).rstrip("/")
     return f"{root}/results", f"{root}/checkpoint"
@@ -362,34 +359,34 @@ def _stream_dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[st
 def streaming_daily_category_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_daily_category_sales", out_dir)
-    stream = streams.purchase_stream(spark, folder, PURCHASE_FILES)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
     return streams.daily_category_sales(spark, stream, products, results, checkpoint)
 
 
 def streaming_customer_spend(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_customer_spend", out_dir)
-    stream = streams.purchase_stream(spark, folder, PURCHASE_FILES)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
     return streams.customer_spend(spark, stream, products, results, checkpoint)
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_monthly_revenue", out_dir)
-    stream = streams.purchase_stream(spark, folder, PURCHASE_FILES)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
     return streams.monthly_revenue(spark, stream, products, results, checkpoint)
 
 
 def streaming_top_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_top_customers", out_dir)
-    stream = streams.purchase_stream(spark, folder, PURCHASE_FILES)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
     return streams.top_customers(spark, stream, products, results, checkpoint, n=10)
 
 
 def streaming_dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     results, checkpoint = _stream_dirs(spark, "streaming_dedupe_purchases", out_dir)
-    streams.dedupe_purchases(streams.purchase_stream(spark, folder, PURCHASE_FILES), results, checkpoint)
+    streams.dedupe_purchases(streams.table_stream(spark, parquet.table_path(folder, "purchases")), results, checkpoint)
     return parquet.read_table(spark, results, schemas.PURCHASES)
 
 
@@ -397,7 +394,7 @@ def streaming_purchase_ingest(spark: SparkSession, folder: str, out_dir: str | N
     root = (out_dir or run_dir(spark, "streaming_purchase_ingest")).rstrip("/")
     clean, quarantine = f"{root}/clean", f"{root}/quarantine"
     streams.ingest_purchases(
-        streams.purchase_stream(spark, folder, PURCHASE_FILES), clean, quarantine, f"{root}/checkpoint"
+        streams.table_stream(spark, parquet.table_path(folder, "purchases")), clean, quarantine, f"{root}/checkpoint"
     )
     return parquet.read_table(spark, clean, schemas.PURCHASES)
 
@@ -407,6 +404,6 @@ def streaming_hourly_revenue_watermarked(
 ) -> DataFrame:
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_hourly_revenue_watermarked", out_dir)
-    stream = streams.purchase_stream(spark, folder, PURCHASE_FILES)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
     streams.hourly_revenue_watermarked(stream, products, results, checkpoint, lateness)
     return spark.read.parquet(results)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -150,19 +151,24 @@ def max_of_earlier_rows(
 
     def local_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        last_group, carry = None, None
+        last_group, carry = None, np.nan
         for pdf in batches:
+            if pdf.empty:
+                continue
+            groups = pdf[group]
             values = pdf[value].astype("float64")
-            before = []
-            for g, v in zip(pdf[group].tolist(), values.tolist()):
-                if g != last_group:
-                    last_group, carry = g, None
-                before.append(carry)
-                if v == v and (carry is None or v > carry):
-                    carry = v
-            yield pdf.assign(
-                _range=part, _local_before=pd.array(before, dtype="Int64")
-            )
+            # Running maximum of the rows before each row, within its group.
+            upto = values.groupby(groups, sort=False).cummax()
+            before = upto.groupby(groups, sort=False).shift(1)
+            # The first group may continue from the previous batch.
+            continues = (groups == last_group).to_numpy()
+            before = before.to_numpy()
+            before[continues] = np.fmax(before[continues], carry)
+            tail = groups.iloc[-1]
+            tail_max = np.nanmax(np.append(values[(groups == tail).to_numpy()].to_numpy(), np.nan))
+            carry = np.fmax(carry, tail_max) if tail == last_group else tail_max
+            last_group = tail
+            yield pdf.assign(_range=part, _local_before=pd.array(before, dtype="Float64").astype("Int64"))
 
     local = ranged.mapInPandas(local_maxima, out_schema).checkpoint(eager=True)
     # One row per (range, group): bounded by the partition count plus the groups.

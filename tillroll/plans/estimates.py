@@ -84,13 +84,16 @@ def sampled_category_revenue(
     def coin(j):
         return keyed_uniform(seed, "sample", F.concat_ws("/", F.col("_row_id"), j.cast("string")))
 
-    kept = purchases.select(
-        "product_id",
-        "quantity",
-        F.explode(F.filter(F.sequence(F.lit(1), F.lit(int(most))), lambda j: coin(j) < fraction)).alias(
-            "listing"
-        ),
-    )
+    # The coins run as ordinary column expressions (compiled with the scan)
+    # rather than inside a higher-order function, which Spark interprets.
+    listing = F.col("listing")
+    if most == 1:
+        kept = purchases.select("product_id", "quantity", "_row_id", F.lit(1).alias("listing"))
+    else:
+        kept = purchases.select(
+            "product_id", "quantity", "_row_id", F.explode(F.sequence(F.lit(1), F.lit(int(most)))).alias("listing")
+        )
+    kept = kept.filter(coin(listing) < fraction).drop("_row_id")
     # Listings of one product id are a handful of rows.
     numbered = products.select(
         "product_id",

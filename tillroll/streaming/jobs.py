@@ -11,8 +11,8 @@ key (:func:`latest_rows`). Writes are proportional to the changes of a
 batch, never to the size of the result.
 
 Aggregates without a watermark keep every key in state, as late rows must
-count at any delay; on a cluster the RocksDB state store provider keeps such
-state off the JVM heap.
+count at any delay, so the jobs keep state in the RocksDB state store (off
+the JVM heap) unless the session has chosen a store of its own.
 """
 
 from __future__ import annotations
@@ -38,12 +38,26 @@ def purchase_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """New Parquet files of ``folder`` matching ``file_glob``, read under the purchase schema."""
+    use_disk_state(spark)
     reader = spark.readStream.schema(schemas.PURCHASES).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A purchase table read as a stream, whether it is one Parquet file or a folder of them.
+
+    A folder streams every Parquet file added to it; a single file is
+    streamed from its parent folder, matching its own name.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isDirectory():
+        return purchase_stream(spark, table, "*.parquet", max_files_per_trigger)
+    return purchase_stream(spark, path.getParent().toString(), path.getName(), max_files_per_trigger)
+
+
 def priced_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
     """Stream-static inner join of purchases with every listing of their product."""
     listings = products.select("product_id", "category", "price")
@@ -61,6 +75,22 @@ def instant_as_wall_clock(ltz: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a store itself.
+
+    These jobs keep every key (customers, order ids) in state; the default
+    store holds all of it on the JVM heap. A checkpoint keeps the store it was
+    started with, so this only affects new checkpoints.
+    """
+    if spark.conf.get(_STATE_STORE, _HEAP_STORE) == _HEAP_STORE:
+        spark.conf.set(_STATE_STORE, _ROCKSDB_STORE)
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
