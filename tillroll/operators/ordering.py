@@ -71,7 +71,9 @@ def ranked_with_totals(
     """:func:`running_totals` plus the grand total of ``value`` and the row count.
 
     The two numbers come from the one-row-per-range table, not from another
-    pass over the rows.
+    pass over the rows. The per-range running sum is an Arrow-batched pandas
+    step over rows Spark has already range-partitioned and sorted: a window
+    function would first shuffle every row again by range number.
     """
     spark = df.sparkSession
     shared_dir(spark)
