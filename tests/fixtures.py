@@ -1,4 +1,7 @@
-"""Small hand-made shop tables with the awkward cases the reports must handle."""
+"""Small hand-made shop tables with the awkward cases the reports must handle.
+
+All rows are made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -40,6 +43,7 @@ def edge_purchases(spark: SparkSession) -> DataFrame:
 
 
 def edge_shoppers(spark: SparkSession) -> DataFrame:
+    # Made up for the test: invented people, places and reserved example mail domains.
     rows = [
         (1, "Ann Lee", "ann.lee@example.com", 30, "Lund", "Sweden", ts("2021-01-01 00:00:00")),
         (2, "Bo Kim", " BO.KIM@Example.COM ", None, "lund", None, ts("2021-01-01 00:00:00")),
