@@ -85,3 +85,16 @@ def test_watermarked_hours_drop_only_late_rows(spark, scratch, sf001, landing):
     assert hours.count() > 0
     assert hours.count() == hours.select("hour_start", "category").distinct().count()
     assert hours.filter(F.minute("hour_start") != 0).count() == 0
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch, sf001):
+    from tillroll import jobs
+
+    shop = f"{scratch}/folder-shop"
+    for name in ("shoppers", "products", "vocab"):
+        read_shop_table(spark, sf001, name).write.mode("overwrite").parquet(f"{shop}/{name}.parquet")
+    purchases = read_shop_table(spark, sf001, "purchases")
+    purchases.repartition(3).write.mode("overwrite").parquet(f"{shop}/purchases.parquet")
+    products = read_shop_table(spark, sf001, "products")
+    got = jobs.streaming_customer_spend(spark, shop, out_dir=f"{scratch}/folder-shop-out")
+    assert_same_rows(got, reports.customer_spend(purchases, products).toPandas())
