@@ -87,18 +87,26 @@ def top_customers_per_month(purchases: DataFrame, products: DataFrame, n: int =
 def customer_lifetime_summary(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Order rows, units, first and last order time and spend of every buying customer.
 
-    Counts use every purchase row; spend uses priced rows only. Both sides are
-    one row per customer before they meet, so the join has no hot key.
+    Counts use every purchase row; spend uses priced rows only. The catalogue
+    is first reduced to one row per product id (the sum and count of its
+    listings' prices), so a single left join prices every purchase across
+    all its listings without multiplying rows, and one pass over the
+    purchase log yields all five figures.
     """
-    activity = purchases.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("order_rows"),
-        _units("units"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
-    spend = customer_spend(purchases, products)
-    return activity.join(spend, "customer_id", "left").select(
-        "customer_id", "order_rows", "units", "first_order", "last_order", "total_spend"
+    catalogue = products.groupBy("product_id").agg(
+        F.sum("price").alias("_price_sum"), F.count("price").alias("_prices")
+    )
+    spend = F.when(F.col("_prices") > 0, F.col("quantity") * F.col("_price_sum"))
+    return (
+        purchases.join(catalogue, "product_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("order_rows"),
+            _units("units"),
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+            F.round(F.sum(spend), 2).alias("total_spend"),
+        )
     )
 
 
