@@ -99,3 +99,34 @@ def test_job_matches_reference_sql(spark, data_root, name, scale):
     folder = os.path.join(data_root, scale)
     job, sql = CASES[name]
     assert_same_rows(job(spark, folder), duck(folder, sql), ordered=name in ORDERED)
+
+
+# Jobs that sum purchases per product before the catalogue join when the
+# catalogue cannot be broadcast.
+PRE_AGGREGATED = [
+    "product_revenue",
+    "top_products_by_revenue",
+    "top_products_per_category",
+    "category_revenue_totals",
+    "monthly_trends",
+    "monthly_trends_head",
+    "monthly_category_trends",
+    "yearly_revenue_growth",
+    "cumulative_monthly_revenue",
+    "category_share_of_month",
+    "revenue_by_weekday",
+    "revenue_by_hour",
+    "revenue_by_price_band",
+]
+
+
+@pytest.mark.parametrize("name", PRE_AGGREGATED)
+def test_pre_aggregated_join_matches_reference_sql(spark, data_root, name):
+    folder = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = job(spark, folder).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert_same_rows(got, duck(folder, sql), ordered=name in ORDERED)

@@ -29,7 +29,7 @@ from tillroll.functions.calendar import (
 )
 from tillroll.functions.money import growth_pct, money_total
 from tillroll.operators.ordering import previous_in_order, running_totals, top_n, top_n_per_group
-from tillroll.operators.pricing import priced_rows
+from tillroll.operators.pricing import priced_rows, priced_sums
 
 
 def _revenue(name: str = "revenue") -> Column:
@@ -149,7 +149,8 @@ def customer_revenue_concentration(purchases: DataFrame, products: DataFrame) ->
 
 def product_revenue(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """All-time revenue and units of every product with priced purchases."""
-    return priced_rows(purchases, products).groupBy("product_id").agg(_revenue(), _units())
+    sums = priced_sums(purchases, products, [], ("product_id",))
+    return sums.select("product_id", F.round("raw", 2).alias("revenue"), F.col("units").alias("units_sold"))
 
 
 def top_products_by_revenue(purchases: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
@@ -160,8 +161,8 @@ def top_products_by_revenue(purchases: DataFrame, products: DataFrame, n: int =
 
 def top_products_per_category(purchases: DataFrame, products: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` highest-revenue products within each category, with their rank."""
-    per_product = (
-        priced_rows(purchases, products).groupBy("category", "product_id").agg(_revenue())
+    per_product = priced_sums(purchases, products, [], ("category", "product_id")).select(
+        "category", "product_id", F.round("raw", 2).alias("revenue")
     )
     order = [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()]
     return top_n_per_group(per_product, ["category"], order, n).select(
@@ -171,10 +172,11 @@ def top_products_per_category(purchases: DataFrame, products: DataFrame, n: int
 
 def category_revenue_totals(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """All-time revenue, units and priced order rows per category as stored."""
-    return (
-        priced_rows(purchases, products)
-        .groupBy("category")
-        .agg(_revenue(), _units(), F.count(F.lit(1)).alias("order_rows"))
+    return priced_sums(purchases, products, [], ("category",)).select(
+        "category",
+        F.round("raw", 2).alias("revenue"),
+        F.col("units").alias("units_sold"),
+        F.col("rows").alias("order_rows"),
     )
 
 
@@ -219,19 +221,20 @@ def sales_by_category_head(purchases: DataFrame, products: DataFrame, n: int = 2
     return top_n(report, sales_by_category_order(), n)
 
 
-def monthly_revenue_from(priced: DataFrame) -> DataFrame:
-    return (
-        priced.groupBy(month_start("order_date").alias("_month"))
-        .agg(_revenue("monthly_revenue"))
-        .select(month_label("_month").alias("year_month"), "monthly_revenue")
+def monthly_revenue(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue per month with priced rows (months without sales are absent)."""
+    sums = priced_sums(purchases, products, [("_month", month_start("order_date"))])
+    return sums.select(
+        month_label("_month").alias("year_month"), F.round("raw", 2).alias("monthly_revenue")
     )
 
 
-def monthly_trends_from(priced: DataFrame) -> DataFrame:
+def monthly_trends_from(monthly: DataFrame) -> DataFrame:
+    """Monthly revenue with the previous month's revenue and growth, in month order."""
     # One row per month: the lag runs over a calendar-sized table.
     month_order = [F.col("year_month").asc_nulls_first()]
     return (
-        monthly_revenue_from(priced)
+        monthly
         .withColumn("previous_month_revenue", previous_in_order("monthly_revenue", month_order))
         .withColumn("mom_growth_pct", growth_pct("monthly_revenue", "previous_month_revenue"))
         .orderBy(*month_order)
@@ -240,7 +243,7 @@ def monthly_trends_from(priced: DataFrame) -> DataFrame:
 
 def monthly_trends(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue, the previous sales month's revenue and growth in percent."""
-    return monthly_trends_from(priced_rows(purchases, products))
+    return monthly_trends_from(monthly_revenue(purchases, products))
 
 
 def monthly_trends_head(purchases: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
@@ -250,11 +253,13 @@ def monthly_trends_head(purchases: DataFrame, products: DataFrame, n: int = 20)
 
 def monthly_category_trends(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Monthly revenue per category with that category's previous month and growth."""
-    monthly = (
-        priced_rows(purchases, products)
-        .groupBy("category", month_start("order_date").alias("_month"))
-        .agg(_revenue("monthly_revenue"))
-        .withColumn("year_month", month_label("_month"))
+    monthly = priced_sums(
+        purchases, products, [("_month", month_start("order_date"))], ("category",)
+    ).select(
+        "category",
+        "_month",
+        month_label("_month").alias("year_month"),
+        F.round("raw", 2).alias("monthly_revenue"),
     )
     previous = previous_in_order("monthly_revenue", [F.col("_month")], ["category"])
     return (
@@ -283,11 +288,9 @@ def daily_revenue_trend(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 def yearly_revenue_growth(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per calendar year with the previous year's and year-over-year growth."""
-    yearly = (
-        priced_rows(purchases, products)
-        .groupBy(calendar_year("order_date").cast("int").alias("order_year"))
-        .agg(_revenue("yearly_revenue"))
-    )
+    yearly = priced_sums(
+        purchases, products, [("order_year", calendar_year("order_date").cast("int"))]
+    ).select("order_year", F.round("raw", 2).alias("yearly_revenue"))
     year_order = [F.col("order_year").asc()]
     return (
         yearly.withColumn("previous_year_revenue", previous_in_order("yearly_revenue", year_order))
@@ -300,7 +303,7 @@ def cumulative_monthly_revenue(purchases: DataFrame, products: DataFrame) -> Dat
     """Monthly revenue with the running total since the first month."""
     upto = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        monthly_revenue_from(priced_rows(purchases, products))
+        monthly_revenue(purchases, products)
         .withColumn("cumulative_revenue", F.round(F.sum("monthly_revenue").over(upto), 2))
         .orderBy("year_month")
     )
@@ -308,12 +311,9 @@ def cumulative_monthly_revenue(purchases: DataFrame, products: DataFrame) -> Dat
 
 def category_share_of_month(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Each category's revenue per month and its percentage of the month's revenue."""
-    per_pair = (
-        priced_rows(purchases, products)
-        .groupBy(month_start("order_date").alias("_month"), "category")
-        .agg(F.sum("line_revenue").alias("raw"))
-        .withColumn("year_month", month_label("_month"))
-    )
+    per_pair = priced_sums(
+        purchases, products, [("_month", month_start("order_date"))], ("category",)
+    ).withColumn("year_month", month_label("_month"))
     month_total = F.round(F.sum("raw").over(Window.partitionBy("year_month")), 2)
     revenue = F.round("raw", 2)
     return per_pair.select(
@@ -326,20 +326,14 @@ def category_share_of_month(purchases: DataFrame, products: DataFrame) -> DataFr
 
 def revenue_by_weekday(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units by ISO day of week of the order time."""
-    return (
-        priced_rows(purchases, products)
-        .groupBy(iso_weekday("order_date").alias("weekday"))
-        .agg(_revenue(), _units())
-    )
+    sums = priced_sums(purchases, products, [("weekday", iso_weekday("order_date"))])
+    return sums.select("weekday", F.round("raw", 2).alias("revenue"), F.col("units").alias("units_sold"))
 
 
 def revenue_by_hour(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units by hour of day of the order time."""
-    return (
-        priced_rows(purchases, products)
-        .groupBy(hour_of_day("order_date").alias("hour"))
-        .agg(_revenue(), _units())
-    )
+    sums = priced_sums(purchases, products, [("hour", hour_of_day("order_date"))])
+    return sums.select("hour", F.round("raw", 2).alias("revenue"), F.col("units").alias("units_sold"))
 
 
 # --- shoppers ----------------------------------------------------------------------
@@ -503,9 +497,10 @@ def revenue_by_price_band(purchases: DataFrame, products: DataFrame, width: floa
     ``price_band`` is the lower edge of a band ``width`` wide (0, 100, 200,
     ... by default); listings without a price form a null band.
     """
+    per_listing = priced_sums(purchases, products, [], ("product_id", "price"))
     band = (F.floor(F.col("price") / width) * width).alias("price_band")
-    return (
-        priced_rows(purchases, products)
-        .groupBy(band)
-        .agg(_revenue(), _units(), F.count_distinct("product_id").alias("products"))
+    return per_listing.groupBy(band).agg(
+        F.round(F.sum("raw"), 2).alias("revenue"),
+        F.sum("units").cast("long").alias("units_sold"),
+        F.count_distinct("product_id").alias("products"),
     )
