@@ -156,3 +156,24 @@ def test_dataset_round_trip(spark, scratch, vocab):
     assert os.path.isdir(f"{target}/orders.parquet")
     again = generate.generate_dataset(spark, target, 300, 40, 2_500, vocab)
     assert again.count() == 3
+
+
+def test_exact_order_counts_for_awkward_sizes(spark, vocab):
+    customers = generate.generate_customers(spark, 1_000, vocab)
+    products = generate.generate_products(spark, 100, vocab)
+    for k in (1, 12_345):
+        orders = generate.generate_orders(spark, k, customers, products)
+        stats = orders.agg(F.count("*").alias("n"), F.min("order_id").alias("lo"), F.max("order_id").alias("hi")).first()
+        assert (stats["n"], stats["lo"], stats["hi"]) == (k, 1, k)
+
+
+def test_customers_reproduce_under_other_partitioning(spark, vocab):
+    a = generate.generate_customers(spark, 3_000, vocab, seed=9)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = generate.generate_customers(spark, 3_000, vocab.repartition(4), seed=9)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    c = generate.generate_customers(spark, 3_000, vocab, seed=10)
+    assert a.exceptAll(c).count() > 2_500
