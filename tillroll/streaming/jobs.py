@@ -307,9 +307,12 @@ def hourly_revenue_watermarked(
 ) -> None:
     """Revenue and units per hour and category, each hour final once the watermark passes it.
 
-    The watermark trails the latest order time seen by ``lateness``; rows
-    older than the watermark when they arrive are dropped, and an hour's row
-    is appended to ``table`` once, when the watermark passes its end.
+    The watermark trails the latest order time seen by ``lateness``. An
+    hour's row is appended to ``table`` once, when the watermark passes its
+    end; a row is dropped when it is older than the watermark of the batch
+    before the one it arrives in (Spark checks lateness one batch behind the
+    watermark that closes hours, so a row is never dropped before its hour
+    has had a full batch to close).
     """
     priced = priced_stream(stream, products).withColumn(
         "_event_time", wall_clock_as_instant("order_date")
