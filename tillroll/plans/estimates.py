@@ -48,9 +48,11 @@ def approx_top_customers(
     """
     priced = priced_rows(purchases, products).select("customer_id", "line_revenue")
     candidates = heavy_hitter_candidates(priced, "customer_id", "line_revenue", counters)
-    # At most ``counters`` ids: a broadcast of known size.
+    # At most ``counters`` ids: a broadcast of known size. Purchases are cut
+    # to the candidates before they meet the catalogue again.
+    chosen = purchases.join(F.broadcast(candidates), "customer_id", "left_semi")
     exact = (
-        priced.join(F.broadcast(candidates), "customer_id", "left_semi")
+        priced_rows(chosen, products)
         .groupBy("customer_id")
         .agg(F.round(F.sum("line_revenue"), 2).alias("est_total_spend"))
     )
