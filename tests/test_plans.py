@@ -43,3 +43,30 @@ def test_only_calendar_sized_inputs_are_ordered_in_one_task(spark, sf001):
     plan = _plan(jobs.monthly_trends(spark, sf001))
     single = plan.index("SinglePartition")
     assert "HashAggregate" in plan[single:], "the single-task window must sit above the aggregate"
+
+
+def test_unbroadcastable_catalogue_meets_per_product_sums(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(jobs.monthly_trends(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Parents print above children: between the purchase scan and the first
+    # shuffle above it there must be a partial sum.
+    scan_at = plan.index("ReadSchema: struct<product_id:bigint,quantity:int")
+    above = plan[:scan_at]
+    assert "partial_sum(quantity" in above[above.rindex("Exchange") :], "purchases must be summed before any shuffle"
+    assert "SortMergeJoin" in plan
+
+
+def test_sample_is_drawn_before_the_catalogue_join(spark, data_root):
+    import os
+
+    plan = _plan(jobs.sampled_category_revenue(spark, os.path.join(data_root, "sf0.1")))
+    join_at = plan.index("Join")
+    assert "md5" in plan[join_at:], "coins must be tossed on the purchase side, below the join"
+
+
+def test_exact_recount_joins_only_candidate_purchases(spark, sf001):
+    plan = _plan(jobs.approx_top_customers(spark, sf001))
+    assert "LeftSemi" in plan
