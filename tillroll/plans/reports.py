@@ -3,7 +3,10 @@
 Every report is a function of DataFrames. Priced rows are purchases matched
 to every catalogue listing with the same product_id (see
 :mod:`tillroll.operators.pricing`); revenue is quantity times the listing's
-current price, summed and then rounded once to cents.
+current price, summed and then rounded once to cents. Reports keyed by month,
+year, hour, weekday, category or product use ``priced_sums``, which sums
+purchases per product before the catalogue join whenever the catalogue is
+too large to broadcast.
 
 Shapes that would not survive a large cluster are avoided throughout:
 aggregates combine inside each task before they shuffle (so a wholesale
