@@ -28,7 +28,6 @@ from tillroll.functions.calendar import (
     month_label,
     month_start,
     order_day,
-    year_month,
 )
 from tillroll.functions.money import growth_pct, money_total
 from tillroll.operators.ordering import previous_in_order, running_totals, top_n, top_n_per_group
