@@ -23,6 +23,9 @@ def test_validate_splits_rows_into_clean_and_quarantine(spark, data_root, scratc
     both = clean.unionByName(held.drop("reason"))
     assert both.exceptAll(purchases).count() == 0 and purchases.exceptAll(both).count() == 0
     assert clean.count() == clean.select("order_id").distinct().count()
+    again = jobs.validate_purchases(spark, folder, out_dir=target)
+    assert again.count() == purchases.count()
+    assert spark.read.parquet(f"{target}/clean").count() == 2 * clean.count()
     reasons = {r[0] for r in held.select("reason").distinct().collect()}
     assert reasons <= {"null_product", "unknown_product", "unknown_customer", "bad_quantity", "bad_date", "repeat"}
     assert held.filter(F.col("reason").isNull()).count() == 0

@@ -12,7 +12,6 @@ import inspect
 from pyspark.sql import SparkSession
 
 from tillroll import jobs
-from tillroll.plans.suite import show_report_suite
 
 
 def _job_names() -> list[str]:
@@ -33,7 +32,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"tillroll-{args.job}").getOrCreate()
     if args.job == "report":
-        show_report_suite(jobs.report_suite(spark, args.folder, args.out))
+        jobs.report_suite(spark, args.folder, args.out, show=True)
         return
     job = getattr(jobs, args.job)
     takes_out = "out_dir" in inspect.signature(job).parameters

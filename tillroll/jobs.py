@@ -55,8 +55,14 @@ def monthly_trends_head(spark: SparkSession, folder: str) -> DataFrame:
     return reports.monthly_trends_head(*_sales(spark, folder), n=20)
 
 
-def report_suite(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    return suite.report_suite(*_sales(spark, folder), n=10, work_dir=out_dir)
+def report_suite(
+    spark: SparkSession, folder: str, out_dir: str | None = None, show: bool = True
+) -> DataFrame:
+    """The three standard reports as one long result; prints their usual view unless ``show`` is off."""
+    result = suite.report_suite(*_sales(spark, folder), n=10, work_dir=out_dir)
+    if show:
+        suite.show_report_suite(result)
+    return result
 
 
 def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,29 +228,29 @@ def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def validate_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict per stored purchase row; valid rows and quarantined rows go to two tables.
+    """Verdict per stored purchase row; valid rows and quarantined rows are appended to two tables.
 
-    Returns (order_id, reason) read back from both tables, so valid plus
+    Under ``out_dir``, ``clean`` receives the valid rows (the five purchase
+    columns) and ``quarantine`` the failing rows with their reason; both are
+    appended to. Returns this run's (order_id, reason) rows, read back from
+    the staged verdicts both tables were written from, so valid plus
     quarantined rows are exactly the rows that were read.
     """
     shoppers, purchases, products = _tables(spark, folder, "shoppers", "purchases", "products")
     target = (out_dir or run_dir(spark, "validate_purchases")).rstrip("/")
     verdicts = quality.validation_verdicts(shoppers, purchases, products)
     # Verdicts are staged once so the two tables below do not recompute the checks.
-    staged = f"{target}/verdicts"
+    staged = run_dir(spark, "validate_purchases_verdicts")
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
     labelled = verdicts.withColumn("outcome", outcome)
     labelled.write.mode("overwrite").partitionBy("outcome").parquet(staged)
     # Read under the known schema: an empty log writes no partition folders.
     stored = spark.read.schema(labelled.schema).parquet(staged)
-    clean, quarantine = f"{target}/clean", f"{target}/quarantine"
-    parquet.write_table(stored.filter(F.col("outcome") == "clean").select(quality.PURCHASE_COLUMNS), clean)
-    parquet.write_table(
-        stored.filter(F.col("outcome") == "quarantine").select(*quality.PURCHASE_COLUMNS, "reason"), quarantine
-    )
-    kept = spark.read.parquet(clean).select("order_id", F.lit(None).cast("string").alias("reason"))
-    held = spark.read.parquet(quarantine).select("order_id", "reason")
-    return kept.unionByName(held)
+    clean_rows = stored.filter(F.col("outcome") == "clean").select(quality.PURCHASE_COLUMNS)
+    held_rows = stored.filter(F.col("outcome") == "quarantine").select(*quality.PURCHASE_COLUMNS, "reason")
+    clean_rows.write.mode("append").parquet(f"{target}/clean")
+    held_rows.write.mode("append").parquet(f"{target}/quarantine")
+    return stored.select("order_id", "reason")
 
 
 def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
