@@ -36,22 +36,27 @@ def _sales(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest all-time spend."""
     return reports.top_customers_by_revenue(*_sales(spark, folder), n=10)
 
 
 def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per calendar day and category, latest days first."""
     return reports.sales_by_category(*_sales(spark, folder))
 
 
 def monthly_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with the previous sales month's revenue and growth in percent."""
     return reports.monthly_trends(*_sales(spark, folder))
 
 
 def sales_by_category_head(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 rows of the daily category report."""
     return reports.sales_by_category_head(*_sales(spark, folder), n=20)
 
 
 def monthly_trends_head(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 months of the monthly trend report."""
     return reports.monthly_trends_head(*_sales(spark, folder), n=20)
 
 
@@ -66,10 +71,12 @@ def report_suite(
 
 
 def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each shop table, read under its declared schema."""
     return parquet.load_shop_tables(spark, folder)
 
 
 def priced_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Every purchase paired with each listing of its product, with the line revenue."""
     return priced_rows(*_sales(spark, folder))
 
 
@@ -77,67 +84,82 @@ def priced_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time spend of every customer with priced purchases."""
     return reports.customer_spend(*_sales(spark, folder))
 
 
 def customer_monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend and units of every customer in every month it bought priced products."""
     return reports.customer_monthly_spend(*_sales(spark, folder))
 
 
 def top_customers_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten biggest-spending customers of every month, ranked."""
     return reports.top_customers_per_month(*_sales(spark, folder), n=10)
 
 
 def customer_lifetime_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows, units, first and last order and spend per buying customer."""
     return reports.customer_lifetime_summary(*_sales(spark, folder))
 
 
 def customer_revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of revenue brought in by the busiest fifth of customers."""
     return reports.customer_revenue_concentration(*_sales(spark, folder))
 
 
 def customers_without_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered shoppers who never appear in the purchase log."""
     return reports.customers_without_orders(*_tables(spark, folder, "shoppers", "purchases"))
 
 
 def new_vs_returning_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, first-time buyers and buyers who had bought before."""
     (purchases,) = _tables(spark, folder, "purchases")
     return reports.new_vs_returning_monthly(purchases)
 
 
 def revenue_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and buying customers per shopper country."""
     return reports.revenue_by_country(*_tables(spark, folder, "shoppers", "purchases", "products"))
 
 
 def top_cities_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty shopper cities with the highest revenue."""
     return reports.top_cities_by_revenue(
         *_tables(spark, folder, "shoppers", "purchases", "products"), n=20
     )
 
 
 def revenue_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and buying customers per ten-year age band."""
     return reports.revenue_by_age_band(*_tables(spark, folder, "shoppers", "purchases", "products"))
 
 
 def registration_cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and active customers per registration cohort and order month."""
     return reports.registration_cohort_revenue(
         *_tables(spark, folder, "shoppers", "purchases", "products")
     )
 
 
 def customer_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each registration cohort buying in each later month."""
     return reports.customer_retention_by_cohort(*_tables(spark, folder, "shoppers", "purchases"))
 
 
 def days_to_first_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Every shopper with its first purchase time and the days to it."""
     return reports.days_to_first_purchase(*_tables(spark, folder, "shoppers", "purchases"))
 
 
 def revenue_by_price_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, units and products sold per band of unit price."""
     return reports.revenue_by_price_band(*_sales(spark, folder))
 
 
 def shoppers_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered shoppers per e-mail domain, ignoring case and spaces."""
     (shoppers,) = _tables(spark, folder, "shoppers")
     return reports.shoppers_by_email_domain(shoppers)
 
@@ -146,51 +168,63 @@ def shoppers_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue and units of every product with priced purchases."""
     return reports.product_revenue(*_sales(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest all-time revenue."""
     return reports.top_products_by_revenue(*_sales(spark, folder), n=10)
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest-revenue products of every category, ranked."""
     return reports.top_products_per_category(*_sales(spark, folder), n=5)
 
 
 def category_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue, units and priced rows per category."""
     return reports.category_revenue_totals(*_sales(spark, folder))
 
 
 def stock_value_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings, units in stock and stock value per category."""
     (products,) = _tables(spark, folder, "products")
     return reports.stock_value_by_category(products)
 
 
 def monthly_category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per category with its previous month and growth."""
     return reports.monthly_category_trends(*_sales(spark, folder))
 
 
 def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue with the previous sales day's revenue and growth."""
     return reports.daily_revenue_trend(*_sales(spark, folder))
 
 
 def yearly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue with the previous year's revenue and growth."""
     return reports.yearly_revenue_growth(*_sales(spark, folder))
 
 
 def cumulative_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with the running total since the first month."""
     return reports.cumulative_monthly_revenue(*_sales(spark, folder))
 
 
 def category_share_of_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's monthly revenue and its share of the month."""
     return reports.category_share_of_month(*_sales(spark, folder))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per ISO day of week."""
     return reports.revenue_by_weekday(*_sales(spark, folder))
 
 
 def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and units per hour of day."""
     return reports.revenue_by_hour(*_sales(spark, folder))
 
 
@@ -198,23 +232,28 @@ def revenue_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rows with a null or unknown product or an unknown customer."""
     return quality.orphan_purchases(*_tables(spark, folder, "shoppers", "purchases", "products"))
 
 
 def orders_before_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rows dated before their buyer registered."""
     return quality.orders_before_registration(*_tables(spark, folder, "shoppers", "purchases"))
 
 
 def orders_with_registration(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rows of known customers with the buyer's registration time."""
     return quality.orders_with_registration(*_tables(spark, folder, "shoppers", "purchases"))
 
 
 def product_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids listed more than once, and whether the listings agree."""
     (products,) = _tables(spark, folder, "products")
     return quality.product_key_duplicates(products)
 
 
 def arrival_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase rows per whole day of arrival lateness."""
     purchases = parquet.read_shop_table(spark, folder, "purchases", row_ids=True)
     return quality.arrival_lateness_profile(purchases)
 
@@ -265,29 +304,35 @@ def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten biggest spenders found with a bounded-memory summary."""
     return estimates.approx_top_customers(*_sales(spark, folder), n=10)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct buying customers per day."""
     (purchases,) = _tables(spark, folder, "purchases")
     return estimates.approx_distinct_customers_per_day(purchases)
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of customer spend."""
     return estimates.approx_customer_spend_quantiles(*_sales(spark, folder))
 
 
 def sampled_category_revenue(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Category revenue estimated from a 1% sample of priced rows."""
     purchases = parquet.read_shop_table(spark, folder, "purchases", row_ids=True)
     products = parquet.read_shop_table(spark, folder, "products", row_ids=True)
     return estimates.sampled_category_revenue(purchases, products, 0.01, seed)
 
 
 def customer_spend_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency-frequency-spend segments of buying customers."""
     return estimates.customer_spend_segments(*_sales(spark, folder))
 
 
 def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue forecast per category for the next three months."""
     return estimates.monthly_revenue_forecast(*_sales(spark, folder))
 
 
@@ -297,6 +342,7 @@ def monthly_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def keyed_uniform_draws(
     spark: SparkSession, folder: str, seed: int = 42, stream: str = "shoppers"
 ) -> DataFrame:
+    """A reproducible uniform draw per shopper, keyed on seed and stream."""
     (shoppers,) = _tables(spark, folder, "shoppers")
     return shoppers.select("customer_id", keyed_uniform(seed, stream, "customer_id").alias("u"))
 
@@ -332,16 +378,19 @@ def _sizes(spark: SparkSession, folder: str) -> tuple[int, int, int]:
 
 
 def generate_customers(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A synthetic customer table as large as the shopper table."""
     shoppers, vocab = _tables(spark, folder, "shoppers", "vocab")
     return generate.generate_customers(spark, shoppers.count(), vocab, seed)
 
 
 def generate_products(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A synthetic product catalogue as large as the product table."""
     products, vocab = _tables(spark, folder, "products", "vocab")
     return generate.generate_products(spark, products.count(), vocab, seed)
 
 
 def generate_orders(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Synthetic orders as many as the purchase rows, with skewed popularity."""
     shoppers, products, purchases = _tables(spark, folder, "shoppers", "products", "purchases")
     return generate.generate_orders(spark, purchases.count(), shoppers, products, seed)
 
@@ -349,6 +398,7 @@ def generate_orders(spark: SparkSession, folder: str, seed: int = 42) -> DataFra
 def generate_dataset(
     spark: SparkSession, folder: str, out_dir: str | None = None, seed: int = 42
 ) -> DataFrame:
+    """Generate and store customers, products and orders, and check them."""
     (vocab,) = _tables(spark, folder, "vocab")
     n, m, k = _sizes(spark, folder)
     target = out_dir or run_dir(spark, "generate_dataset")
@@ -363,6 +413,7 @@ def _stream_dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[st
 
 
 def streaming_daily_category_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Daily category sales kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_daily_category_sales", out_dir)
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
@@ -370,6 +421,7 @@ def streaming_daily_category_sales(spark: SparkSession, folder: str, out_dir: st
 
 
 def streaming_customer_spend(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Customer spend kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_customer_spend", out_dir)
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
@@ -377,6 +429,7 @@ def streaming_customer_spend(spark: SparkSession, folder: str, out_dir: str | No
 
 
 def streaming_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Monthly revenue and units kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_monthly_revenue", out_dir)
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
@@ -384,6 +437,7 @@ def streaming_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | N
 
 
 def streaming_top_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The ten biggest spenders, refreshed after every stream batch."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_top_customers", out_dir)
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
@@ -391,12 +445,14 @@ def streaming_top_customers(spark: SparkSession, folder: str, out_dir: str | Non
 
 
 def streaming_dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The purchase stream with re-sent copies dropped, stored once per id."""
     results, checkpoint = _stream_dirs(spark, "streaming_dedupe_purchases", out_dir)
     streams.dedupe_purchases(streams.table_stream(spark, parquet.table_path(folder, "purchases")), results, checkpoint)
     return parquet.read_table(spark, results, schemas.PURCHASES)
 
 
 def streaming_purchase_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clean purchase table from the stream; rows without product quarantined."""
     root = (out_dir or run_dir(spark, "streaming_purchase_ingest")).rstrip("/")
     clean, quarantine = f"{root}/clean", f"{root}/quarantine"
     streams.ingest_purchases(
@@ -408,6 +464,7 @@ def streaming_purchase_ingest(spark: SparkSession, folder: str, out_dir: str | N
 def streaming_hourly_revenue_watermarked(
     spark: SparkSession, folder: str, out_dir: str | None = None, lateness: str = "1 day"
 ) -> DataFrame:
+    """Hourly category revenue, each hour closed after a lateness allowance."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_hourly_revenue_watermarked", out_dir)
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
