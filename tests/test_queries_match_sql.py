@@ -59,6 +59,7 @@ CASES = {
     ),
     "days_to_first_purchase": (jobs.days_to_first_purchase, reports_sql.DAYS_TO_FIRST_PURCHASE_SQL),
     "revenue_by_price_band": (jobs.revenue_by_price_band, reports_sql.REVENUE_BY_PRICE_BAND_SQL),
+    "basket_size_distribution": (jobs.basket_size_distribution, reports_sql.BASKET_SIZE_DISTRIBUTION_SQL),
     "product_revenue": (jobs.product_revenue, reports_sql.PRODUCT_REVENUE_SQL),
     "top_products_by_revenue": (jobs.top_products_by_revenue, reports_sql.TOP_PRODUCTS_BY_REVENUE_SQL),
     "top_products_per_category": (jobs.top_products_per_category, reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),

@@ -158,6 +158,12 @@ def revenue_by_price_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_price_band(*_sales(spark, folder))
 
 
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Baskets (a customer's distinct products on one day) per basket size."""
+    (purchases,) = _tables(spark, folder, "purchases")
+    return reports.basket_size_distribution(purchases)
+
+
 def shoppers_by_email_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Registered shoppers per e-mail domain, ignoring case and spaces."""
     (shoppers,) = _tables(spark, folder, "shoppers")

@@ -506,3 +506,25 @@ def revenue_by_price_band(purchases: DataFrame, products: DataFrame, width: floa
         F.sum("units").cast("long").alias("units_sold"),
         F.count_distinct("product_id").alias("products"),
     )
+
+
+def basket_size_distribution(purchases: DataFrame) -> DataFrame:
+    """How many baskets hold each number of distinct products.
+
+    A basket is the set of distinct non-null product_ids one customer bought
+    on one calendar day; copies and repeat buys change nothing. Both steps
+    combine inside each task before they shuffle, so even the busiest
+    customer's baskets reach the shuffle as one partial row per day and task.
+    """
+    lines = purchases.filter(F.col("product_id").isNotNull()).select(
+        "customer_id", order_day("order_date").alias("_day"), "product_id"
+    )
+    sizes = lines.distinct().groupBy("customer_id", "_day").agg(
+        F.count(F.lit(1)).alias("basket_size")
+    )
+    counts = sizes.groupBy("basket_size").agg(F.count(F.lit(1)).alias("baskets"))
+    # One row per basket size.
+    total = F.sum("baskets").over(Window.partitionBy())
+    return counts.select(
+        "basket_size", "baskets", F.round(F.col("baskets") * 100.0 / total, 4).alias("share_pct")
+    )

@@ -311,3 +311,13 @@ SELECT FLOOR(price / 100.0) * 100.0 AS price_band, ROUND(SUM(line_revenue), 2) A
        CAST(SUM(quantity) AS BIGINT) AS units_sold, COUNT(DISTINCT product_id) AS products
 FROM priced GROUP BY 1
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+WITH baskets AS (
+  SELECT customer_id, CAST(order_date AS DATE) AS d, COUNT(DISTINCT product_id) AS basket_size
+  FROM purchases WHERE product_id IS NOT NULL GROUP BY 1, 2
+), counts AS (
+  SELECT basket_size, COUNT(*) AS baskets FROM baskets GROUP BY 1
+)
+SELECT basket_size, baskets, ROUND(baskets * 100.0 / SUM(baskets) OVER (), 4) AS share_pct FROM counts
+"""
