@@ -18,3 +18,9 @@ def test_runs_a_writing_job_into_a_folder(spark, sf001, scratch, capsys):
     main(["dedupe_purchases", sf001, "--out", target, "--rows", "1"])
     assert os.path.isdir(target)
     assert "order_id" in capsys.readouterr().out
+
+
+def test_report_prints_the_three_standard_reports(spark, sf001, scratch, capsys):
+    main(["report", sf001, "--out", f"{scratch}/cli-suite"])
+    out = capsys.readouterr().out
+    assert "== top_customers" in out and "== sales_by_category" in out and "== monthly_trends" in out
