@@ -101,3 +101,26 @@ def test_forecast_continues_each_category(spark, sf001):
     assert all(r["forecast_revenue"] is not None and r["forecast_revenue"] >= 0 for r in rows)
     assert {r["months_ahead"] for r in rows} == {1, 2, 3}
     assert all(r["year_month"] >= "2026-01" for r in rows if r["category"] == "Electronics")
+
+
+def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark, data_root):
+    from statistics import mean
+
+    folder = os.path.join(data_root, "sf0.1")
+    purchases, products = _sales(spark, folder)
+    history = purchases.filter(F.col("order_date") < F.lit("2025-10-01").cast("timestamp_ntz"))
+    forecast = {
+        (r["category"], r["year_month"]): r["forecast_revenue"]
+        for r in estimates.monthly_revenue_forecast(history, products, horizon=3).collect()
+    }
+    monthly = reports.monthly_category_trends(purchases, products).collect()
+    actual = {(r["category"], r["year_month"]): r["monthly_revenue"] for r in monthly}
+    last = {r["category"]: r["monthly_revenue"] for r in monthly if r["year_month"] == "2025-09"}
+    model, naive = [], []
+    for (category, month), predicted in forecast.items():
+        truth = actual.get((category, month))
+        if truth and category in last and last[category] is not None:
+            model.append(abs(predicted - truth) / truth)
+            naive.append(abs(last[category] - truth) / truth)
+    assert len(model) >= 24
+    assert mean(model) <= mean(naive)

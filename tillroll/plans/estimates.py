@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.calendar import month_start, order_day
 from tillroll.functions.draws import keyed_uniform
 from tillroll.operators.ordering import top_n
-from tillroll.operators.pricing import priced_rows
+from tillroll.operators.pricing import priced_rows, priced_sums
 from tillroll.operators.sketches import approx_distinct_per_group, approx_quantiles, heavy_hitter_candidates
 from tillroll.plans.reports import customer_spend
 from tillroll.session import shared_dir
@@ -161,59 +161,45 @@ def customer_spend_segments(
 
 
 def monthly_revenue_forecast(
-    purchases: DataFrame, products: DataFrame, horizon: int = 3
+    purchases: DataFrame, products: DataFrame, horizon: int = 3, window_months: int = 12
 ) -> DataFrame:
     """Revenue forecast per category for the ``horizon`` months after its last month of sales.
 
-    Per category, a least-squares trend over the month index times a
-    seasonal factor per calendar month (the mean ratio of actual to trend in
-    that calendar month, 1.0 where unknown). Everything is grouped
-    aggregation over the monthly history, which holds one row per category
-    and month.
+    Per category, a least-squares line through the monthly revenue of its
+    last ``window_months`` months with sales, extended forward and floored
+    at zero. On held-out months this beat both a full-history trend with
+    calendar-month factors and repeating the last month. Everything is
+    grouped aggregation over the monthly history, one row per category and
+    month.
     """
-    monthly = (
-        priced_rows(purchases, products)
-        .groupBy("category", month_start("order_date").alias("_month"))
-        .agg(F.sum("line_revenue").alias("revenue"))
-        .filter(F.col("revenue").isNotNull())
+    monthly = priced_sums(
+        purchases, products, [("_month", month_start("order_date"))], ("category",)
+    ).filter(F.col("raw").isNotNull())
+    indexed = monthly.select(
+        "category",
+        (F.year("_month") * 12 + F.month("_month") - 1).cast("double").alias("t"),
+        F.col("raw").alias("revenue"),
     )
-    month_date = F.col("_month")
-    indexed = monthly.withColumn(
-        "t", (F.year(month_date) * 12 + F.month(month_date) - 1).cast("double")
-    ).withColumn("moy", F.month(month_date))
-    fit = indexed.groupBy("category").agg(
+    # One row per category and month: the window runs over a calendar-sized table.
+    latest = F.max("t").over(Window.partitionBy("category"))
+    recent = indexed.withColumn("last_t", latest).filter(F.col("t") > F.col("last_t") - window_months)
+    fit = recent.groupBy("category").agg(
         F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0)).alias("slope"),
         F.regr_intercept("revenue", "t").alias("intercept"),
         F.avg("revenue").alias("mean"),
-        F.max("t").alias("last_t"),
+        F.max("last_t").alias("last_t"),
         F.count(F.lit(1)).alias("months"),
     )
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
-    same_category = indexed["category"].eqNullSafe(fit["category"])
-    season = (
-        indexed.join(fit, same_category)
-        .drop(fit["category"])
-        .withColumn("trend", trend)
-        .groupBy("category", "moy")
-        .agg(F.avg(F.try_divide(F.col("revenue"), F.col("trend"))).alias("factor"))
-    )
     future = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
         "t", F.col("last_t") + F.col("step")
     )
-    future = future.withColumn("moy", ((F.col("t") % 12) + 1).cast("int"))
-    season = season.select(
-        F.col("category").alias("_s_category"), F.col("moy").alias("_s_moy"), "factor"
-    )
-    matches = F.col("category").eqNullSafe(F.col("_s_category")) & (F.col("moy") == F.col("_s_moy"))
-    forecast = future.join(season, matches, "left").select(
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
+    return future.select(
         "category",
-        F.format_string("%04d-%02d", F.floor(F.col("t") / 12).cast("int"), F.col("moy")).alias(
-            "year_month"
-        ),
+        F.format_string(
+            "%04d-%02d", F.floor(F.col("t") / 12).cast("int"), ((F.col("t") % 12) + 1).cast("int")
+        ).alias("year_month"),
         F.col("step").cast("int").alias("months_ahead"),
-        F.round(
-            F.greatest(F.lit(0.0), trend * F.coalesce(F.col("factor"), F.lit(1.0))), 2
-        ).alias("forecast_revenue"),
+        F.round(F.greatest(F.lit(0.0), trend), 2).alias("forecast_revenue"),
         F.col("months").alias("history_months"),
     )
-    return forecast
