@@ -124,3 +124,20 @@ def test_forecast_beats_repeating_the_last_month_on_held_out_months(spark, data_
             naive.append(abs(last[category] - truth) / truth)
     assert len(model) >= 24
     assert mean(model) <= mean(naive)
+
+
+def test_segments_are_settled(spark, sf001):
+    import numpy as np
+
+    purchases, products = _sales(spark, sf001)
+    seg = estimates.customer_spend_segments(purchases, products, segments=4).toPandas()
+    raw = np.log1p(seg[["recency_days", "frequency", "monetary"]].to_numpy(dtype=float))
+    x = (raw - raw.mean(axis=0)) / raw.std(axis=0, ddof=1)
+    labels = seg["segment"].to_numpy()
+    centres = np.stack([x[labels == k].mean(axis=0) for k in sorted(set(labels))])
+    nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    order = {k: i for i, k in enumerate(sorted(set(labels)))}
+    moved = int((nearest != np.vectorize(order.get)(labels)).sum())
+    # Brute force: with the segment means as centres, re-assignment moves
+    # (almost) nobody, so the iteration has settled.
+    assert moved <= max(1, len(labels) // 200)
