@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, packing, simhash, token_file
+from tillroll.llm import chat, decontamination, language_id, packing, quality, simhash, token_file, url_filter
 from tillroll.session import run_dir
 from tillroll.sources.parquet import table_path
 
@@ -48,3 +48,66 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with the item, the similarity and the place."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def not_in_fold(folds: int, fold: int) -> Column:
+    """Documents that may be learnt from: the remainder of their id's checksum is another than ``fold``."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds != fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from two thirds of them."""
+    docs = table(spark, folder, "documents")
+    model = language_id.fit(docs.filter(not_in_fold(3, 1)), word_pieces())
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", (~not_in_fold(3, 1)).alias("held_out"), "lang_pred", "score")
+
+
+def word_pieces(folder: str | None = None) -> list[str]:
+    """The text pieces of the public 32,000-piece vocabulary."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model", folder))
+    plain = (i for i in range(model.vocab_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)))
+    return [model.id_to_piece(i) for i in plain]
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with a quality label; one that is labelled both ways counts as bad."""
+    known = labels.filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    return docs.select("doc_id", "text").join(known, "doc_id")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learnt from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents")
+    labelled = labelled_documents(docs.filter(not_in_fold(5, 0)), table(spark, folder, "labels"))
+    found = quality.score_quality(docs, quality.fit(labelled))
+    return found.select(
+        "doc_id", (~not_in_fold(5, 0)).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by host rules, else by word combinations of pages with bad documents.
+
+    A page's path names the document it shows, and so the label of its URL.
+    """
+    pages = table(spark, folder, "pages")
+    shown = F.try_to_number(F.regexp_extract(url_filter.url_path(F.col("url")), r"/(\d{1,18})", 1), F.lit("9" * 18))
+    known = table(spark, folder, "labels").filter("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = pages.select("url", shown.cast("long").alias("doc_id")).join(known, "doc_id")
+    return url_filter.judge_urls(
+        pages,
+        labelled.select("url", (F.col("quality") == 0).alias("blocked")),
+        block=["net/", "example.com/de/"],
+        allow=["example.net/en/", "org/fr/"],
+    )
+
+
+def conversation_checksums(conversations: DataFrame) -> DataFrame:
+    """Format all conversations, store the segments, and sum up what reads back from them."""
+    spark, template = conversations.sparkSession, chat.ChatTemplate()
+    path = run_dir(spark, "chat")
+    chat.format_conversations(conversations, template).write.parquet(path)
+    return chat.read_back(spark.read.parquet(path), template)
