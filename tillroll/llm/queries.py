@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, decontamination, language_id, packing, quality, simhash, token_file, url_filter
+from tillroll.llm import chat, decontamination, language_id, packing, quality, simhash, token_file, url_filter, vector_search
 from tillroll.session import run_dir
 from tillroll.sources.parquet import table_path
 
@@ -111,3 +111,8 @@ def conversation_checksums(conversations: DataFrame) -> DataFrame:
     path = run_dir(spark, "chat")
     chat.format_conversations(conversations, template).write.parquet(path)
     return chat.read_back(spark.read.parquet(path), template)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all others."""
+    return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
