@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import numbered_words, text_groups
+from tillroll.llm.words import keep_rows, numbered_words, text_groups
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -59,25 +60,65 @@ def find_leaks(
     Items travel to every task, at most about ``pass_bytes`` of them at once: a
     larger benchmark takes several passes over the documents.
     """
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
+    parts = _item_parts(items, item_id, item_text, pass_bytes)
+    return reduce(DataFrame.unionByName, [_scan(rows, some, min_similarity) for some in parts])
+
+
+def drop_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    min_similarity: float = MIN_SIMILARITY,
+    text_column: str = "text",
+    item_id: str = "item_id",
+    item_text: str = "text",
+    pass_bytes: int = PASS_BYTES,
+) -> DataFrame:
+    """The rows in which :func:`find_leaks` finds no item, with all their columns."""
+    for some in _item_parts(items, item_id, item_text, pass_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(ItemIndexSource(some, min_similarity))
+
+        def clean(texts: pa.Array, shared=shared) -> np.ndarray:
+            marks = np.ones(len(texts), bool)
+            marks[[row for row, *_ in shared.value.index.search(texts)]] = False
+            return marks
+
+        docs = keep_rows(docs, text_column, clean)
+    return docs
+
+
+def _item_parts(items: DataFrame, item_id: str, item_text: str, pass_bytes: int) -> Iterator[list[tuple[int, str]]]:
+    """The distinct items with a text, in parts of about ``pass_bytes``; one empty part if there are none."""
     benchmark = items.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text")).filter(
         "text is not null"
     )
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = int(total // pass_bytes) + 1
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    found = []
     for number in range(passes):
-        some = [(row.item_id, row.text) for row in benchmark.filter(part == number).distinct().collect()]
-        found.append(_scan(rows, some, min_similarity))
-    return reduce(DataFrame.unionByName, found)
+        yield sorted(
+            ((row.item_id, row.text) for row in benchmark.filter(part == number).distinct().collect()),
+            key=lambda item: (item[0] is not None, item[0] or 0, item[1]),
+        )
+
+
+@dataclass
+class ItemIndexSource:
+    """Items on their way to the tasks; each Python worker builds their index once."""
+
+    items: list[tuple[int, str]]
+    min_similarity: float
+
+    @cached_property
+    def index(self) -> ItemIndex:
+        return ItemIndex(self.items, self.min_similarity)
 
 
 def _scan(rows: DataFrame, items: list[tuple[int, str]], min_similarity: float) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(items)
+    shared = rows.sparkSession.sparkContext.broadcast(ItemIndexSource(items, min_similarity))
 
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(shared.value, min_similarity)
+        index = shared.value.index
         for batch in batches:
             at = 0
             out = []

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import numbered_words, text_groups
+from tillroll.llm.words import keep_rows, numbered_words, text_groups
 
 # Documents per language that piece probabilities are fitted on, about.
 SAMPLE_DOCS = 400
@@ -155,6 +155,16 @@ class LanguageModel:
         """Made where it is first used, so each Python worker keeps one between its tasks."""
         return TextScorer(self)
 
+    def identify(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its share of the likelihood."""
+        lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        logs = self.scorer.score(texts)
+        share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
+        names = [self.languages[best] if known else UNKNOWN for best, known in zip(logs.argmax(axis=1), lettered)]
+        return names, np.where(lettered, share, 0.0)
+
 
 def fit(
     docs: DataFrame,
@@ -207,21 +217,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     if the model has no language.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    languages = model.languages
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value.scorer
         for batch in batches:
-            names, scores = [], []
-            for group in text_groups(batch.column(1)):
-                lettered = pc.match_substring_regex(group, r"\pL").to_numpy(zero_copy_only=False)
-                if not languages:
-                    lettered[:] = False
-                logs = scorer.score(group) if languages else np.zeros((len(group), 1))
-                best = logs.argmax(axis=1)
-                share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                names += [languages[b] if known else UNKNOWN for b, known in zip(best, lettered)]
-                scores.append(np.where(lettered, share, 0.0))
+            found = [shared.value.identify(group) for group in text_groups(batch.column(1))]
+            names = [name for some, _ in found for name in some]
+            scores = [some for _, some in found]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate(scores or [np.empty(0)]))],
                 names=["doc_id", "lang_pred", "score"],
@@ -231,6 +232,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     return rows.mapInArrow(of_batches, "doc_id long, lang_pred string, score double")
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5, text_column: str = "text") -> DataFrame:
+    """The rows whose text has a language with a score of at least ``least``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, text_column, lambda texts: shared.value.identify(texts)[1] >= least)
+
+
 class TextScorer:
     """Log-likelihoods of whole texts, remembering the words it has scored."""
 

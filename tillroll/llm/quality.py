@@ -19,6 +19,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.words import keep_rows
+
 # Labelled documents of each class that a model is fitted on, about.
 SAMPLE_DOCS = 3000
 # Blocks of one document that may enter a dictionary, spread over its length.
@@ -26,6 +28,8 @@ BLOCKS_PER_DOC = 8
 BLOCK_BYTES = 1024
 DICTIONARY_BYTES = 110_000
 LEVEL = 3
+# Texts below this probability of being good are rejected.
+LEAST_SCORE = 0.3
 
 
 @dataclass
@@ -60,8 +64,9 @@ class QualityModel:
             by_bad += len(bad.compress(block))
         return (by_bad - by_good) / max(1, by_bad + by_good)
 
-    def score(self, differences: np.ndarray) -> np.ndarray:
-        """Calibrated probabilities that texts with these differences are good."""
+    def score(self, texts: pa.Array) -> np.ndarray:
+        """Calibrated probabilities that the texts are good."""
+        differences = np.fromiter((self.difference(text.as_py()) for text in texts), float, len(texts))
         return 1 / (1 + np.exp(-_features(differences) @ self.weights))
 
 
@@ -157,8 +162,14 @@ def score_quality(docs: DataFrame, model: QualityModel, id_column: str = "doc_id
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.fromiter((shared.value.difference(text.as_py()) for text in batch.column(1)), float, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(values))], names=["doc_id", "score"])
+            scores = pa.array(shared.value.score(batch.column(1)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), scores], names=["doc_id", "score"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(of_batches, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: QualityModel, least: float = LEAST_SCORE, text_column: str = "text") -> DataFrame:
+    """The rows with a score of at least ``least``, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return keep_rows(docs, text_column, lambda texts: shared.value.score(texts) >= least)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, decontamination, language_id, packing, quality, simhash, token_file, url_filter, vector_search
+from tillroll.llm import chat, decontamination, language_id, language_model, packing, quality, simhash, token_file, url_filter, vector_search
 from tillroll.session import run_dir
 from tillroll.sources.parquet import table_path
 
@@ -116,3 +116,15 @@ def conversation_checksums(conversations: DataFrame) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, among all others."""
     return vector_search.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document, learnt from six sevenths of them."""
+    docs = table(spark, folder, "documents")
+    training = docs.filter(not_in_fold(7, 2))
+    counts = language_model.counted_words(training)
+    model = language_model.fit(training, counts)
+    return language_model.score(docs, counts, model).select(
+        "doc_id", (~not_in_fold(7, 2)).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

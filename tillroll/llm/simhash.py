@@ -164,3 +164,17 @@ def near_duplicates(
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_fingerprint = grouped.join(named, "component").select("fingerprint", "component_id")
     return marked.join(of_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def keep_one_of_each(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Rows that agree in id and text count as one. Rows with a null id can't be
+    named as another's copy, so all of them stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
+    named = docs.join(first, id_column, "left_semi").dropDuplicates([id_column, text_column])
+    return named.union(docs.filter(F.col(id_column).isNull()))

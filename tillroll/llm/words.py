@@ -8,12 +8,13 @@ word of a batch once, however often it occurs.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 # Words whose ids one Python worker remembers; it starts afresh when full.
 REMEMBERED_WORDS = 1_500_000
@@ -41,6 +42,21 @@ def text_groups(texts: pa.Array, limit: int = GROUP_BYTES) -> Iterator[pa.Array]
         start = stop
 
 
+def keep_rows(docs: DataFrame, text_column: str, wanted: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text ``wanted`` marks as true, with all their columns, whatever those are called.
+
+    Rows are filtered where they are read: nothing is joined or shuffled.
+    """
+    at = docs.columns.index(text_column)
+
+    def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marks = [wanted(group) for group in text_groups(batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate([np.empty(0, bool), *marks])))
+
+    return docs.mapInArrow(filtered, docs.schema)
+
+
 def numbered_words(lists: pa.LargeListArray | pa.ListArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Word numbers of all texts in a row, the distinct words, and where each text starts (plus the end)."""
     offsets = lists.offsets.to_numpy()
