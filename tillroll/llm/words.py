@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 # Words whose ids one Python worker remembers; it starts afresh when full.
 REMEMBERED_WORDS = 1_500_000
 # Characters of text that are split at a time.
-GROUP_BYTES = 16_000_000
+GROUP_BYTES = 8_000_000
 # White space other than single blanks and line breaks, or a null character.
 UNUSUAL_SPACE = (
     r"[ \n][ \n]|^[ \n]|[ \n]$|[\x00\t\x0b\x0c\r\x1c-\x1f\x{85}\x{a0}\x{1680}"
