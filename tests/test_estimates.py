@@ -141,3 +141,38 @@ def test_segments_are_settled(spark, sf001):
     # Brute force: with the segment means as centres, re-assignment moves
     # (almost) nobody, so the iteration has settled.
     assert moved <= max(1, len(labels) // 200)
+
+
+def test_equal_spenders_still_fill_the_top_ten(spark):
+    rows = spark.range(20_000)
+    purchases = rows.select(
+        F.col("id").alias("order_id"), F.col("id").alias("customer_id"), F.lit(1).cast("long").alias("product_id"),
+        F.lit(1).alias("quantity"), F.lit("2025-01-01").cast("timestamp_ntz").alias("order_date"),
+    )
+    products = spark.createDataFrame([(1, "Toys", 5.0)], "product_id long, category string, price double")
+    assert estimates.approx_top_customers(purchases, products, n=10).count() == 10
+
+
+def test_segments_settle_on_larger_data_and_are_empty_without_purchases(spark, data_root):
+    purchases, products = _sales(spark, os.path.join(data_root, "sf0.1"))
+    assert estimates.customer_spend_segments(purchases, products).count() > 0
+    assert estimates.customer_spend_segments(purchases.limit(0), products).count() == 0
+
+
+def test_sample_does_not_depend_on_where_rows_are_stored(spark, sf001):
+    purchases, products = _sales(spark, sf001)
+    sampled = [
+        sorted(estimates.sampled_category_revenue(rows, products, fraction=0.05).collect(), key=str)
+        for rows in (purchases, purchases.repartition(7, "quantity"))
+    ]
+    assert sampled[0] == sampled[1] and sampled[0]
+
+
+def test_sample_keeps_each_copy_and_listing_at_the_given_share(spark):
+    purchases = spark.range(4000).select(
+        (F.col("id") % 2000).alias("order_id"), F.lit(1).cast("long").alias("product_id"), F.lit(1).alias("quantity")
+    )
+    products = spark.createDataFrame([(1, "Toys", float(i)) for i in range(5)], "product_id long, category string, price double")
+    row = estimates.sampled_category_revenue(purchases, products, fraction=0.1).first()
+    # 4,000 purchases with 5 listings each; five standard deviations are 212 rows.
+    assert abs(row["sampled_rows"] - 2000) < 212

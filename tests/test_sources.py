@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import edge_purchases
-from tillroll import schemas
+from tillroll import jobs, schemas
 from tillroll.sources.parquet import (
     TableReadError,
     load_shop_tables,
+    read_shop_table,
     read_table,
     write_chunked,
 )
@@ -66,3 +67,16 @@ def test_unreadable_file_names_the_path(spark, scratch):
         handle.write(b"not a parquet file at all")
     with pytest.raises(TableReadError, match="garbled/purchases.parquet"):
         read_table(spark, f"{folder}/purchases.parquet", schemas.PURCHASES)
+
+
+def test_jobs_never_replace_their_own_input(spark, scratch, sf001):
+    folder = f"{scratch}/shop-copy"
+    for name in ("shoppers", "products", "purchases", "vocab"):
+        read_shop_table(spark, sf001, name).write.parquet(f"{folder}/{name}.parquet")
+    before = {r["table_name"]: r["row_count"] for r in jobs.load_shop_tables(spark, folder).collect()}
+    assert jobs.report_suite(spark, folder, out_dir=folder).count() > 0
+    for job in (jobs.dedupe_purchases, jobs.write_orders_chunked):
+        for target in (folder, f"{folder}/purchases.parquet"):
+            with pytest.raises(ValueError, match="overlaps"):
+                job(spark, folder, out_dir=target)
+    assert {r["table_name"]: r["row_count"] for r in jobs.load_shop_tables(spark, folder).collect()} == before

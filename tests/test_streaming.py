@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tillroll import jobs
 from tillroll.plans import reports
 from tillroll.sources.parquet import read_shop_table
 from tillroll.streaming import jobs as streams
@@ -98,3 +99,15 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, scratch, sf001):
     products = read_shop_table(spark, sf001, "products")
     got = jobs.streaming_customer_spend(spark, shop, out_dir=f"{scratch}/folder-shop-out")
     assert_same_rows(got, reports.customer_spend(purchases, products).toPandas())
+
+
+def test_registered_stream_works_off_a_backlog_in_batches(spark, scratch, sf001):
+    folder = f"{scratch}/backlog"
+    read_shop_table(spark, sf001, "purchases").repartition(12).write.parquet(f"{folder}/purchases.parquet")
+    read_shop_table(spark, sf001, "products").write.parquet(f"{folder}/products.parquet")
+    got = jobs.streaming_monthly_revenue(spark, folder, out_dir=f"{scratch}/backlog-out", files_per_batch=5)
+    batches = [name for name in os.listdir(f"{scratch}/backlog-out/results") if name.startswith("batch_id=")]
+    assert len(batches) == 3
+    want = {r["year_month"]: r["monthly_revenue"] for r in jobs.monthly_trends(spark, sf001).collect()}
+    rows = {r["year_month"]: r["monthly_revenue"] for r in got.collect()}
+    assert rows.keys() == want.keys() and all(abs(rows[m] - want[m]) < 0.011 for m in want)

@@ -268,6 +268,7 @@ def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = Non
     """De-duplicated purchase log, written as Parquet (replacing it) and read back."""
     (purchases,) = _tables(spark, folder, "purchases")
     target = out_dir or run_dir(spark, "dedupe_purchases")
+    parquet.refuse_overlap(spark, target, parquet.table_path(folder, "purchases"))
     parquet.write_table(quality.dedupe_purchases(purchases), target)
     return parquet.read_table(spark, target, schemas.PURCHASES)
 
@@ -302,6 +303,7 @@ def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None =
     """The purchase log stored in files of at most 1,000,000 rows, read back."""
     (purchases,) = _tables(spark, folder, "purchases")
     target = out_dir or run_dir(spark, "write_orders_chunked")
+    parquet.refuse_overlap(spark, target, parquet.table_path(folder, "purchases"))
     parquet.write_chunked(purchases, target)
     return parquet.read_table(spark, target, schemas.PURCHASES)
 
@@ -327,8 +329,7 @@ def approx_customer_spend_quantiles(spark: SparkSession, folder: str) -> DataFra
 
 def sampled_category_revenue(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Category revenue estimated from a 1% sample of priced rows."""
-    purchases = parquet.read_shop_table(spark, folder, "purchases", row_ids=True)
-    products = parquet.read_shop_table(spark, folder, "products", row_ids=True)
+    purchases, products = _sales(spark, folder)
     return estimates.sampled_category_revenue(purchases, products, 0.01, seed)
 
 
@@ -413,66 +414,70 @@ def generate_dataset(
 
 # --- streams ------------------------------------------------------------------------------
 
+# Files that one micro-batch of a stream reads: a backlog is worked off in steps, and a failure repeats one.
+FILES_PER_BATCH = 200
+
+
 def _stream_dirs(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
     root = (out_dir or run_dir(spark, job)).rstrip("/")
     return f"{root}/results", f"{root}/checkpoint"
 
 
-def streaming_daily_category_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_daily_category_sales(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Daily category sales kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_daily_category_sales", out_dir)
-    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     return streams.daily_category_sales(spark, stream, products, results, checkpoint)
 
 
-def streaming_customer_spend(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_customer_spend(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Customer spend kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_customer_spend", out_dir)
-    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     return streams.customer_spend(spark, stream, products, results, checkpoint)
 
 
-def streaming_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_monthly_revenue(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Monthly revenue and units kept current from the purchase stream."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_monthly_revenue", out_dir)
-    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     return streams.monthly_revenue(spark, stream, products, results, checkpoint)
 
 
-def streaming_top_customers(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_top_customers(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The ten biggest spenders, refreshed after every stream batch."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_top_customers", out_dir)
-    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     return streams.top_customers(spark, stream, products, results, checkpoint, n=10)
 
 
-def streaming_dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The purchase stream with re-sent copies dropped, stored once per id."""
     results, checkpoint = _stream_dirs(spark, "streaming_dedupe_purchases", out_dir)
-    streams.dedupe_purchases(streams.table_stream(spark, parquet.table_path(folder, "purchases")), results, checkpoint)
+    streams.dedupe_purchases(streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch), results, checkpoint)
     return parquet.read_table(spark, results, schemas.PURCHASES)
 
 
-def streaming_purchase_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+def streaming_purchase_ingest(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Clean purchase table from the stream; rows without product quarantined."""
     root = (out_dir or run_dir(spark, "streaming_purchase_ingest")).rstrip("/")
     clean, quarantine = f"{root}/clean", f"{root}/quarantine"
     streams.ingest_purchases(
-        streams.table_stream(spark, parquet.table_path(folder, "purchases")), clean, quarantine, f"{root}/checkpoint"
+        streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch), clean, quarantine, f"{root}/checkpoint"
     )
     return parquet.read_table(spark, clean, schemas.PURCHASES)
 
 
 def streaming_hourly_revenue_watermarked(
-    spark: SparkSession, folder: str, out_dir: str | None = None, lateness: str = "1 day"
+    spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH, lateness: str = "1 day"
 ) -> DataFrame:
     """Hourly category revenue, each hour closed after a lateness allowance."""
     (products,) = _tables(spark, folder, "products")
     results, checkpoint = _stream_dirs(spark, "streaming_hourly_revenue_watermarked", out_dir)
-    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"))
+    stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     streams.hourly_revenue_watermarked(stream, products, results, checkpoint, lateness)
     return spark.read.parquet(results)

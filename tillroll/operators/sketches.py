@@ -26,19 +26,18 @@ def _fold(keys: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np
     """Misra-Gries reduction of (key, weight) pairs to at most ``k`` counters.
 
     Weights of equal keys are added; when more than ``k`` keys remain, the
-    (k+1)-th largest weight is subtracted from all and non-positive counters
-    are dropped. Each counter then undercounts its key by at most
-    total weight / (k + 1).
+    (k+1)-th largest weight is subtracted from the ``k`` largest ones, which
+    stay even at zero (ties: the smaller key). Each counter then undercounts
+    its key by at most total weight / (k + 1).
     """
     if len(keys) == 0:
         return keys, weights
     uniq, inverse = np.unique(keys, return_inverse=True)
     sums = np.bincount(inverse, weights=weights)
     if len(uniq) > k:
-        cut = np.partition(sums, len(sums) - k - 1)[len(sums) - k - 1]
-        sums = sums - cut
-        keep = sums > 0
-        uniq, sums = uniq[keep], sums[keep]
+        order = np.argsort(-sums, kind="stable")
+        keep = np.sort(order[:k])
+        uniq, sums = uniq[keep], np.maximum(sums[keep] - sums[order[k]], 0)
     return uniq, sums
 
 
@@ -63,7 +62,8 @@ def heavy_hitter_candidates(df: DataFrame, key: str, weight: str, k: int) -> Dat
     """
     summary = df.select(F.col(key).cast("long").alias("key"), F.col(weight).cast("double").alias("weight"))
     summary = summary.mapInPandas(_summarise(k), _SUMMARY_SCHEMA)
-    parts = summary.rdd.getNumPartitions()
+    # Levels follow from a setting: counting the summaries would run the query that makes them.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
     while parts > 1:
         parts = max(1, -(-parts // _FAN_IN))
         summary = summary.repartition(parts).mapInPandas(_summarise(k), _SUMMARY_SCHEMA)

@@ -16,6 +16,10 @@ from tillroll.plans.reports import customer_spend
 from tillroll.session import shared_dir
 
 
+# Rounds after which segments that still move count as a failure, far beyond what settling takes.
+MAX_ROUNDS = 5000
+
+
 def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct buying customers per calendar day, over all purchase rows."""
     return approx_distinct_per_group(
@@ -65,14 +69,13 @@ def sampled_category_revenue(
 ) -> DataFrame:
     """Revenue per category estimated from a Bernoulli sample of priced rows, scaled up.
 
-    ``purchases`` and ``products`` must carry a ``_row_id`` naming each
-    stored row (see :func:`tillroll.sources.parquet.read_table`). A priced
-    row pairs a purchase with the j-th listing of its product (listings of
-    one product numbered by row id), and its coin is keyed on the purchase's
-    row id and j. Coins are therefore independent for copies and repeated
-    listings, fixed for a seed under any partitioning, and can be tossed
-    before the join: each purchase keeps the listing numbers whose coin
-    lands, so only about ``fraction`` of the purchase log reaches the join.
+    A priced row pairs the c-th copy of an order row with the j-th listing of
+    its product, and its coin is keyed on the order id, c and j: coins are
+    independent, and the sample is the same however and wherever the rows are
+    stored. One draw per order gives the first of its pairs whose coin lands.
+    Orders that can't have so many pairs are dropped before anything is joined,
+    so no row is copied and only about ``fraction`` of the log goes on; later
+    pairs toss their own coins after the join.
     """
     # A single value: the most listings any product id has (1 on clean data).
     most = products.groupBy("product_id").count().agg(F.max("count")).first()[0] or 0
@@ -83,28 +86,29 @@ def sampled_category_revenue(
             F.lit(0).cast("long").alias("sampled_rows"),
         )
 
-    def coin(j):
-        return keyed_uniform(seed, "sample", F.concat_ws("/", F.col("_row_id"), j.cast("string")))
-
-    # The coins run as ordinary column expressions (compiled with the scan)
-    # rather than inside a higher-order function, which Spark interprets.
-    listing = F.col("listing")
-    if most == 1:
-        kept = purchases.select("product_id", "quantity", "_row_id", F.lit(1).alias("listing"))
-    else:
-        kept = purchases.select(
-            "product_id", "quantity", "_row_id", F.explode(F.sequence(F.lit(1), F.lit(int(most)))).alias("listing")
-        )
-    kept = kept.filter(coin(listing) < fraction).drop("_row_id")
-    # Listings of one product id are a handful of rows.
+    # A single value: the most copies any order row has (2 where copies are re-sent once).
+    copies = purchases.groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
+    # The number of failures before the first success, from one uniform.
+    draw = keyed_uniform(seed, "sample", F.col("order_id").cast("string"))
+    first = F.floor(F.log1p(-draw) / F.log1p(F.lit(-fraction))) + 1
+    kept = purchases.select("order_id", "product_id", "quantity", first.alias("_first"))
+    # Copies share their draw, so all copies of an order are still there to be numbered.
+    kept = kept.filter(F.col("_first") <= int(most * copies)).withColumn(
+        "_copy", F.row_number().over(Window.partitionBy("order_id").orderBy("product_id", "quantity"))
+    )
+    # Listings of one product id are a handful of rows; equal ones are interchangeable.
+    columns = [c for c in products.columns if c != "product_id"]
     numbered = products.select(
         "product_id",
         "category",
         "price",
-        F.row_number().over(Window.partitionBy("product_id").orderBy("_row_id")).alias("listing"),
+        F.row_number().over(Window.partitionBy("product_id").orderBy(*columns)).alias("_listing"),
     )
+    pair = (F.col("_copy") - 1) * int(most) + F.col("_listing")
+    own_coin = keyed_uniform(seed, "sample", F.concat_ws("/", F.col("order_id"), pair)) < fraction
     return (
-        kept.join(numbered, ["product_id", "listing"])
+        kept.join(numbered, "product_id")
+        .filter((pair == F.col("_first")) | ((pair > F.col("_first")) & own_coin))
         .groupBy("category")
         .agg(
             F.round(F.sum(F.col("quantity") * F.col("price")) / fraction, 2).alias("est_revenue"),
@@ -122,7 +126,9 @@ def customer_spend_segments(
     order (counted back from the last order in the log), its number of
     priced order rows and its spend, on a log scale and standardised; Lloyd
     iterations (Spark ML k-means) re-assign customers until the centres
-    settle. Segments are numbered 0.. by increasing mean spend.
+    settle; should they still move after ``MAX_ROUNDS``, the job fails.
+    Segments are numbered 0.. by increasing mean spend. An empty purchase log
+    has no segments.
     """
     priced = priced_rows(purchases, products)
     per_customer = priced.groupBy("customer_id").agg(
@@ -133,6 +139,10 @@ def customer_spend_segments(
     # A single value: the day of the last order in the log (a date, so no
     # time zone can move it).
     as_of = purchases.agg(F.max(F.to_date("order_date"))).first()[0]
+    if as_of is None:
+        return per_customer.select(
+            "customer_id", F.lit(0).alias("segment"), F.lit(0).alias("recency_days"), "frequency", "monetary"
+        ).limit(0)
     rfm = per_customer.select(
         "customer_id",
         F.datediff(F.lit(as_of), F.to_date("last_order")).alias("recency_days"),
@@ -149,7 +159,9 @@ def customer_spend_segments(
     shared_dir(purchases.sparkSession)
     features = features.checkpoint(eager=True)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True).fit(features).transform(features)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-6, featuresCol="features", predictionCol="_cluster").fit(scaled)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ROUNDS, tol=1e-6, featuresCol="features", predictionCol="_cluster").fit(scaled)
+    if model.summary.numIter >= MAX_ROUNDS:
+        raise RuntimeError(f"customer segments still move after {MAX_ROUNDS} rounds")
     assigned = model.transform(scaled).select("customer_id", "recency_days", "frequency", "monetary", "_cluster")
     # One row per cluster.
     ranks = assigned.groupBy("_cluster").agg(F.avg("monetary").alias("_mean")).select(

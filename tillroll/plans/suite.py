@@ -11,6 +11,8 @@ log again.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,13 +78,13 @@ def report_suite(
 
     ``report`` names the report and ``position`` is the row's 1-based place
     in that report's own order; columns a report lacks are null. The shared
-    aggregate is stored under ``work_dir`` (a fresh folder under the session's
-    shared folder by default).
+    aggregate is stored in a fresh folder under ``work_dir`` (by default under
+    the session's shared folder); nothing else there is touched.
     """
     spark = purchases.sparkSession
-    folder = work_dir or run_dir(spark, "report_suite")
+    folder = f"{work_dir.rstrip('/')}/report-suite-{uuid.uuid4().hex}" if work_dir else run_dir(spark, "report_suite")
     shared = shared_totals(purchases, products)
-    shared.write.mode("overwrite").partitionBy("gid").parquet(folder)
+    shared.write.partitionBy("gid").parquet(folder)
     # The declared schema lets an empty result (no partitions written) read back too.
     totals = spark.read.schema(shared.schema).parquet(folder)
 

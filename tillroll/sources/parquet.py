@@ -81,6 +81,18 @@ def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+def refuse_overlap(spark: SparkSession, target: str, source: str) -> None:
+    """Raise ValueError if replacing the folder ``target`` would delete ``source``, or lies inside it."""
+
+    def full(path: str) -> str:
+        found = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toString() + "/"
+
+    out, table = full(target), full(source)
+    if table.startswith(out) or out.startswith(table):
+        raise ValueError(f"the output folder {target} overlaps the input table {source}")
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as Parquet at ``path``, replacing what was there."""
     df.write.mode("overwrite").parquet(path)

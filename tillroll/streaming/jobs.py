@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,8 @@ from tillroll import schemas
 from tillroll.functions.calendar import order_day, wall_clock_micros, year_month
 from tillroll.functions.money import line_revenue
 
+# Groups that a product's purchases are dealt to before they meet the catalogue.
+PRODUCT_SPLITS = 8
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -59,9 +60,17 @@ def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | N
 
 
 def priced_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
-    """Stream-static inner join of purchases with every listing of their product."""
-    listings = products.select("product_id", "category", "price")
-    return stream.join(listings, "product_id").withColumn("line_revenue", line_revenue())
+    """Stream-static inner join of purchases with every listing of their product.
+
+    Streams run without adaptive execution, so nothing else would split a
+    product that very many purchases share: each product's purchases are dealt
+    to ``PRODUCT_SPLITS`` groups, and every listing is joined once in each.
+    """
+    group = F.pmod(F.xxhash64("order_id"), F.lit(PRODUCT_SPLITS)).cast("int")
+    groups = F.explode(F.sequence(F.lit(0), F.lit(PRODUCT_SPLITS - 1)))
+    listings = products.select("product_id", "category", "price", groups.alias("_group"))
+    joined = stream.withColumn("_group", group).join(listings, ["product_id", "_group"]).drop("_group")
+    return joined.withColumn("line_revenue", line_revenue())
 
 
 def wall_clock_as_instant(ntz: Column | str) -> Column:
@@ -76,7 +85,6 @@ def instant_as_wall_clock(ltz: Column | str) -> Column:
 
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 _ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -87,7 +95,7 @@ def use_disk_state(spark: SparkSession) -> None:
     store holds all of it on the JVM heap. A checkpoint keeps the store it was
     started with, so this only affects new checkpoints.
     """
-    if spark.conf.get(_STATE_STORE, _HEAP_STORE) == _HEAP_STORE:
+    if _STATE_STORE not in spark.conf.getAll:
         spark.conf.set(_STATE_STORE, _ROCKSDB_STORE)
 
 
@@ -114,10 +122,10 @@ def change_log_sink(folder: str) -> Callable[[DataFrame, int], None]:
 def _read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """All batches of a change log; empty when no batch has been written yet."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
-    try:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return spark.read.schema(with_batch).parquet(folder)
-    except AnalysisException:
-        return spark.createDataFrame([], with_batch)
+    return spark.createDataFrame([], with_batch)
 
 
 def latest_rows(
