@@ -110,7 +110,7 @@ def fit(
     if not distinct:
         untrained = recurrent.new_model(np.zeros(CLASSES * MEMBERS + ENDINGS), CLASSES, MEMBERS, HIDDEN)
         none = np.zeros(ENDINGS)
-        return LanguageModel(pa.array([], pa.string()), np.zeros(1, np.int64), 1, 0, 0, none, none, untrained)
+        return LanguageModel(pa.array([], pa.string()), np.empty(0, np.int64), 1, 0, 0, none, none, untrained)
     least_count = least_count or tokens + 1
     found = counts.filter(F.col("count") >= least_count).toArrow()
     found = found.sort_by([("count", "descending"), ("word", "ascending")]).combine_chunks()
@@ -185,7 +185,7 @@ def score(docs: DataFrame, counts: DataFrame, model: LanguageModel, id_column: s
                 symbols, offsets, numbers, known, words = document_symbols(m, group)
                 n = len(group)
                 doc = np.repeat(np.arange(n), np.diff(offsets))
-                count = np.where(known >= 0, m.counts[np.maximum(known, 0)], 0)
+                count = np.append(m.counts, 0)[known]
                 kind = m.symbols(words, known) - frequent
                 base = np.log10(count + 1) - np.log10(m.tokens + m.distinct + 1)
                 room = m.ending_tokens + m.ending_words + 1

@@ -97,7 +97,8 @@ def fit(
     share = F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])
     # Another hash than the draw's, so both halves are alike at any share.
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 1
-    sample = rows.filter(draw < share).select("label", "text", calibrates.alias("calibrates"))
+    # The first filter needs no label, so it also thins out texts before they meet their labels.
+    sample = rows.filter(draw < max(shares)).filter(draw < share).select("label", "text", calibrates.alias("calibrates"))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
