@@ -28,7 +28,7 @@ UNKNOWN = "und"
 # Runs without white space are scored in stretches of so many characters.
 RUN_CHARS = 32
 # Word scores that one Python worker remembers; it starts afresh when full.
-REMEMBERED_SCORES = 6_000_000
+REMEMBERED_SCORES = 2_000_000
 # Marks around words say nothing about the language.
 MARKS = ".,;:!?#$%&*|()[]\"'"
 # Keeps products of piece probabilities within the range of a double.
@@ -268,7 +268,7 @@ class TextScorer:
             if len(self._known) + len(new) > self._remember:
                 self._known, self._scores, new = self._known[:0], self._scores[:0], words
             plain = new.to_pylist()
-            found = [self._word_scores(plain[i : i + 50_000]) for i in range(0, len(plain), 50_000)]
+            found = [self._word_scores(plain[i : i + 20_000]) for i in range(0, len(plain), 20_000)]
             self._scores = np.concatenate([self._scores, *found])
             self._known = pa.concat_arrays([self._known, new])
             at = pc.index_in(words, self._known)
