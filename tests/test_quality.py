@@ -15,17 +15,18 @@ def test_validate_splits_rows_into_clean_and_quarantine(spark, data_root, scratc
     target = f"{scratch}/validated"
     verdicts = jobs.validate_purchases(spark, folder, out_dir=target)
     purchases = read_shop_table(spark, folder, "purchases")
-    clean = read_table(spark, f"{target}/clean", schemas.PURCHASES)
-    held = spark.read.parquet(f"{target}/quarantine")
+    clean = read_table(spark, f"{target}/outcome=clean", schemas.PURCHASES)
+    held = spark.read.parquet(f"{target}/outcome=quarantine").drop("run").cache()
     assert clean.columns == schemas.PURCHASES.fieldNames()
     assert held.columns == schemas.PURCHASES.fieldNames() + ["reason"]
     assert clean.count() + held.count() == purchases.count() == verdicts.count()
     both = clean.unionByName(held.drop("reason"))
     assert both.exceptAll(purchases).count() == 0 and purchases.exceptAll(both).count() == 0
     assert clean.count() == clean.select("order_id").distinct().count()
+    clean_rows = clean.count()
     again = jobs.validate_purchases(spark, folder, out_dir=target)
     assert again.count() == purchases.count()
-    assert spark.read.parquet(f"{target}/clean").count() == 2 * clean.count()
+    assert spark.read.parquet(f"{target}/outcome=clean").count() == 2 * clean_rows
     reasons = {r[0] for r in held.select("reason").distinct().collect()}
     assert reasons <= {"null_product", "unknown_product", "unknown_customer", "bad_quantity", "bad_date", "repeat"}
     assert held.filter(F.col("reason").isNull()).count() == 0

@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows, duck
 from tillroll import jobs
 from tillroll.operators import quality_sql
-from tillroll.plans import generate_sql, reports_sql
+from tillroll.plans import generate_sql, merchandising_sql, reports_sql
 from tillroll.sources import parquet_sql
 from tillroll.streaming import jobs_sql
 
@@ -80,6 +80,9 @@ CASES = {
     "arrival_lateness_profile": (jobs.arrival_lateness_profile, quality_sql.ARRIVAL_LATENESS_PROFILE_SQL),
     "validate_purchases": (jobs.validate_purchases, quality_sql.VALIDATE_PURCHASES_SQL),
     "write_orders_chunked": (jobs.write_orders_chunked, parquet_sql.WRITE_ORDERS_CHUNKED_SQL),
+    "build_sales_table": (jobs.build_sales_table, merchandising_sql.BUILD_SALES_TABLE_SQL),
+    "product_suggestions": (jobs.product_suggestions, merchandising_sql.PRODUCT_SUGGESTIONS_SQL),
+    "stock_cover_by_product": (jobs.stock_cover_by_product, merchandising_sql.STOCK_COVER_BY_PRODUCT_SQL),
     "keyed_uniform_draws": (jobs.keyed_uniform_draws, generate_sql.KEYED_UNIFORM_DRAWS_SQL),
     "weighted_key_sample": (jobs.weighted_key_sample, generate_sql.WEIGHTED_KEY_SAMPLE_SQL),
     "streaming_daily_category_sales": (

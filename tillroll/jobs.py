@@ -9,15 +9,18 @@ fresh folder under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.functions.calendar import month_label, month_start
 from tillroll.functions.draws import keyed_uniform, pareto_weight
 from tillroll.operators import quality
 from tillroll.operators.pricing import priced_rows
 from tillroll.operators.sampling import weighted_draws
-from tillroll.plans import estimates, generate, reports, suite
+from tillroll.plans import estimates, generate, merchandising, reports, suite
 from tillroll.session import run_dir
 from tillroll.sources import parquet
 from tillroll.streaming import jobs as streams
@@ -274,29 +277,42 @@ def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def validate_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Verdict per stored purchase row; valid rows and quarantined rows are appended to two tables.
+    """Verdict per stored purchase row; valid and failing rows are appended to two tables.
 
-    Under ``out_dir``, ``clean`` receives the valid rows (the five purchase
-    columns) and ``quarantine`` the failing rows with their reason; both are
-    appended to. Returns this run's (order_id, reason) rows, read back from
-    the staged verdicts both tables were written from, so valid plus
-    quarantined rows are exactly the rows that were read.
+    Under ``out_dir``, ``outcome=clean`` receives the valid rows and
+    ``outcome=quarantine`` the failing rows with their reason. Both are
+    written by one append, each run into folders of its own, so a run that
+    stops halfway leaves no rows behind and can be repeated. Returns this
+    run's (order_id, reason) rows, read back from the two tables.
     """
     shoppers, purchases, products = _tables(spark, folder, "shoppers", "purchases", "products")
     target = (out_dir or run_dir(spark, "validate_purchases")).rstrip("/")
     verdicts = quality.validation_verdicts(shoppers, purchases, products)
-    # Verdicts are staged once so the two tables below do not recompute the checks.
-    staged = run_dir(spark, "validate_purchases_verdicts")
+    run = f"run-{uuid.uuid4().hex}"
     outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    labelled = verdicts.withColumn("outcome", outcome)
-    labelled.write.mode("overwrite").partitionBy("outcome").parquet(staged)
+    labelled = verdicts.withColumns({"outcome": outcome, "run": F.lit(run)})
+    labelled.write.mode("append").partitionBy("outcome", "run").parquet(target)
     # Read under the known schema: an empty log writes no partition folders.
-    stored = spark.read.schema(labelled.schema).parquet(staged)
-    clean_rows = stored.filter(F.col("outcome") == "clean").select(quality.PURCHASE_COLUMNS)
-    held_rows = stored.filter(F.col("outcome") == "quarantine").select(*quality.PURCHASE_COLUMNS, "reason")
-    clean_rows.write.mode("append").parquet(f"{target}/clean")
-    held_rows.write.mode("append").parquet(f"{target}/quarantine")
-    return stored.select("order_id", "reason")
+    stored = spark.read.schema(labelled.schema).parquet(target)
+    return stored.filter(F.col("run") == run).select("order_id", "reason")
+
+
+def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The trusted sales table: valid orders once each, with clean categories, prices and revenue.
+
+    Stored as Parquet by order month and read back. A new run replaces the
+    earlier table in ``out_dir``, which must not hold the input.
+    """
+    shoppers, purchases, products = _tables(spark, folder, "shoppers", "purchases", "products")
+    target = out_dir or run_dir(spark, "build_sales_table")
+    for name in ("shoppers", "purchases", "products"):
+        parquet.refuse_overlap(spark, target, parquet.table_path(folder, name))
+    sales = merchandising.valid_sales(shoppers, purchases, products)
+    by_month = sales.withColumn("order_month", month_label(month_start("order_date")))
+    # Few files per month, and a busy month is still written by several tasks.
+    by_month = by_month.hint("rebalance", F.col("order_month"))
+    by_month.write.mode("overwrite").partitionBy("order_month").parquet(target)
+    return spark.read.schema(by_month.schema).parquet(target).drop("order_month")
 
 
 def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -308,6 +324,24 @@ def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None =
     return parquet.read_table(spark, target, schemas.PURCHASES)
 
 
+# --- what to offer, reorder and expect --------------------------------------------------
+
+
+def product_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten widely bought products that each shopper has not bought yet."""
+    return merchandising.product_suggestions(*_tables(spark, folder, "shoppers", "purchases", "products"), n=10)
+
+
+def stock_cover_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each product's stock lasts at the pace of the last 90 days."""
+    return merchandising.stock_cover(*_sales(spark, folder), days=90)
+
+
+def repeat_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper's chance of buying within 90 days, now and as of 90 days ago."""
+    return merchandising.repeat_purchase_prediction(*_tables(spark, folder, "shoppers", "purchases"), days=90)
+
+
 # --- estimates and models ---------------------------------------------------------------
 
 

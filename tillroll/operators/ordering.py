@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from tillroll.session import shared_dir
 
+# Ranges and groups whose carried maxima may travel to every task: two longs and an integer each.
+MAX_BROADCAST_SEGMENTS = 1_000_000
+
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows in ``order``; planned as a per-task top-n plus a final merge."""
@@ -176,7 +179,9 @@ def max_of_earlier_rows(
     # One row per (range, group): bounded by the partition count plus the groups.
     segments = local.groupBy("_range", group).agg(F.max(value).alias("_segment_max"))
     earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = segments.select("_range", group, F.max("_segment_max").over(earlier).alias("_carried"))
+    carried = segments.select("_range", group, F.max("_segment_max").over(earlier).alias("_carried")).checkpoint()
+    if carried.count() <= MAX_BROADCAST_SEGMENTS:
+        carried = F.broadcast(carried)
     return (
         local.join(carried, ["_range", group])
         .withColumn(out, F.greatest(F.col("_local_before"), F.col("_carried")).cast("long"))

@@ -148,17 +148,13 @@ def arrival_lateness_profile(purchases: DataFrame) -> DataFrame:
     whole days (0 means on time). ``max_late_seconds`` is the worst case in
     the band. This sizes the lateness allowance of watermarked streams.
     """
+    # Files are told apart by a 64-bit hash, so the range shuffle moves longs, not paths.
     located = purchases.select(
-        F.split("_row_id", "#").getItem(0).alias("_path"),
+        F.xxhash64(F.split("_row_id", "#").getItem(0)).alias("_file"),
         F.element_at(F.split("_row_id", "#"), -1).cast("long").alias("_pos"),
         wall_clock_micros("order_date").alias("_at"),
     )
-    # Files get small integer numbers so the range shuffle below moves longs,
-    # not paths; the numbering table has one row per file.
-    files = located.select("_path").distinct()
-    numbered = files.select("_path", F.row_number().over(Window.orderBy("_path")).alias("_file"))
-    positioned = located.join(numbered, "_path").select("_file", "_pos", "_at")
-    seen = max_of_earlier_rows(positioned, "_file", "_pos", "_at", out="_seen")
+    seen = max_of_earlier_rows(located, "_file", "_pos", "_at", out="_seen")
     late = F.greatest(F.lit(0), F.coalesce(F.col("_seen") - F.col("_at"), F.lit(0))) / 1_000_000
     total = F.sum("rows").over(Window.partitionBy())
     return (

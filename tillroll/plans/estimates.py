@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.calendar import month_start, order_day
@@ -18,6 +18,8 @@ from tillroll.session import shared_dir
 
 # Rounds after which segments that still move count as a failure, far beyond what settling takes.
 MAX_ROUNDS = 5000
+# How much a month's weight in the forecast fades with every month it lies back.
+TREND_FADE, LEVEL_FADE, SHARE_FADE = 0.25, 0.6, 0.1
 
 
 def approx_distinct_customers_per_day(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -172,46 +174,49 @@ def customer_spend_segments(
     )
 
 
-def monthly_revenue_forecast(
-    purchases: DataFrame, products: DataFrame, horizon: int = 3, window_months: int = 12
-) -> DataFrame:
-    """Revenue forecast per category for the ``horizon`` months after its last month of sales.
-
-    Per category, a least-squares line through the monthly revenue of its
-    last ``window_months`` months with sales, extended forward and floored
-    at zero. On held-out months this beat both a full-history trend with
-    calendar-month factors and repeating the last month. Everything is
-    grouped aggregation over the monthly history, one row per category and
-    month.
+def monthly_revenue_forecast(purchases: DataFrame, products: DataFrame, horizon: int = 3) -> DataFrame:
+    """Revenue forecast per category for the ``horizon`` months after the log's last month of sales.
+
+    The shop's total revenue follows an exponential trend, and each category
+    keeps its share of it. All months count, with weights that fade by a fixed
+    part for every month they lie back: ``TREND_FADE`` for the trend's slope,
+    ``LEVEL_FADE`` for its level and ``SHARE_FADE`` for the shares.
     """
+    # One row per category and month from here on.
     monthly = priced_sums(
         purchases, products, [("_month", month_start("order_date"))], ("category",)
-    ).filter(F.col("raw").isNotNull())
-    indexed = monthly.select(
-        "category",
-        (F.year("_month") * 12 + F.month("_month") - 1).cast("double").alias("t"),
-        F.col("raw").alias("revenue"),
-    )
-    # One row per category and month: the window runs over a calendar-sized table.
-    latest = F.max("t").over(Window.partitionBy("category"))
-    recent = indexed.withColumn("last_t", latest).filter(F.col("t") > F.col("last_t") - window_months)
-    fit = recent.groupBy("category").agg(
-        F.coalesce(F.regr_slope("revenue", "t"), F.lit(0.0)).alias("slope"),
-        F.regr_intercept("revenue", "t").alias("intercept"),
-        F.avg("revenue").alias("mean"),
-        F.max("last_t").alias("last_t"),
+    ).select("category", (F.year("_month") * 12 + F.month("_month") - 1).alias("t"), F.col("raw").alias("revenue"))
+    shared_dir(purchases.sparkSession)
+    monthly = monthly.filter("revenue is not null").checkpoint()
+    # A single value: the last month of sales.
+    last = monthly.agg(F.max("t")).first()[0] or 0
+
+    def weight(fade: float) -> Column:
+        return F.pow(F.lit(1 - fade), F.lit(last) - F.col("t"))
+
+    totals = monthly.groupBy("t").agg(F.sum("revenue").alias("revenue"))
+    x, y, w = F.col("t") - F.lit(last), F.log("revenue"), weight(TREND_FADE)
+    # One row of sums describes the whole trend.
+    sums = totals.filter("revenue > 0").agg(
+        *[F.sum(v).alias(n) for n, v in {"w": w, "x": w * x, "y": w * y, "xx": w * x * x, "xy": w * x * y}.items()],
+        *[F.sum(weight(LEVEL_FADE) * v).alias(n) for n, v in {"lw": F.lit(1.0), "lx": x, "ly": y}.items()],
+    ).first()
+    slope = level = 0.0
+    if sums["w"]:
+        spread = sums["xx"] * sums["w"] - sums["x"] ** 2
+        slope = (sums["xy"] * sums["w"] - sums["x"] * sums["y"]) / spread if spread > 1e-9 else 0.0
+        level = (sums["ly"] - slope * sums["lx"]) / sums["lw"]
+    # A single value: all revenue, weighted as the shares are.
+    whole = totals.agg(F.sum(weight(SHARE_FADE) * F.col("revenue"))).first()[0]
+    shares = monthly.groupBy("category").agg(
+        F.try_divide(F.sum(weight(SHARE_FADE) * F.col("revenue")), F.lit(whole).cast("double")).alias("share"),
         F.count(F.lit(1)).alias("months"),
     )
-    future = fit.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "t", F.col("last_t") + F.col("step")
-    )
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * F.col("t"), F.col("mean"))
-    return future.select(
+    month = F.lit(last) + F.col("step")
+    return shares.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).select(
         "category",
-        F.format_string(
-            "%04d-%02d", F.floor(F.col("t") / 12).cast("int"), ((F.col("t") % 12) + 1).cast("int")
-        ).alias("year_month"),
-        F.col("step").cast("int").alias("months_ahead"),
-        F.round(F.greatest(F.lit(0.0), trend), 2).alias("forecast_revenue"),
+        F.format_string("%04d-%02d", F.floor(month / 12).cast("int"), month % 12 + 1).alias("year_month"),
+        F.col("step").alias("months_ahead"),
+        F.round(F.greatest(F.lit(0.0), F.coalesce("share", F.lit(0.0)) * F.exp(level + slope * F.col("step"))), 2).alias("forecast_revenue"),
         F.col("months").alias("history_months"),
     )
