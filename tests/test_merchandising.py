@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.fixtures import edge_products, edge_purchases, edge_shoppers
 from tillroll import jobs
 from tillroll.plans import estimates, merchandising, reports
-from tillroll.sources.parquet import read_shop_table
+from tillroll.sources.parquet import current_version, read_shop_table
 
 
 def test_suggestions_for_a_shopper_who_owns_nearly_everything(spark, monkeypatch):
@@ -75,7 +75,8 @@ def test_a_new_sales_table_replaces_the_earlier_one(spark, scratch, data_root):
     folder = os.path.join(data_root, "odd")
     first = jobs.build_sales_table(spark, folder, out_dir=f"{scratch}/sales").count()
     assert jobs.build_sales_table(spark, folder, out_dir=f"{scratch}/sales").count() == first
-    assert len([d for d in os.listdir(f"{scratch}/sales") if d.startswith("order_month=")]) == 60
+    current = current_version(spark, f"{scratch}/sales")
+    assert len([d for d in os.listdir(current) if d.startswith("order_month=")]) == 60
     with pytest.raises(ValueError, match="overlaps"):
         jobs.build_sales_table(spark, folder, out_dir=folder)
 

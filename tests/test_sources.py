@@ -16,7 +16,7 @@ from tillroll.sources.parquet import (
     load_shop_tables,
     read_shop_table,
     read_table,
-    write_chunked,
+    write_table,
 )
 
 
@@ -51,14 +51,24 @@ def test_load_counts_every_stored_row(spark, data_root):
 def test_chunked_write_bounds_rows_per_file(spark, scratch, sf001):
     purchases = read_table(spark, f"{sf001}/purchases.parquet", schemas.PURCHASES)
     target = f"{scratch}/chunked"
-    write_chunked(purchases.repartition(2), target, max_rows=7_000)
-    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*.parquet")]
+    write_table(purchases.repartition(2), target, max_rows=7_000)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*/*.parquet")]
     assert max(sizes) <= 7_000
     assert sum(sizes) == purchases.count()
     back = read_table(spark, target, schemas.PURCHASES)
     assert back.exceptAll(purchases).count() == 0 and purchases.exceptAll(back).count() == 0
 
 
+def test_a_new_version_replaces_the_table_and_a_broken_one_does_not(spark, scratch):
+    path = f"{scratch}/versions"
+    write_table(edge_purchases(spark), path)
+    write_table(edge_purchases(spark).limit(3), path)
+    # Made up for the test: what a writer that was stopped halfway leaves.
+    os.makedirs(f"{path}/version=9999999999999999999/_temporary")
+    assert read_table(spark, path, schemas.PURCHASES).count() == 3
+    assert len(glob.glob(f"{path}/version=*/_SUCCESS")) == 2
+
+
 def test_unreadable_file_names_the_path(spark, scratch):
     folder = f"{scratch}/garbled"
     os.makedirs(folder, exist_ok=True)

@@ -268,12 +268,12 @@ def arrival_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """De-duplicated purchase log, written as Parquet (replacing it) and read back."""
+    """De-duplicated purchase log, stored as the new version of its table and read back."""
     (purchases,) = _tables(spark, folder, "purchases")
     target = out_dir or run_dir(spark, "dedupe_purchases")
     parquet.refuse_overlap(spark, target, parquet.table_path(folder, "purchases"))
-    parquet.write_table(quality.dedupe_purchases(purchases), target)
-    return parquet.read_table(spark, target, schemas.PURCHASES)
+    stored = parquet.write_table(quality.dedupe_purchases(purchases), target)
+    return parquet.read_table(spark, stored, schemas.PURCHASES)
 
 
 def validate_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -311,8 +311,8 @@ def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = No
     by_month = sales.withColumn("order_month", month_label(month_start("order_date")))
     # Few files per month, and a busy month is still written by several tasks.
     by_month = by_month.hint("rebalance", F.col("order_month"))
-    by_month.write.mode("overwrite").partitionBy("order_month").parquet(target)
-    return spark.read.schema(by_month.schema).parquet(target).drop("order_month")
+    stored = parquet.write_table(by_month, target, partition_by=["order_month"])
+    return spark.read.schema(by_month.schema).parquet(stored).drop("order_month")
 
 
 def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -320,8 +320,8 @@ def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None =
     (purchases,) = _tables(spark, folder, "purchases")
     target = out_dir or run_dir(spark, "write_orders_chunked")
     parquet.refuse_overlap(spark, target, parquet.table_path(folder, "purchases"))
-    parquet.write_chunked(purchases, target)
-    return parquet.read_table(spark, target, schemas.PURCHASES)
+    stored = parquet.write_table(purchases, target, max_rows=parquet.MAX_ROWS_PER_FILE)
+    return parquet.read_table(spark, stored, schemas.PURCHASES)
 
 
 # --- what to offer, reorder and expect --------------------------------------------------

@@ -32,7 +32,7 @@ from tillroll.functions.draws import (
     uniform_real,
 )
 from tillroll.operators.sampling import weighted_draws
-from tillroll.sources.parquet import read_table, write_chunked, write_table
+from tillroll.sources.parquet import MAX_ROWS_PER_FILE, read_table, write_table
 
 DEFAULT_SEED = 42
 # Integer weights are this many times 1 + Pareto(1.16), floored, so sums are exact.
@@ -208,12 +208,10 @@ def generate_dataset(
     customers = generate_customers(spark, n_customers, vocab, seed)
     products = generate_products(spark, n_products, vocab, seed)
     paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in ("customers", "products", "orders")}
-    write_table(customers, paths["customers"])
-    write_table(products, paths["products"])
-    stored_customers = read_table(spark, paths["customers"], schemas.CUSTOMERS)
-    stored_products = read_table(spark, paths["products"], schemas.PRODUCTS)
-    write_chunked(generate_orders(spark, n_orders, stored_customers, stored_products, seed), paths["orders"])
-    stored_orders = read_table(spark, paths["orders"], schemas.ORDERS)
+    stored_customers = read_table(spark, write_table(customers, paths["customers"]), schemas.CUSTOMERS)
+    stored_products = read_table(spark, write_table(products, paths["products"]), schemas.PRODUCTS)
+    orders = generate_orders(spark, n_orders, stored_customers, stored_products, seed)
+    stored_orders = read_table(spark, write_table(orders, paths["orders"], max_rows=MAX_ROWS_PER_FILE), schemas.ORDERS)
     return dataset_checks(stored_customers, stored_products, stored_orders)
 
 

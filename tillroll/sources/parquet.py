@@ -7,6 +7,8 @@ instead of surfacing as nulls deep inside a report.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -39,7 +41,7 @@ def read_table(
     and its position in that file, which stays fixed however the scan is split.
     """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(current_version(spark, path))
         stored = {f.name: f.dataType for f in df.schema.fields}
     except (AnalysisException, Py4JJavaError, PySparkException) as err:
         raise TableReadError(f"cannot read table at {path}: {err}") from err
@@ -82,7 +84,7 @@ def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refuse_overlap(spark: SparkSession, target: str, source: str) -> None:
-    """Raise ValueError if replacing the folder ``target`` would delete ``source``, or lies inside it."""
+    """Raise ValueError if a table written to ``target`` would hide ``source``, or lie inside it."""
 
     def full(path: str) -> str:
         found = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -93,15 +95,22 @@ def refuse_overlap(spark: SparkSession, target: str, source: str) -> None:
         raise ValueError(f"the output folder {target} overlaps the input table {source}")
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing what was there."""
-    df.write.mode("overwrite").parquet(path)
+def current_version(spark: SparkSession, path: str) -> str:
+    """Where the rows of the table at ``path`` are: its newest complete version, or ``path`` itself."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
+    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    versions = [found.getPath().getParent().getName() for found in done]
+    return f"{path.rstrip('/')}/{max(versions)}" if versions else path
 
 
-def write_chunked(df: DataFrame, path: str, max_rows: int = MAX_ROWS_PER_FILE) -> None:
-    """Write ``df`` as Parquet files of at most ``max_rows`` rows, replacing old output.
+def write_table(df: DataFrame, path: str, max_rows: int = 0, partition_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as the new version of the table at ``path``; returns that version's folder.
 
-    Every task streams its rows into files and rolls over at the limit, so no
-    step holds more than one file's worth of rows.
+    :func:`read_table` reads the newest complete version, so a new one replaces
+    the earlier one at once, readers never see half a table, and nothing is
+    deleted: old versions are the owner's to remove. With ``max_rows`` every
+    task streams its rows into files and rolls over at that many.
     """
-    df.write.mode("overwrite").option("maxRecordsPerFile", max_rows).parquet(path)
+    version = f"{path.rstrip('/')}/version={time.time_ns()}"
+    df.write.option("maxRecordsPerFile", max_rows).partitionBy(*partition_by).parquet(version)
+    return version
