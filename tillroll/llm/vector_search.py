@@ -3,7 +3,8 @@
 Vectors lie in posting lists of about equal size around centroids. A vector near
 the border between lists is copied to each of them. A query finds its nearest
 centroids by walking a graph of them in memory, and reads the lists whose
-centroids are not much farther than the nearest one.
+centroids are not much farther than the nearest one. How much farther is measured
+on the sample that the lists are laid out on, so that recall holds at every size.
 """
 
 from __future__ import annotations
@@ -20,24 +21,31 @@ from tillroll.session import run_dir
 
 # Numbers in the sample of vectors that the lists are laid out on, about.
 SAMPLE_VALUES = 4_000_000
-LIST_VECTORS = 256
+LISTS = 256
+# Sampled vectors that a list is laid out on at least.
+LEAST_VECTORS = 16
 # Lists that hold a vector at most, and how much farther than the nearest they may be.
 COPIES = 4
 BORDER = 1.1
-# Lists that a query reads at most, and how much farther than the nearest they may be.
-PROBES = 64
-REACH = 1.4
-# Vectors of one list that one task compares at a time.
+# Share of the sample's true neighbours that must lie in the lists a query reads,
+# and the sampled queries it is measured with.
+RECALL = 0.97
+TRIALS = 500
+# Vectors of one list, and queries, that one task compares at a time.
 CHUNK = 20_000
 
 
 @dataclass
 class ListIndex:
-    """Centroids with the graph between them; ``radius`` is the longest vector's length."""
+    """Centroids with the graph between them; ``radius`` is the longest vector's length.
+
+    A query reads the lists at most ``reach`` times as far away as the nearest one.
+    """
 
     centroids: np.ndarray
     links: np.ndarray
     radius: float
+    reach: float = 1.0
 
     def lift(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
         """Vectors with one more coordinate, so that the nearest one has the largest inner product."""
@@ -75,6 +83,29 @@ class ListIndex:
             rows = rows[open_[rows].any(axis=1)]
         return best, np.sqrt(gaps)
 
+    def homes(self, vectors: np.ndarray) -> list[np.ndarray]:
+        """The lists that hold each vector: the nearest one, and others about as near."""
+        lists, away = self.nearest(self.lift(vectors), 16)
+        lists, away = lists[:, :COPIES], away[:, :COPIES]
+        return [row[some] for row, some in zip(lists, away <= away[:, :1] * BORDER + 1e-9)]
+
+    def probes(self, queries: np.ndarray) -> list[np.ndarray]:
+        """The lists that each query reads: all within reach that the graph leads to from the nearest ones."""
+        points = self.lift(queries, queries=True)
+        best, gaps = self.nearest(points, 16)
+        limit = gaps[:, 0] * self.reach + 1e-9
+        seen, chosen = (np.zeros((len(points), len(self.centroids)), bool) for _ in range(2))
+        rows, at = np.repeat(np.arange(len(points)), best.shape[1]), best.ravel()
+        while len(rows):
+            seen[rows, at] = True
+            close = np.linalg.norm(points[rows] - self.centroids[at], axis=1) <= limit[rows]
+            rows, at = rows[close], at[close]
+            chosen[rows, at] = True
+            next_ = np.zeros_like(seen)
+            next_[rows[:, None], self.links[at]] = True
+            rows, at = np.nonzero(next_ & ~seen)
+        return [np.nonzero(row)[0] for row in chosen]
+
 
 def balanced_centroids(points: np.ndarray, per_list: int) -> np.ndarray:
     """Halve the points along their widest direction until no part has more than ``per_list``; the parts' means."""
@@ -109,6 +140,7 @@ def nearest_neighbours(
     k: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
+    lists: int = LISTS,
 ) -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row, itself excepted.
 
@@ -118,7 +150,9 @@ def nearest_neighbours(
     number take no part. Equal vectors are searched once, as only the k + 1
     smallest ids among them can be in a result; ids are taken to be unique.
     Other columns are not read. The lists are laid out on a sample and hold
-    every vector; fewer rows than one list holds are searched in full.
+    every vector. About ``lists`` of them are made; vectors in clear clusters gain
+    from more. A query reads as many as it takes to find ``RECALL`` of the
+    neighbours in the sample; there is no limit to their number.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column).cast("array<double>")
@@ -138,37 +172,42 @@ def nearest_neighbours(
     ).write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    index = _fit(distinct, common["size"])
+    index = _fit(distinct, common["size"], k, lists)
     shared = spark.sparkContext.broadcast(index)
 
-    def lists_of(queries: bool, most: int, ratio: float):
-        def choose(batches):
+    def with_lists(choose: str):
+        def chosen(batches):
             for pdf in batches:
-                for first in range(0, len(pdf), 2000):
-                    part = pdf.iloc[first : first + 2000]
-                    points = shared.value.lift(np.stack(part["vector"]), queries)
-                    lists, away = shared.value.nearest(points, max(2 * most, 16))
-                    lists, away = lists[:, :most], away[:, :most]
-                    keep = away <= away[:, :1] * ratio + 1e-9
-                    yield part.assign(lists=[row[some] for row, some in zip(lists, keep)])
+                for first in range(0, len(pdf), 500):
+                    part = pdf.iloc[first : first + 500]
+                    yield part.assign(lists=getattr(shared.value, choose)(np.stack(part["vector"])))
 
-        return choose
+        return chosen
 
-    distinct.mapInPandas(lists_of(False, COPIES, BORDER), "name string, vector array<double>, ids array<long>, lists array<long>").select(
+    distinct.mapInPandas(with_lists("homes"), "name string, vector array<double>, ids array<long>, lists array<long>").select(
         F.explode("lists").alias("list"), "name", "vector", "ids"
     ).write.parquet(f"{folder}/lists")
     postings = spark.read.parquet(f"{folder}/lists")
-    # One row per list; a list that outgrew its sample is read in chunks.
-    chunks = postings.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
-    postings = postings.join(F.broadcast(chunks), "list").withColumn("chunk", F.pmod(F.xxhash64("name"), "chunks"))
     asking = rows.filter("asks").select("name", F.col("vec_id").alias("query_id"))
+    asked_names = asking.select("name").distinct()
+    # A task compares one chunk of a list with one block of queries; there is one row per list.
+    chunks = postings.groupBy("list").agg(F.ceil(F.count("*") / CHUNK).alias("chunks"))
+    blocks = 1 + asked_names.count() // CHUNK
+    postings = (
+        postings.join(F.broadcast(chunks), "list")
+        .withColumn("chunk", F.pmod(F.xxhash64("name"), "chunks"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    )
     probes = (
-        distinct.join(asking.select("name").distinct(), "name", "left_semi")
+        distinct.join(asked_names, "name", "left_semi")
         .select("name", "vector")
-        .mapInPandas(lists_of(True, PROBES, REACH), "name string, vector array<double>, lists array<long>")
+        .mapInPandas(with_lists("probes"), "name string, vector array<double>, lists array<long>")
         .select(F.col("name").alias("query"), "vector", F.explode("lists").alias("list"))
         .join(F.broadcast(chunks), "list")
-        .select("query", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+        .select(
+            "query", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"),
+            F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int").alias("block"),
+        )
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
@@ -193,7 +232,7 @@ def nearest_neighbours(
                 )
         return pd.concat(out) if out else pd.DataFrame({"query": [], "score": [], "ids": []})
 
-    by = ["list", "chunk"]
+    by = ["list", "chunk", "block"]
     found = (
         probes.groupBy(*by).cogroup(postings.groupBy(*by)).applyInPandas(compare, "query string, score double, ids array<long>")
         .select("query", "score", F.explode("ids").alias("vec_id"))
@@ -205,15 +244,37 @@ def nearest_neighbours(
     return top_n_per_group(answers, ["query_id"], [F.col("place")], k).select("query_id", "rank", "vec_id", "score")
 
 
-def _fit(distinct: DataFrame, dimensions: int) -> ListIndex:
-    """Lay out the lists on a bounded sample of the distinct vectors."""
+def _fit(distinct: DataFrame, dimensions: int, k: int, lists: int) -> ListIndex:
+    """Lay out the lists on a bounded sample of the distinct vectors, and measure how far queries must reach."""
     size = distinct.agg(F.count("*"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x))).first()
     share = min(1.0, SAMPLE_VALUES / dimensions / size[0])
     draw = F.pmod(F.xxhash64("name"), F.lit(1 << 20)) / float(1 << 20)
     sample = np.array([row.vector for row in distinct.filter(draw < share).select("name", "vector").sort("name").collect()])
+    sample = sample.reshape(-1, dimensions)
     index = ListIndex(np.empty(0), np.empty(0), float(np.sqrt(size[1])))
-    points = index.lift(sample.reshape(-1, dimensions)) if len(sample) else np.zeros((1, dimensions + 1))
-    # Full lists hold LIST_VECTORS; with a sample, as many lists as it can place.
-    index.centroids = balanced_centroids(points, max(16, int(LIST_VECTORS * share)))
+    points = index.lift(sample) if len(sample) else np.zeros((1, dimensions + 1))
+    index.centroids = balanced_centroids(points, max(LEAST_VECTORS, -(-len(points) // lists)))
     index.links = centroid_links(index.centroids)
+    if len(sample) > 1:
+        index.reach = _needed_reach(index, sample, k)
     return index
+
+
+def _needed_reach(index: ListIndex, sample: np.ndarray, k: int) -> float:
+    """How far queries must reach for ``RECALL`` of their true neighbours in the sample.
+
+    Neighbours among all vectors are nearer than those in a sample, so more of them are found.
+    """
+    needed = []
+    for at in np.array_split(np.linspace(0, len(sample) - 1, min(TRIALS, len(sample))).astype(int), 10):
+        if not len(at):
+            continue
+        scores = sample[at] @ sample.T
+        scores[np.arange(len(at)), at] = -np.inf
+        near = np.argsort(-scores, axis=1)[:, : min(k, len(sample) - 1)]
+        points = index.lift(sample[at], queries=True)
+        away = np.stack([np.linalg.norm(index.centroids - point, axis=1) for point in points])
+        homes = index.homes(sample[near.ravel()])
+        rows = np.repeat(np.arange(len(at)), near.shape[1])
+        needed += [away[row, home].min() / max(away[row].min(), 1e-9) for row, home in zip(rows, homes)]
+    return float(np.quantile(needed, RECALL))
