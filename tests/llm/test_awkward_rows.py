@@ -75,6 +75,14 @@ def test_filters_keep_all_columns(spark, docs):
     assert kept[2].count() == len(TEXTS)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    cat, dog = " ".join(WORDS), " ".join(reversed(WORDS))
+    rows = [(1, cat), (5, cat), (5, dog), (5, dog), (None, dog), (None, "no id"), (None, "no id"), (None, "nor here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("component_id", F.lit("x"))
+    kept = simhash.keep_one_of_each(docs).collect()
+    assert sorted((str(row.doc_id), row.text) for row in kept) == [("1", cat), ("5", dog), ("None", "no id"), ("None", "nor here")]
+
+
 def test_vectors_that_take_no_part(spark):
     nan = float("nan")
     rows = [(i, [1.0, float(i)]) for i in range(4)] + [(4, None), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [nan, 1.0]), (8, [1.0, 3.0]), (9, [1.0])]

@@ -56,7 +56,7 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(doc_id, fingerprint) of every row; the fingerprint as a signed long."""
+    """(doc_id, text_key, fingerprint) of every row: its text's hash and SimHash, both as signed longs."""
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,11 +64,12 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column:
                 (fingerprint(text.as_py(), shingle_words) for text in batch.column(1)), np.uint64, len(batch)
             )
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"]
+                [batch.column(0), batch.column(2), pa.array(found.view(np.int64))], names=["doc_id", "text_key", "fingerprint"]
             )
 
-    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(of_batches, "doc_id long, fingerprint long")
+    text = F.col(text_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    return rows.mapInArrow(of_batches, "doc_id long, text_key long, fingerprint long")
 
 
 def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -152,6 +153,11 @@ def near_duplicates(
     Other columns are not read. Only distinct fingerprints are compared, so
     copies cost nothing, however many there are.
     """
+    return _grouped(docs, shingle_words, max_bits, id_column, text_column).select("doc_id", "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_column: str, text_column: str) -> DataFrame:
+    """Every row's doc_id, text_key and fingerprint, its component and the smallest id in that."""
     spark = docs.sparkSession
     stored = run_dir(spark, "fingerprints")
     fingerprints(docs, shingle_words, id_column, text_column).write.parquet(stored)
@@ -162,19 +168,24 @@ def near_duplicates(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     named = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of_fingerprint = grouped.join(named, "component").select("fingerprint", "component_id")
-    return marked.join(of_fingerprint, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    of_fingerprint = grouped.join(named, "component").select("fingerprint", "component", "component_id")
+    return marked.join(of_fingerprint, "fingerprint")
 
 
 def keep_one_of_each(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """One row of each near-duplicate group, the one with the smallest id, with all its columns.
+    """One row of each near-duplicate group, with all its columns.
 
-    Rows that agree in id and text count as one. Rows with a null id can't be
-    named as another's copy, so all of them stay.
+    That is the row with the smallest id, or one without an id if no row of the
+    group has any. Of different texts under that id the one with the smallest
+    hash stays, and rows that agree in id and text count as one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits, id_column, text_column)
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(id_column)).distinct()
-    named = docs.join(first, id_column, "left_semi").dropDuplicates([id_column, text_column])
-    return named.union(docs.filter(F.col(id_column).isNull()))
+    groups = _grouped(docs, shingle_words, max_bits, id_column, text_column)
+    first = (
+        groups.filter("doc_id <=> component_id")
+        .groupBy("component", "component_id")
+        .agg(F.min("text_key").alias("text_key"))
+    )
+    chosen = docs[id_column].cast("long").eqNullSafe(first["component_id"]) & (F.xxhash64(docs[text_column]) == first["text_key"])
+    return docs.join(first, chosen, "left_semi").dropDuplicates([id_column, text_column])
