@@ -200,9 +200,10 @@ class ItemIndex:
         near = near[np.isin(hashes[near], self._shingles)]
         rows = np.searchsorted(offsets, near, side="right") - 1
         near, rows = near[near + SHINGLE_WORDS <= offsets[rows + 1]], rows[near + SHINGLE_WORDS <= offsets[rows + 1]]
-        for row in np.unique(rows):
+        found, begins = np.unique(rows, return_index=True)
+        for row, places in zip(found, np.split(near, begins[1:])):
             first, last = offsets[row], offsets[row + 1] - SHINGLE_WORDS + 1
-            yield from ((int(row), *hit) for hit in self._search_one(hashes[first:last], near[rows == row] - first))
+            yield from ((int(row), *hit) for hit in self._search_one(hashes[first:last], places - first))
         if self._short:
             for row in np.nonzero((np.diff(offsets) < SHINGLE_WORDS) & (np.diff(offsets) > 0))[0]:
                 words = _plain_words(texts[int(row)].as_py())

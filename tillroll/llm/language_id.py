@@ -177,7 +177,7 @@ def fit(
     """Learn from rows with a text and a language; others are left out.
 
     About ``sample_docs`` documents of each language are drawn by a hash of
-    their id, and used whole. Every language is fitted in a task of its own.
+    their id and text, and used whole. Every language is fitted in a task of its own.
     """
     labelled = docs.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang")
@@ -189,7 +189,7 @@ def fit(
     share = F.element_at(
         F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_docs / sizes[lang]))]), F.col("lang")
     )
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     words = (
         labelled.filter(draw < share)
         .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))

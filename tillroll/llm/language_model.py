@@ -92,7 +92,7 @@ def fit(
     """Learn from all rows of ``docs``, whose word counts ``counts`` holds.
 
     The network is trained on about ``SAMPLE_DOCS`` whole documents drawn by a
-    hash of their id, up to the one that completes ``SAMPLE_WORDS`` words. Without
+    hash of their id and text, up to the one that completes ``SAMPLE_WORDS`` words. Without
     rows every word is unseen and the network knows nothing.
     """
     # How many words have each count, in steps of an eighth of a power of two.
@@ -136,9 +136,10 @@ def fit(
     for row in rest.groupBy("kind").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
         model.ending_tokens[row.kind], model.ending_words[row.kind] = row.tokens, row.words
 
-    draw = F.pmod(F.xxhash64(id_column), F.lit(1 << 30)) / float(1 << 30)
+    place = F.xxhash64(id_column, text_column)
+    draw = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
     n_docs = int(known[words.index(END).as_py()]) if words.index(END).as_py() >= 0 else SAMPLE_DOCS
-    sample = docs.filter(draw < SAMPLE_DOCS / n_docs).select(text_column, F.xxhash64(id_column).alias("place"))
+    sample = docs.filter(draw < SAMPLE_DOCS / n_docs).select(text_column, place.alias("place"))
     texts = sample.toArrow().sort_by("place")[0].combine_chunks()
     symbols, offsets = document_symbols(model, pc.fill_null(texts.cast(pa.large_string()), ""))[:2]
     last = min(len(offsets) - 1, int(np.searchsorted(offsets, SAMPLE_WORDS)))

@@ -85,7 +85,7 @@ def fit(
     """Learn from rows with a text and a label of 1 (good) or 0 (bad); others are left out.
 
     About ``sample_docs`` documents of each class are drawn by a hash of their
-    id: half of them give the dictionaries, the others calibrate the score.
+    id and text: half of them give the dictionaries, the others calibrate the score.
     With one class only, or none, every score is that class's share.
     """
     rows = labelled.select(
@@ -93,7 +93,7 @@ def fit(
     ).filter("text is not null and label in (0, 1)")
     sizes = {row.label: row["count"] for row in rows.groupBy("label").count().collect()}
     shares = [min(1.0, sample_docs / max(1, sizes.get(label, 0))) for label in (0, 1)]
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     share = F.when(F.col("label") == 1, shares[1]).otherwise(shares[0])
     # Another hash than the draw's, so both halves are alike at any share.
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)) == 1
