@@ -177,6 +177,17 @@ def test_likelihoods_by_plain_counting(spark, sf001, texts):
     assert np.mean(better) > 0.9
 
 
+def test_the_network_learns_from_every_document_beside_a_very_long_one(spark):
+    # Made-up texts: the long one has words in any order, the other two words in turns.
+    rng = random.Random(2)
+    long = " ".join(rng.choices([f"w{i}" for i in range(50)], k=420_000))
+    docs = spark.createDataFrame([(1, long), (4, "tick tock " * 20_000)], "doc_id long, text string")
+    counts = language_model.counted_words(docs)
+    asked = spark.createDataFrame([(3, "tick tock " * 50)], "doc_id long, text string")
+    found = language_model.score(asked, counts, language_model.fit(docs, counts)).first()
+    assert found.score > found.base_score / 2
+
+
 def test_symbol_probabilities_sum_to_one():
     model = recurrent.new_model(np.arange(17.0), 4, 3, 5)
     states = np.repeat(np.random.default_rng(0).standard_normal((1, 5)), 17, axis=0)

@@ -12,7 +12,7 @@ rare words left over are joined with their counts, which keeps that join small.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,13 @@ from tillroll.session import run_dir
 CLASSES, MEMBERS, ENDINGS, HIDDEN = 32, 32, 32, 32
 # Words whose counts every task holds, at most.
 SHARED_WORDS = 1_000_000
-# Documents and words that the network is trained on, about.
-SAMPLE_DOCS = 1000
-SAMPLE_WORDS = 400_000
+# Times that the tasks' networks are averaged in training, and the first round's rate.
+ROUNDS = 4
+RATE = 0.01
+# A corpus of fewer words is read more than once, in up to every round.
+READ_WORDS = 2_000_000
+# Words for each training task, at least; with fewer a network hardly moves in a round.
+TASK_WORDS = 1_000_000
 # No text holds this as a word, since words have no blanks.
 END = "end of text"
 
@@ -91,9 +95,8 @@ def fit(
 ) -> LanguageModel:
     """Learn from all rows of ``docs``, whose word counts ``counts`` holds.
 
-    The network is trained on about ``SAMPLE_DOCS`` whole documents drawn by a
-    hash of their id and text, up to the one that completes ``SAMPLE_WORDS`` words. Without
-    rows every word is unseen and the network knows nothing.
+    The network is trained on every word of every document. Without rows every
+    word is unseen and the network knows nothing.
     """
     # How many words have each count, in steps of an eighth of a power of two.
     step = F.floor(F.log2("count") * 8)
@@ -136,22 +139,60 @@ def fit(
     for row in rest.groupBy("kind").agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect():
         model.ending_tokens[row.kind], model.ending_words[row.kind] = row.tokens, row.words
 
-    place = F.xxhash64(id_column, text_column)
-    draw = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
-    n_docs = int(known[words.index(END).as_py()]) if words.index(END).as_py() >= 0 else SAMPLE_DOCS
-    sample = docs.filter(draw < SAMPLE_DOCS / n_docs).select(text_column, place.alias("place"))
-    texts = sample.toArrow().sort_by("place")[0].combine_chunks()
-    symbols, offsets = document_symbols(model, pc.fill_null(texts.cast(pa.large_string()), ""))[:2]
-    last = min(len(offsets) - 1, int(np.searchsorted(offsets, SAMPLE_WORDS)))
     by_symbol = np.zeros(frequent + ENDINGS)
     by_symbol[: min(frequent, len(known))] = known[:frequent]
     by_symbol[frequent:] = model.ending_tokens
     model.network = recurrent.new_model(by_symbol, CLASSES, MEMBERS, HIDDEN)
-    if last:
-        recurrent.train(model.network, symbols[: offsets[last]], offsets[: last + 1])
+    _train(model, docs, id_column, text_column)
     return model
 
 
+def _train(model: LanguageModel, docs: DataFrame, id_column: str, text_column: str) -> None:
+    """Train the network where the documents are, on all of them.
+
+    In each round every task goes on from the shared weights with its own
+    documents, and the tasks' weights are averaged by the words they read. Each
+    document has its turn in one round, or in several if the corpus is small.
+    """
+    # Tasks need the words that are symbols, not all counts.
+    frequent = CLASSES * MEMBERS
+    named = replace(model, words=model.words[:frequent], counts=model.counts[:frequent])
+    turns = min(ROUNDS, -(-READ_WORDS // model.tokens))
+    draw = F.xxhash64(id_column, text_column)
+    for number in range(ROUNDS):
+        shared = docs.sparkSession.sparkContext.broadcast(named)
+        rate = RATE * (1 - number / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # Another task of the same worker may begin from the shared weights too.
+            start = shared.value
+            trainer = recurrent.Trainer(recurrent.RecurrentModel(*(w.copy() for w in start.network.weights)), rate)
+            n = 0
+            for batch in batches:
+                for group in text_groups(batch.column(0)):
+                    symbols, offsets = document_symbols(start, group)[:2]
+                    trainer.read(symbols, offsets)
+                    n += len(symbols)
+            weights = np.concatenate([w.ravel() for w in trainer.model.weights])
+            yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.tobytes()])], names=["n", "weights"])
+
+        # Small partitions are read one after the other by one task.
+        now = docs.filter(F.pmod(F.pmod(draw, F.lit(ROUNDS)) + number, F.lit(ROUNDS)) < turns).select(text_column)
+        now = now.coalesce(max(1, model.tokens // TASK_WORDS))
+        # Merged in a tree, so that the driver gets few of them however many tasks there are.
+        n, total = now.mapInArrow(learn, "n long, weights binary").rdd.treeAggregate(
+            (0, 0.0),
+            lambda sums, row: (sums[0] + row.n, sums[1] + row.n * np.frombuffer(row.weights, np.float32).astype(np.float64)),
+            lambda a, b: (a[0] + b[0], a[1] + b[1]),
+            depth=3,
+        )
+        shared.unpersist()
+        if n:
+            ends = np.cumsum([w.size for w in named.network.weights])[:-1]
+            for w, mean in zip(named.network.weights, np.split(total / n, ends)):
+                w[...] = mean.reshape(w.shape)
+
+
 def document_symbols(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Symbols of whole texts with their ends, where each text starts, word numbers, known places, distinct words.
 
