@@ -216,3 +216,13 @@ def test_mined_words_block_the_urls_they_mark(spark):
     pages = spark.createDataFrame(urls, "page_id long, url string, blocked boolean")
     got = url_filter.judge_urls(pages, pages, ["net/"], [], min_confidence=0.8).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i, _, bad in urls if bad}
+
+
+def test_words_late_in_a_path_or_in_the_query_string_are_mined(spark):
+    # Made up: only both late words together, or one word of the query string, mark bad pages.
+    path = "/".join(a * 3 for a in "abcdefghijklmnopqrst")
+    kinds = [("win/casino", True), ("win/prizes", False), ("royal/casino", False), ("news?from=spam", True), ("news?from=feed", False), ("news", False)]
+    urls = [(i, f"http://a.example.org/{path}/{kind}", bad) for i in range(600) for kind, bad in [kinds[i % 6]]]
+    pages = spark.createDataFrame(urls, "page_id long, url string, blocked boolean")
+    got = url_filter.judge_urls(pages, pages, ["net/"], [], min_confidence=0.8).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i, _, bad in urls if bad}
