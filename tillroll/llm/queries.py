@@ -11,7 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import chat, decontamination, language_id, language_model, packing, quality, simhash, token_file, url_filter, vector_search
+from tillroll.llm import (
+    chat, decontamination, exact_search, language_id, language_model, lexical_search, packing, quality, simhash, structure_repair, token_file,
+    url_filter, vector_search,
+)
 from tillroll.session import run_dir
 from tillroll.sources.parquet import table_path
 
@@ -128,3 +131,28 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (~not_in_fold(7, 2)).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=20)
+
+
+def largest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, in whole numbers."""
+    return exact_search.top_products(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def conversation_repairs(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """What it takes to repair each conversation in ``ids``, with a checksum of the repaired turns.
+
+    Conversations without rows have nothing to repair.
+    """
+    turns, reports = structure_repair.repair(conversations)
+    known = ids.select(F.col("conv_id").cast("long")).distinct()
+    for found in (reports, structure_repair.checksums(turns)):
+        known = known.join(found, known["conv_id"].eqNullSafe(found["conv_id"]), "left").drop(found["conv_id"])
+    return known.fillna(0).fillna("", ["audit"]).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
