@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import language_id, language_model, packing, queries, recurrent, simhash, token_file, url_filter, words
+from tillroll.llm import language_id, language_model, packing, queries, recurrent, simhash, token_file, url_filter, vector_search, words
 from tillroll.llm.components import connected_components
 
 
@@ -226,3 +226,74 @@ def test_words_late_in_a_path_or_in_the_query_string_are_mined(spark):
     pages = spark.createDataFrame(urls, "page_id long, url string, blocked boolean")
     got = url_filter.judge_urls(pages, pages, ["net/"], [], min_confidence=0.8).collect()
     assert {r.page_id for r in got if r.verdict == "block"} == {i for i, _, bad in urls if bad}
+
+
+@pytest.mark.parametrize("kind", ["clusters", "ties"])
+def test_every_query_gets_its_neighbours_in_order(spark, kind):
+    # Made up: small clear clusters, so that near lists hold few vectors; or few different scores, so that most tie.
+    rng = np.random.default_rng(9)
+    if kind == "clusters":
+        made = np.repeat(rng.standard_normal((120, 8)), 5, axis=0) + rng.standard_normal((600, 8)) * 0.01
+    else:
+        made = rng.integers(0, 2, (600, 12)).astype(float)
+        made[:, 0] = 1
+    ids = rng.permutation(600)
+    vectors = spark.createDataFrame([(int(i), row.tolist()) for i, row in zip(ids, made)], "vec_id long, embedding array<double>")
+    got: dict = {}
+    # With one list the search is exact, so that ties must be right too.
+    for r in vector_search.nearest_neighbours(vectors, F.col("vec_id") % 4 == 0, k=20, lists=1 if kind == "ties" else 256).collect():
+        got.setdefault(r.query_id, []).append((r.rank, r.vec_id, r.score))
+    assert set(got) == {i for i in range(600) if i % 4 == 0}
+    right = []
+    for query, found in got.items():
+        scores = (made[np.nonzero(ids == query)[0][0]] * made).sum(axis=1)
+        want = [i for _, i in sorted((-s, i) for s, i in zip(scores, ids.tolist()) if i != query)][:20]
+        found = [i for _, i, _ in sorted(found)]
+        assert len(found) == 20
+        right.append(found == want if kind == "ties" else len(set(found) & set(want)) / 20)
+    assert np.mean(right) >= (1 if kind == "ties" else 0.9)
+
+
+def test_long_and_short_documents_are_scored_step_by_step():
+    rng = np.random.default_rng(7)
+    model = recurrent.new_model(np.arange(20.0), 4, 4, 6)
+    sizes = [700, 3, 0, 1, 40, 2]
+    symbols, offsets = rng.integers(0, 20, sum(sizes)), np.concatenate([[0], np.cumsum(sizes)])
+    want = []
+    for a, b in zip(offsets, offsets[1:]):
+        h, total, before = np.zeros(6), 0.0, model.start
+        for symbol in symbols[a:b]:
+            z, r, new = np.split(model.inputs[before].astype(float), 3)
+            from_z, from_r, from_new = np.split(h @ model.state, 3)
+            z, r = 1 / (1 + np.exp(-z - from_z)), 1 / (1 + np.exp(-r - from_r))
+            h = z * h + (1 - z) * np.tanh(new + r * from_new)
+            outer = np.exp(np.append(h, 1) @ model.classes)
+            number = symbol // 4 if symbol < 16 else symbol - 12
+            total += np.log(outer[number] / outer.sum())
+            if symbol < 16:
+                inner = np.exp(np.append(h, 1) @ model.members[number])
+                total += np.log(inner[symbol % 4] / inner.sum())
+            before = symbol
+        want.append(total / np.log(10))
+    assert recurrent.score_documents(model, symbols, offsets, 4) == pytest.approx(want, rel=1e-4, abs=1e-6)
+
+
+def test_slopes_equal_the_change_of_the_loss():
+    rng = np.random.default_rng(3)
+    model = recurrent.new_model(np.arange(20.0), 4, 4, 6)
+    inputs, targets = rng.integers(0, 21, (9, 5)), rng.integers(0, 20, (9, 5))
+    h = np.zeros((5, 6))
+
+    def loss(weights):
+        states = recurrent.read_window(recurrent.RecurrentModel(*weights), inputs, h)
+        return -recurrent.log_shares(recurrent.RecurrentModel(*weights), states.reshape(-1, 6), targets.ravel()).sum(dtype=float)
+
+    kept: list = []
+    grads = recurrent.RecurrentModel(*(np.zeros_like(w) for w in model.weights))
+    states = recurrent.read_window(model, inputs, h.astype(np.float32), kept)
+    slopes = recurrent.log_shares(model, states.reshape(-1, 6), targets.ravel(), grads)[1]
+    recurrent._backward(model, grads, inputs, kept, slopes.reshape(states.shape))
+    for number, grad in enumerate(grads.weights):
+        step = rng.standard_normal(grad.shape)
+        moved = [[w + (sign * 1e-2 * step if i == number else 0) for i, w in enumerate(model.weights)] for sign in (1, -1)]
+        assert (loss(moved[0]) - loss(moved[1])) / 2e-2 == pytest.approx((grad * step).sum(), rel=0.02, abs=0.02)

@@ -30,9 +30,7 @@ CLASSES, MEMBERS, ENDINGS, HIDDEN = 32, 32, 32, 32
 SHARED_WORDS = 1_000_000
 # Times that the tasks' networks are averaged in training, and the first round's rate.
 ROUNDS = 4
-RATE = 0.01
-# A corpus of fewer words is read more than once, in up to every round.
-READ_WORDS = 2_000_000
+RATE = 0.02
 # Words for each training task, at least; with fewer a network hardly moves in a round.
 TASK_WORDS = 1_000_000
 # No text holds this as a word, since words have no blanks.
@@ -152,12 +150,11 @@ def _train(model: LanguageModel, docs: DataFrame, id_column: str, text_column: s
 
     In each round every task goes on from the shared weights with its own
     documents, and the tasks' weights are averaged by the words they read. Each
-    document has its turn in one round, or in several if the corpus is small.
+    document is read in one of the rounds, whatever the size of the corpus.
     """
     # Tasks need the words that are symbols, not all counts.
     frequent = CLASSES * MEMBERS
     named = replace(model, words=model.words[:frequent], counts=model.counts[:frequent])
-    turns = min(ROUNDS, -(-READ_WORDS // model.tokens))
     draw = F.xxhash64(id_column, text_column)
     for number in range(ROUNDS):
         shared = docs.sparkSession.sparkContext.broadcast(named)
@@ -177,7 +174,7 @@ def _train(model: LanguageModel, docs: DataFrame, id_column: str, text_column: s
             yield pa.RecordBatch.from_arrays([pa.array([n]), pa.array([weights.tobytes()])], names=["n", "weights"])
 
         # Small partitions are read one after the other by one task.
-        now = docs.filter(F.pmod(F.pmod(draw, F.lit(ROUNDS)) + number, F.lit(ROUNDS)) < turns).select(text_column)
+        now = docs.filter(F.pmod(draw, F.lit(ROUNDS)) == number).select(text_column)
         now = now.coalesce(max(1, model.tokens // TASK_WORDS))
         # Merged in a tree, so that the driver gets few of them however many tasks there are.
         n, total = now.mapInArrow(learn, "n long, weights binary").rdd.treeAggregate(

@@ -52,10 +52,11 @@ def new_model(counts: np.ndarray, classes: int, members: int, hidden: int) -> Re
 def lanes(symbols: np.ndarray, offsets: np.ndarray, start: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents laid end to end in lanes of about equal length: inputs, targets, document numbers by [step, lane].
 
-    A place without a document has number -1.
+    There are only as many lanes, up to ``width``, as the documents fill to the
+    length of the longest one. A place without a document has number -1.
     """
     sizes = np.diff(offsets)
-    width = max(1, min(width, len(sizes)))
+    width = max(1, min(width, -(-len(symbols) // max(1, sizes.max(initial=0)))))
     loads = [(0, lane) for lane in range(width)]
     begins, lane_of = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
     for doc in np.argsort(-sizes, kind="stable"):

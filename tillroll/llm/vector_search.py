@@ -39,13 +39,17 @@ CHUNK = 20_000
 class ListIndex:
     """Centroids with the graph between them; ``radius`` is the longest vector's length.
 
-    A query reads the lists at most ``reach`` times as far away as the nearest one.
+    A query reads the lists at most ``reach`` times as far away as the nearest one,
+    and further ones until they hold ``wanted`` rows. ``held`` is the number of rows
+    whose nearest list each one is.
     """
 
     centroids: np.ndarray
     links: np.ndarray
     radius: float
     reach: float = 1.0
+    held: np.ndarray | None = None
+    wanted: int = 0
 
     def lift(self, vectors: np.ndarray, queries: bool = False) -> np.ndarray:
         """Vectors with one more coordinate, so that the nearest one has the largest inner product."""
@@ -104,6 +108,9 @@ class ListIndex:
             next_ = np.zeros_like(seen)
             next_[rows[:, None], self.links[at]] = True
             rows, at = np.nonzero(next_ & ~seen)
+        for row in np.nonzero(chosen @ self.held < self.wanted)[0]:
+            order = np.argsort(np.linalg.norm(points[row] - self.centroids, axis=1) + np.where(chosen[row], -np.inf, 0), kind="stable")
+            chosen[row, order[: 1 + np.searchsorted(np.cumsum(self.held[order]), self.wanted)]] = True
         return [np.nonzero(row)[0] for row in chosen]
 
 
@@ -152,7 +159,8 @@ def nearest_neighbours(
     Other columns are not read. The lists are laid out on a sample and hold
     every vector. About ``lists`` of them are made; vectors in clear clusters gain
     from more. A query reads as many as it takes to find ``RECALL`` of the
-    neighbours in the sample; there is no limit to their number.
+    neighbours in the sample, and to have ``k`` candidates; there is no limit to
+    their number.
     """
     spark = vectors.sparkSession
     vector = F.col(vector_column).cast("array<double>")
@@ -173,9 +181,10 @@ def nearest_neighbours(
     distinct = spark.read.parquet(f"{folder}/distinct")
 
     index = _fit(distinct, common["size"], k, lists)
-    shared = spark.sparkContext.broadcast(index)
 
     def with_lists(choose: str):
+        shared = spark.sparkContext.broadcast(index)
+
         def chosen(batches):
             for pdf in batches:
                 for first in range(0, len(pdf), 500):
@@ -185,9 +194,14 @@ def nearest_neighbours(
         return chosen
 
     distinct.mapInPandas(with_lists("homes"), "name string, vector array<double>, ids array<long>, lists array<long>").select(
-        F.explode("lists").alias("list"), "name", "vector", "ids"
+        F.posexplode("lists").alias("nearness", "list"), "name", "vector", "ids"
     ).write.parquet(f"{folder}/lists")
-    postings = spark.read.parquet(f"{folder}/lists")
+    stored = spark.read.parquet(f"{folder}/lists")
+    # One row per list. The query's own row is among those wanted.
+    index.held, index.wanted = np.zeros(len(index.centroids), np.int64), k + 1
+    for row in stored.filter("nearness = 0").groupBy("list").agg(F.sum(F.size("ids")).alias("rows")).collect():
+        index.held[row["list"]] = row["rows"]
+    postings = stored.drop("nearness")
     asking = rows.filter("asks").select("name", F.col("vec_id").alias("query_id"))
     asked_names = asking.select("name").distinct()
     # A task compares one chunk of a list with one block of queries; there is one row per list.
@@ -211,26 +225,24 @@ def nearest_neighbours(
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out = [pd.DataFrame({"query": [], "score": [], "ids": []})]
         if len(asked) and len(held):
-            candidates = np.stack(held["vector"])
+            candidates, ids = np.stack(held["vector"]), held["ids"].to_numpy()
+            least_id, lengths = held["ids"].str[0].to_numpy(), np.linalg.norm(candidates, axis=1).max()
             for first in range(0, len(asked), 500):
                 part = asked.iloc[first : first + 500]
                 queries = np.stack(part["vector"])
                 scores = queries @ candidates.T
-                best = np.argsort(-scores, axis=1, kind="stable")[:, : k + 1]
-                # Summed anew in one fixed order, so a pair's score is the same from every list.
-                exact = (queries[:, None] * candidates[best]).sum(axis=2)
-                out.append(
-                    pd.DataFrame(
-                        {
-                            "query": np.repeat(part["query"].to_numpy(), best.shape[1]),
-                            "score": exact.ravel(),
-                            "ids": held["ids"].to_numpy()[best.ravel()],
-                        }
-                    )
-                )
-        return pd.concat(out) if out else pd.DataFrame({"query": [], "score": [], "ids": []})
+                cut = np.partition(scores, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
+                # Room for rounding, so that no vector that ties with the last one is missed.
+                cut -= 1e-12 * lengths * np.linalg.norm(queries, axis=1)
+                for name, query, row, least in zip(part["query"], queries, scores, cut):
+                    near = np.nonzero(row >= least)[0]
+                    # Summed anew in one fixed order, so a pair's score is the same from every list.
+                    exact = (query * candidates[near]).sum(axis=1)
+                    best = np.lexsort((least_id[near], -exact))[: k + 1]
+                    out.append(pd.DataFrame({"query": name, "score": exact[best], "ids": ids[near[best]]}))
+        return pd.concat(out)
 
     by = ["list", "chunk", "block"]
     found = (
