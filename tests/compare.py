@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
 
-SHOP_TABLES = ("shoppers", "products", "purchases", "vocab")
+SHOP_TABLES = ("shoppers", "products", "purchases", "arrivals", "vocab")
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows, duck
 from tests.fixtures import edge_products, edge_purchases, edge_shoppers
 from tillroll import jobs
-from tillroll.plans import estimates, merchandising, reports
-from tillroll.sources.parquet import current_version, read_shop_table
+from tillroll.operators import pairs
+from tillroll.plans import arrivals, estimates, merchandising, merchandising_sql, reports
+from tillroll.sources.parquet import read_shop_table
 
 
 def test_suggestions_for_a_shopper_who_owns_nearly_everything(spark, monkeypatch):
@@ -75,8 +78,7 @@ def test_a_new_sales_table_replaces_the_earlier_one(spark, scratch, data_root):
     folder = os.path.join(data_root, "odd")
     first = jobs.build_sales_table(spark, folder, out_dir=f"{scratch}/sales").count()
     assert jobs.build_sales_table(spark, folder, out_dir=f"{scratch}/sales").count() == first
-    current = current_version(spark, f"{scratch}/sales")
-    assert len([d for d in os.listdir(current) if d.startswith("order_month=")]) == 60
+    assert len([d for d in os.listdir(f"{scratch}/sales") if d.startswith("order_month=")]) == 60
     with pytest.raises(ValueError, match="overlaps"):
         jobs.build_sales_table(spark, folder, out_dir=folder)
 
@@ -104,3 +106,58 @@ def test_forecast_beats_repeating_the_last_month_over_four_quarters(spark, data_
                 errors.append((abs(r["forecast_revenue"] - truth), abs(last[r["category"]] - truth), truth))
     assert sum(e / t for e, _, t in errors) < sum(n / t for _, n, t in errors)
     assert sum(e for e, _, _ in errors) < sum(n for _, n, _ in errors)
+
+
+def test_merging_arrivals_again_or_in_parts_gives_the_same_table(spark, scratch, sf001):
+    shoppers, purchases, products, feed = (read_shop_table(spark, sf001, name) for name in ("shoppers", "purchases", "products", "arrivals"))
+    # Made up for the test: an order that moves to another month, and one that comes with a smaller quantity.
+    known = purchases.filter("order_date < '2025-09-01' and quantity > 1").join(products.select("product_id"), "product_id", "left_semi")
+    moved = known.orderBy("order_id").limit(2).select(
+        (-F.col("order_id")).alias("arrival_id"), F.lit("2025-12-31 23:59:58").cast("timestamp_ntz").alias("arrived_at"), "order_id", "customer_id",
+        "product_id", (F.col("quantity") - 1).alias("quantity"), F.greatest("order_date", F.lit("2025-06-05").cast("timestamp_ntz")).alias("order_date"),
+    )
+    feed = feed.unionByName(moved)
+    begin = merchandising.valid_sales(shoppers, purchases.filter("order_date < '2025-10-01'"), products)
+    tables = []
+    for name, parts in (("whole", ["true"]), ("twice", ["true", "true"]), ("parts", ["arrived_at < '2025-11-15'", "arrived_at >= '2025-11-15'"])):
+        path = f"{scratch}/merged-{name}"
+        merchandising.store_sales(begin, path)
+        before = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/order_month=2022-*/*.parquet")}
+        for part in parts:
+            merchandising.merge_arrivals(shoppers, feed.filter(part), products, path)
+        after = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{path}/order_month=2022-*/*.parquet")}
+        tables.append(sorted(tuple(r) for r in merchandising.read_sales(spark, path).fillna(-1).fillna("").collect()))
+        assert before and sum(after.get(f) == t for f, t in before.items()) >= len(before) - 2
+    assert tables[0] == tables[1] == tables[2]
+    assert len({row[0] for row in tables[0]}) == len(tables[0]) > begin.count()
+
+
+def test_expected_late_revenue_is_close_to_what_came(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    found = jobs.revenue_yet_to_arrive(spark, folder).toPandas()
+    want = duck(folder, """
+        SELECT CAST(order_date AS DATE) AS day, SUM(quantity * price) FILTER (arrived_at < TIMESTAMP '2025-12-02') AS received,
+               SUM(quantity * price) FILTER (arrived_at >= TIMESTAMP '2025-12-02' AND arrived_at < TIMESTAMP '2026-01-01') AS late
+        FROM arrivals JOIN products USING (product_id) WHERE order_date >= '2025-11-02' AND order_date < '2025-12-02' GROUP BY 1 ORDER BY 1
+    """)
+    tested = found[found["late_revenue"].notna()].sort_values("order_day")
+    assert len(found) == 60 and len(tested) == 30 and (found["expected_revenue"] >= 0).all()
+    assert tested["received_revenue"].tolist() == pytest.approx(want["received"].tolist(), abs=0.01)
+    assert tested["late_revenue"].tolist() == pytest.approx(want["late"].fillna(0).tolist(), abs=0.01)
+    assert tested["expected_revenue"].sum() == pytest.approx(tested["late_revenue"].sum(), rel=0.25)
+    # The estimate of 30 days ago knows nothing of what came later.
+    feed, products = (read_shop_table(spark, folder, name) for name in ("arrivals", "products"))
+    last = feed.orderBy(F.desc("arrived_at")).limit(1)
+    earlier = arrivals.revenue_yet_to_arrive(feed.filter("arrived_at < '2025-12-02'").union(last), products).toPandas()
+    same = earlier[earlier["as_of"] == tested["as_of"].iloc[0]].sort_values("order_day")
+    assert same["expected_revenue"].tolist() == pytest.approx(tested["expected_revenue"].tolist())
+    assert arrivals.revenue_yet_to_arrive(feed.limit(0), products).count() == 0
+
+
+@pytest.mark.parametrize("scale, sizes", [("sf0.1", {}), ("sf0.01", {"listed": 1, "block": 50}), ("odd", {"listed": 3, "block": 7000})])
+def test_pairs_from_small_and_large_baskets(spark, data_root, scale, sizes):
+    folder = os.path.join(data_root, scale)
+    items = read_shop_table(spark, folder, "purchases").withColumn("day", F.to_date("order_date"))
+    got = pairs.top_pairs(items, ["customer_id", "day"], "product_id", n=100, **sizes)
+    assert_same_rows(got, duck(folder, merchandising_sql.PRODUCT_PAIRS_SAME_DAY_SQL), ordered=True)
+    assert pairs.top_pairs(items.limit(0), ["customer_id", "day"], "product_id", n=100).count() == 0

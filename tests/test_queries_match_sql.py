@@ -9,11 +9,12 @@ import pytest
 from tests.compare import assert_same_rows, duck
 from tillroll import jobs
 from tillroll.operators import quality_sql
-from tillroll.plans import generate_sql, merchandising_sql, reports_sql
+from tillroll.plans import arrivals_sql, behaviour_sql, generate_sql, merchandising_sql, reports_sql
 from tillroll.sources import parquet_sql
 from tillroll.streaming import jobs_sql
 
 ORDERED = {
+    "product_pairs_same_day",
     "top_customers_by_revenue",
     "sales_by_category",
     "sales_by_category_head",
@@ -77,10 +78,15 @@ CASES = {
     "orders_with_registration": (jobs.orders_with_registration, quality_sql.ORDERS_WITH_REGISTRATION_SQL),
     "product_key_duplicates": (jobs.product_key_duplicates, quality_sql.PRODUCT_KEY_DUPLICATES_SQL),
     "dedupe_purchases": (jobs.dedupe_purchases, quality_sql.DEDUPE_PURCHASES_SQL),
-    "arrival_lateness_profile": (jobs.arrival_lateness_profile, quality_sql.ARRIVAL_LATENESS_PROFILE_SQL),
+    "arrival_lateness_profile": (jobs.arrival_lateness_profile, arrivals_sql.ARRIVAL_LATENESS_PROFILE_SQL),
     "validate_purchases": (jobs.validate_purchases, quality_sql.VALIDATE_PURCHASES_SQL),
     "write_orders_chunked": (jobs.write_orders_chunked, parquet_sql.WRITE_ORDERS_CHUNKED_SQL),
     "build_sales_table": (jobs.build_sales_table, merchandising_sql.BUILD_SALES_TABLE_SQL),
+    "merge_arrivals_into_sales": (jobs.merge_arrivals_into_sales, merchandising_sql.MERGE_ARRIVALS_INTO_SALES_SQL),
+    "product_pairs_same_day": (jobs.product_pairs_same_day, merchandising_sql.PRODUCT_PAIRS_SAME_DAY_SQL),
+    "shopping_visits": (jobs.shopping_visits, behaviour_sql.SHOPPING_VISITS_SQL),
+    "repurchase_curve": (jobs.repurchase_curve, behaviour_sql.REPURCHASE_CURVE_SQL),
+    "active_customers_30_days": (jobs.active_customers_30_days, behaviour_sql.ACTIVE_CUSTOMERS_30_DAYS_SQL),
     "product_suggestions": (jobs.product_suggestions, merchandising_sql.PRODUCT_SUGGESTIONS_SQL),
     "stock_cover_by_product": (jobs.stock_cover_by_product, merchandising_sql.STOCK_COVER_BY_PRODUCT_SQL),
     "keyed_uniform_draws": (jobs.keyed_uniform_draws, generate_sql.KEYED_UNIFORM_DRAWS_SQL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import glob
 import os
 
+import duckdb
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -52,21 +54,37 @@ def test_chunked_write_bounds_rows_per_file(spark, scratch, sf001):
     purchases = read_table(spark, f"{sf001}/purchases.parquet", schemas.PURCHASES)
     target = f"{scratch}/chunked"
     write_table(purchases.repartition(2), target, max_rows=7_000)
-    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*/*.parquet")]
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(f"{target}/*.parquet")]
     assert max(sizes) <= 7_000
     assert sum(sizes) == purchases.count()
     back = read_table(spark, target, schemas.PURCHASES)
     assert back.exceptAll(purchases).count() == 0 and purchases.exceptAll(back).count() == 0
 
 
-def test_a_new_version_replaces_the_table_and_a_broken_one_does_not(spark, scratch):
-    path = f"{scratch}/versions"
+def test_a_new_table_replaces_the_rows_for_every_reader(spark, scratch, sf001):
+    folder = f"{scratch}/written-twice"
+    path = f"{folder}/purchases.parquet"
+    for _ in range(2):
+        jobs.write_orders_chunked(spark, sf001, out_dir=path)
+    read_shop_table(spark, sf001, "products").write.parquet(f"{folder}/products.parquet")
+    rows = read_shop_table(spark, sf001, "purchases").count()
+    assert spark.read.parquet(path).count() == rows
+    assert len(pd.read_parquet(path)) == rows
+    assert duckdb.sql(f"SELECT * FROM '{path}/*.parquet'").shape[0] == rows
+    batch, stream = (job(spark, folder).toPandas().sort_values("customer_id") for job in (jobs.customer_spend, jobs.streaming_customer_spend))
+    assert batch["total_spend"].tolist() == pytest.approx(stream["total_spend"].tolist())
+    # The earlier files are out of sight, but not lost.
+    assert sum(len(pd.read_parquet(old)) for old in glob.glob(f"{path}/_replaced-*/*.parquet")) == rows
+
+
+def test_a_table_can_be_rewritten_from_its_own_rows_and_survives_a_failed_run(spark, scratch):
+    path = f"{scratch}/own-rows"
     write_table(edge_purchases(spark), path)
-    write_table(edge_purchases(spark).limit(3), path)
-    # Made up for the test: what a writer that was stopped halfway leaves.
-    os.makedirs(f"{path}/version=9999999999999999999/_temporary")
+    write_table(read_table(spark, path, schemas.PURCHASES).filter("order_id <= 3"), path)
+    assert read_table(spark, path, schemas.PURCHASES).count() == 3
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(edge_purchases(spark).withColumn("quantity", F.raise_error(F.lit("made to fail")).cast("int")), path)
     assert read_table(spark, path, schemas.PURCHASES).count() == 3
-    assert len(glob.glob(f"{path}/version=*/_SUCCESS")) == 2
 
 
 def test_unreadable_file_names_the_path(spark, scratch):

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.functions.calendar import month_label, month_start
+from tillroll.functions.calendar import midnight
 from tillroll.functions.draws import keyed_uniform, pareto_weight
-from tillroll.operators import quality
+from tillroll.operators import pairs, quality
 from tillroll.operators.pricing import priced_rows
 from tillroll.operators.sampling import weighted_draws
-from tillroll.plans import estimates, generate, merchandising, reports, suite
+from tillroll.plans import arrivals, behaviour, estimates, generate, merchandising, reports, suite
 from tillroll.session import run_dir
 from tillroll.sources import parquet
 from tillroll.streaming import jobs as streams
@@ -262,13 +262,17 @@ def product_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def arrival_lateness_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Purchase rows per whole day of arrival lateness."""
-    purchases = parquet.read_shop_table(spark, folder, "purchases", row_ids=True)
-    return quality.arrival_lateness_profile(purchases)
+    """Arriving purchase rows per whole day between order and arrival."""
+    return arrivals.lateness_profile(*_tables(spark, folder, "arrivals"))
+
+
+def revenue_yet_to_arrive(spark: SparkSession, folder: str) -> DataFrame:
+    """Received and still expected revenue of the last 30 days, now and as of 30 days ago."""
+    return arrivals.revenue_yet_to_arrive(*_tables(spark, folder, "arrivals", "products"), days=30)
 
 
 def dedupe_purchases(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """De-duplicated purchase log, stored as the new version of its table and read back."""
+    """De-duplicated purchase log, stored in place of the earlier one and read back."""
     (purchases,) = _tables(spark, folder, "purchases")
     target = out_dir or run_dir(spark, "dedupe_purchases")
     parquet.refuse_overlap(spark, target, parquet.table_path(folder, "purchases"))
@@ -307,12 +311,26 @@ def build_sales_table(spark: SparkSession, folder: str, out_dir: str | None = No
     target = out_dir or run_dir(spark, "build_sales_table")
     for name in ("shoppers", "purchases", "products"):
         parquet.refuse_overlap(spark, target, parquet.table_path(folder, name))
-    sales = merchandising.valid_sales(shoppers, purchases, products)
-    by_month = sales.withColumn("order_month", month_label(month_start("order_date")))
-    # Few files per month, and a busy month is still written by several tasks.
-    by_month = by_month.hint("rebalance", F.col("order_month"))
-    stored = parquet.write_table(by_month, target, partition_by=["order_month"])
-    return spark.read.schema(by_month.schema).parquet(stored).drop("order_month")
+    merchandising.store_sales(merchandising.valid_sales(shoppers, purchases, products), target)
+    return merchandising.read_sales(spark, target).drop("order_month")
+
+
+def merge_arrivals_into_sales(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The sales table of all orders before the feed of arrivals begins, brought up to date with the feed.
+
+    Months that no arrival touches keep their files. To merge a further feed into
+    a stored table, call :func:`tillroll.plans.merchandising.merge_arrivals`.
+    """
+    shoppers, purchases, products, feed = _tables(spark, folder, "shoppers", "purchases", "products", "arrivals")
+    target = out_dir or run_dir(spark, "merge_arrivals_into_sales")
+    for name in ("shoppers", "purchases", "products", "arrivals"):
+        parquet.refuse_overlap(spark, target, parquet.table_path(folder, name))
+    # A single value; without a feed every order is an earlier one.
+    begin = feed.agg(F.min(F.to_date("arrived_at"))).first()[0]
+    earlier = purchases.filter(F.col("order_date") < midnight(begin)) if begin else purchases
+    merchandising.store_sales(merchandising.valid_sales(shoppers, earlier, products), target)
+    merchandising.merge_arrivals(shoppers, feed, products, target)
+    return merchandising.read_sales(spark, target).drop("order_month")
 
 
 def write_orders_chunked(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -342,6 +360,31 @@ def repeat_purchase_prediction(spark: SparkSession, folder: str) -> DataFrame:
     return merchandising.repeat_purchase_prediction(*_tables(spark, folder, "shoppers", "purchases"), days=90)
 
 
+def product_pairs_same_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 product pairs most often bought by one customer on one day."""
+    (purchases,) = _tables(spark, folder, "purchases")
+    items = purchases.select("customer_id", F.to_date("order_date").alias("order_day"), "product_id")
+    return pairs.top_pairs(items, ["customer_id", "order_day"], "product_id", n=100)
+
+
+# --- how customers come back ------------------------------------------------------------
+
+
+def shopping_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases of a customer at most 30 minutes apart, put together into visits."""
+    return behaviour.shopping_visits(*_sales(spark, folder), gap_minutes=30)
+
+
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's new customers who bought again within so many days."""
+    return behaviour.repurchase_curve(*_tables(spark, folder, "purchases"))
+
+
+def active_customers_30_days(spark: SparkSession, folder: str) -> DataFrame:
+    """For every day, the different customers who bought within the last 30 days."""
+    return behaviour.active_customers(*_tables(spark, folder, "purchases"), days=30)
+
+
 # --- estimates and models ---------------------------------------------------------------
 
 

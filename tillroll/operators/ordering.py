@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
@@ -13,9 +12,6 @@ from pyspark.sql import types as T
 
 from tillroll.session import shared_dir
 
-# Ranges and groups whose carried maxima may travel to every task: two longs and an integer each.
-MAX_BROADCAST_SEGMENTS = 1_000_000
-
 
 def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     """First ``n`` rows in ``order``; planned as a per-task top-n plus a final merge."""
@@ -125,65 +121,3 @@ def ranked_with_totals(
         .drop("_range", "_local_total", "_local_pos", "_total_offset", "_pos_offset")
     )
     return ranked, int(sums["t"]), int(sums["n"])
-
-
-def max_of_earlier_rows(
-    df: DataFrame,
-    group: str,
-    order: str,
-    value: str,
-    out: str = "earlier_max",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add the largest ``value`` among the rows before each row in its ``group``.
-
-    Rows are ordered by ``order`` within ``group``; ``out`` is null for a
-    group's first row. ``value`` must be an integral column. Like
-    :func:`running_totals`, rows are range-partitioned on (group, order),
-    each task takes the running maximum of its own range, and a table with one
-    row per (range, group) carries the maximum of earlier ranges in, so no
-    group has to fit in one task.
-    """
-    spark = df.sparkSession
-    shared_dir(spark)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group), F.col(order)]
-    ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-    out_schema = T.StructType(
-        list(df.schema.fields)
-        + [T.StructField("_range", T.IntegerType()), T.StructField("_local_before", T.LongType())]
-    )
-
-    def local_maxima(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        last_group, carry = None, np.nan
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            groups = pdf[group]
-            values = pdf[value].astype("float64")
-            # Running maximum of the rows before each row, within its group.
-            upto = values.groupby(groups, sort=False).cummax()
-            before = upto.groupby(groups, sort=False).shift(1)
-            # The first group may continue from the previous batch.
-            continues = (groups == last_group).to_numpy()
-            before = before.to_numpy()
-            before[continues] = np.fmax(before[continues], carry)
-            tail = groups.iloc[-1]
-            tail_max = np.nanmax(np.append(values[(groups == tail).to_numpy()].to_numpy(), np.nan))
-            carry = np.fmax(carry, tail_max) if tail == last_group else tail_max
-            last_group = tail
-            yield pdf.assign(_range=part, _local_before=pd.array(before, dtype="Float64").astype("Int64"))
-
-    local = ranged.mapInPandas(local_maxima, out_schema).checkpoint(eager=True)
-    # One row per (range, group): bounded by the partition count plus the groups.
-    segments = local.groupBy("_range", group).agg(F.max(value).alias("_segment_max"))
-    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = segments.select("_range", group, F.max("_segment_max").over(earlier).alias("_carried")).checkpoint()
-    if carried.count() <= MAX_BROADCAST_SEGMENTS:
-        carried = F.broadcast(carried)
-    return (
-        local.join(carried, ["_range", group])
-        .withColumn(out, F.greatest(F.col("_local_before"), F.col("_carried")).cast("long"))
-        .drop("_range", "_local_before", "_carried")
-    )

@@ -63,24 +63,3 @@ SELECT order_id,
             THEN 'repeat' ELSE rule END AS reason
 FROM f
 """
-
-# Stored order is the scan order of the single purchase file (DuckDB keeps
-# insertion order), so one window over the whole file is the reference here.
-ARRIVAL_LATENESS_PROFILE_SQL = """
-WITH stored AS (
-  SELECT order_date, ROW_NUMBER() OVER () AS pos FROM purchases
-), seen AS (
-  SELECT order_date,
-         MAX(order_date) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
-  FROM stored
-), late AS (
-  SELECT GREATEST(COALESCE(date_diff('second', order_date, latest), 0), 0) AS late_seconds FROM seen
-), bands AS (
-  SELECT CAST(CEIL(late_seconds / 86400.0) AS INTEGER) AS lateness_days, COUNT(*) AS rows,
-         MAX(late_seconds) AS max_late_seconds
-  FROM late GROUP BY 1
-)
-SELECT lateness_days, rows, ROUND(rows * 100.0 / SUM(rows) OVER (), 4) AS share_pct,
-       CAST(max_late_seconds AS BIGINT) AS max_late_seconds
-FROM bands
-"""

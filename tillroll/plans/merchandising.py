@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.calendar import midnight
+from tillroll.functions.calendar import midnight, month_label, month_start
 from tillroll.operators.ordering import running_totals
-from tillroll.operators.quality import dedupe_purchases
+from tillroll.operators.quality import PURCHASE_COLUMNS, dedupe_purchases
 from tillroll.schemas import CATEGORIES, DATA_END
 from tillroll.session import shared_dir
+from tillroll.sources.parquet import write_table
 
 # Neighbouring places in the product ranking that are counted together for one shopper.
 PLACES_PER_BLOCK = 4096
+SALES = (
+    "order_id long, customer_id long, product_id long, quantity int, order_date timestamp_ntz, category string, price double, revenue double"
+)
 
 
 def end_of_log(purchases: DataFrame) -> dt.date | None:
@@ -40,26 +45,65 @@ def valid_sales(shoppers: DataFrame, purchases: DataFrame, products: DataFrame)
     of orders and listings count once. Copies are merged before the joins, so
     a popular product or busy shopper is split by adaptive execution there.
     """
-    orders = dedupe_purchases(purchases.filter(F.col("quantity").between(1, 5) & (F.col("order_date") < midnight(DATA_END))))
+    return _sales_rows(shoppers, dedupe_purchases(purchases), products)
+
+
+def _sales_rows(shoppers: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """The valid ones of ``orders``, with clean category, price and revenue and any further columns."""
     listed = products.groupBy("product_id").agg(F.min(F.struct("category", "price")).alias("listing"))
     registered = shoppers.select("customer_id", "registration_date").distinct()
     return (
-        orders.join(listed, "product_id")
+        orders.filter(F.col("quantity").between(1, 5) & (F.col("order_date") < midnight(DATA_END)))
+        .join(listed, "product_id")
         .join(registered, "customer_id")
         .filter("order_date >= registration_date")
         .select(
-            "order_id",
-            "customer_id",
-            "product_id",
-            "quantity",
-            "order_date",
+            *PURCHASE_COLUMNS,
             clean_category("listing.category").alias("category"),
             F.col("listing.price").alias("price"),
             F.round(F.col("quantity") * F.col("listing.price"), 2).alias("revenue"),
+            *[name for name in orders.columns if name not in PURCHASE_COLUMNS],
         )
     )
 
 
+def store_sales(sales: DataFrame, path: str, months: Sequence[str] | None = None) -> None:
+    """Store sales by order month, in place of the earlier table or only of the given ``months`` of it."""
+    by_month = sales.withColumn("order_month", month_label(month_start("order_date")))
+    # Few files per month, and a busy month is still written by several tasks.
+    by_month = by_month.hint("rebalance", F.col("order_month"))
+    only = None if months is None else [f"order_month={month}" for month in months]
+    write_table(by_month, path, partition_by=["order_month"], only=only)
+
+
+def read_sales(spark: SparkSession, path: str) -> DataFrame:
+    """The stored sales table, with its ``order_month``."""
+    return spark.read.schema(f"{SALES}, order_month string").parquet(path)
+
+
+def merge_arrivals(shoppers: DataFrame, arrivals: DataFrame, products: DataFrame, path: str) -> None:
+    """Bring the sales table at ``path`` up to date with newly arrived purchase rows.
+
+    A valid row adds its order or replaces the stored one; of several, the one
+    that arrived last counts. Only the months that hold an order before or
+    after the merge are written anew, so merging a feed twice, or in parts one
+    after the other, gives the same table.
+    """
+    spark = arrivals.sparkSession
+    shared_dir(spark)
+    rows = _sales_rows(shoppers, arrivals, products)
+    sale = F.struct(*[name for name in rows.columns if name not in ("arrived_at", "arrival_id")])
+    # Read three times below.
+    latest = rows.groupBy("order_id").agg(F.max_by(sale, F.struct("arrived_at", "arrival_id")).alias("sale")).select("sale.*").checkpoint()
+    stored = read_sales(spark, path)
+    known = stored.join(latest.select("order_id"), "order_id", "left_semi").select("order_month")
+    touched = latest.select(month_label(month_start("order_date")).alias("order_month")).union(known).distinct()
+    # As many as there are months.
+    months = [row["order_month"] for row in touched.collect()]
+    kept = stored.filter(F.col("order_month").isin(months)).drop("order_month").join(latest.select("order_id"), "order_id", "left_anti")
+    store_sales(kept.unionByName(latest), path, months)
+
+
 def product_suggestions(shoppers: DataFrame, purchases: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most widely bought products that each shopper has not bought yet.
 

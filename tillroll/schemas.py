@@ -59,6 +59,10 @@ PURCHASES = T.StructType(
     ]
 )
 
+ARRIVALS = T.StructType(
+    [T.StructField("arrival_id", T.LongType()), T.StructField("arrived_at", T.TimestampNTZType()), *PURCHASES.fields]
+)
+
 VOCAB = T.StructType(
     [
         T.StructField("word_id", T.LongType()),
@@ -75,6 +79,7 @@ SHOP_TABLES = {
     "shoppers": SHOPPERS,
     "products": PRODUCTS,
     "purchases": PURCHASES,
+    "arrivals": ARRIVALS,
     "vocab": VOCAB,
 }
 

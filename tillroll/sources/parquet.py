@@ -7,7 +7,7 @@ instead of surfacing as nulls deep inside a report.
 
 from __future__ import annotations
 
-import time
+import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -41,7 +41,7 @@ def read_table(
     and its position in that file, which stays fixed however the scan is split.
     """
     try:
-        df = spark.read.parquet(current_version(spark, path))
+        df = spark.read.parquet(path)
         stored = {f.name: f.dataType for f in df.schema.fields}
     except (AnalysisException, Py4JJavaError, PySparkException) as err:
         raise TableReadError(f"cannot read table at {path}: {err}") from err
@@ -65,7 +65,7 @@ def read_table(
 
 
 def read_shop_table(spark: SparkSession, folder: str, name: str, row_ids: bool = False) -> DataFrame:
-    """Read one of the shop tables (shoppers, products, purchases, vocab) from a folder."""
+    """Read one of the shop tables (shoppers, products, purchases, arrivals, vocab) from a folder."""
     return read_table(spark, table_path(folder, name), schemas.SHOP_TABLES[name], row_ids)
 
 
@@ -84,7 +84,7 @@ def load_shop_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refuse_overlap(spark: SparkSession, target: str, source: str) -> None:
-    """Raise ValueError if a table written to ``target`` would hide ``source``, or lie inside it."""
+    """Raise ValueError if a table written to ``target`` would replace ``source``, or lie inside it."""
 
     def full(path: str) -> str:
         found = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -95,22 +95,34 @@ def refuse_overlap(spark: SparkSession, target: str, source: str) -> None:
         raise ValueError(f"the output folder {target} overlaps the input table {source}")
 
 
-def current_version(spark: SparkSession, path: str) -> str:
-    """Where the rows of the table at ``path`` are: its newest complete version, or ``path`` itself."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/version=*/_SUCCESS")
-    done = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    versions = [found.getPath().getParent().getName() for found in done]
-    return f"{path.rstrip('/')}/{max(versions)}" if versions else path
+def write_table(
+    df: DataFrame, path: str, max_rows: int = 0, partition_by: Sequence[str] = (), only: Sequence[str] | None = None
+) -> str:
+    """Write ``df`` as the table at ``path``, in place of the rows there; returns ``path``.
 
-
-def write_table(df: DataFrame, path: str, max_rows: int = 0, partition_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as the new version of the table at ``path``; returns that version's folder.
-
-    :func:`read_table` reads the newest complete version, so a new one replaces
-    the earlier one at once, readers never see half a table, and nothing is
-    deleted: old versions are the owner's to remove. With ``max_rows`` every
-    task streams its rows into files and rolls over at that many.
+    Rows are first written beside the old ones, out of readers' sight, so ``df`` may
+    read the table itself, and a run that fails leaves the table as it was. Then
+    the old files move to a ``_replaced-`` folder inside ``path``, which no Parquet
+    reader looks into: nothing is deleted, and clearing those folders is the
+    owner's to do. With ``max_rows`` every task rolls over to a new file at that
+    many. ``only`` names the partition folders to replace; others stay untouched.
     """
-    version = f"{path.rstrip('/')}/version={time.time_ns()}"
-    df.write.option("maxRecordsPerFile", max_rows).partitionBy(*partition_by).parquet(version)
-    return version
+    spark, run = df.sparkSession, uuid.uuid4().hex
+    path_of = spark._jvm.org.apache.hadoop.fs.Path
+    root, new, old = path_of(path), path_of(f"{path}/_new-{run}"), path_of(f"{path}/_replaced-{run}")
+    df.write.option("maxRecordsPerFile", max_rows).partitionBy(*partition_by).parquet(new.toString())
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(folder) -> list[str]:
+        found = [entry.getPath().getName() for entry in files.listStatus(folder)]
+        return [name for name in found if not name.startswith(("_", "."))]
+
+    replaced = [name for name in names(root) if only is None or name in only]
+    if replaced:
+        files.mkdirs(old)
+    for source, target, moved in ((root, old, replaced), (new, root, names(new))):
+        for name in moved:
+            if not files.rename(path_of(source, name), path_of(target, name)):
+                raise OSError(f"cannot move {name} from {source} to {target}")
+    files.delete(new, True)
+    return path
