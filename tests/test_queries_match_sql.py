@@ -98,6 +98,7 @@ CASES = {
     "streaming_customer_spend": (jobs.streaming_customer_spend, jobs_sql.STREAMING_CUSTOMER_SPEND_SQL),
     "streaming_monthly_revenue": (jobs.streaming_monthly_revenue, jobs_sql.STREAMING_MONTHLY_REVENUE_SQL),
     "streaming_top_customers": (jobs.streaming_top_customers, jobs_sql.STREAMING_TOP_CUSTOMERS_SQL),
+    "streaming_purchase_alerts": (jobs.streaming_purchase_alerts, jobs_sql.STREAMING_PURCHASE_ALERTS_SQL),
     "streaming_dedupe_purchases": (jobs.streaming_dedupe_purchases, jobs_sql.STREAMING_DEDUPE_PURCHASES_SQL),
     "streaming_purchase_ingest": (jobs.streaming_purchase_ingest, jobs_sql.STREAMING_PURCHASE_INGEST_SQL),
 }

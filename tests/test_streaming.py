@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tillroll import jobs
+from tillroll import jobs, schemas
 from tillroll.plans import reports
 from tillroll.sources.parquet import read_shop_table
 from tillroll.streaming import jobs as streams
@@ -111,3 +111,44 @@ def test_registered_stream_works_off_a_backlog_in_batches(spark, scratch, sf001)
     want = {r["year_month"]: r["monthly_revenue"] for r in jobs.monthly_trends(spark, sf001).collect()}
     rows = {r["year_month"]: r["monthly_revenue"] for r in got.collect()}
     assert rows.keys() == want.keys() and all(abs(rows[m] - want[m]) < 0.011 for m in want)
+
+
+def test_alerts_survive_a_broken_batch_and_any_cut(spark, scratch, sf001, monkeypatch):
+    arrivals = read_shop_table(spark, sf001, "arrivals")
+    whole = {tuple(r) for r in jobs.streaming_purchase_alerts(spark, sf001).collect()}
+    folder, out = f"{scratch}/arriving", f"{scratch}/alerts"
+    cuts = ["2025-01-01", "2025-10-20", "2025-11-02 10:11:12", "2025-12-24", "2026-01-01"]
+
+    def arrive(i):
+        # Rows of one file are in any order.
+        part = arrivals.filter(f"arrived_at >= '{cuts[i]}' and arrived_at < '{cuts[i + 1]}'").orderBy(F.xxhash64("arrival_id"))
+        part.coalesce(1).write.parquet(f"{scratch}/arriving-{i}")
+        os.makedirs(folder, exist_ok=True)
+        for name in os.listdir(f"{scratch}/arriving-{i}"):
+            if name.endswith(".parquet"):
+                os.replace(f"{scratch}/arriving-{i}/{name}", f"{folder}/{i}-{name}")
+
+    def run():
+        stream = streams.purchase_stream(spark, folder, max_files_per_trigger=1, schema=schemas.ARRIVALS)
+        return [tuple(r) for r in streams.purchase_alerts(spark, stream, out, f"{out}/checkpoint").collect()]
+
+    arrive(0)
+    first = run()
+    arrive(1)
+    write = streams._write_batch
+
+    def breaks(df, where, batch_id):
+        # Made to fail between the two tables of a batch.
+        if where.endswith("totals"):
+            raise OSError("made to fail")
+        write(df, where, batch_id)
+
+    monkeypatch.setattr(streams, "_write_batch", breaks)
+    with pytest.raises(Exception, match="made to fail"):
+        run()
+    monkeypatch.setattr(streams, "_write_batch", write)
+    run()
+    arrive(2)
+    arrive(3)
+    found = run()
+    assert len(found) == len(set(found)) and set(first) < set(found) == whole

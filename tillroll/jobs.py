@@ -558,3 +558,13 @@ def streaming_hourly_revenue_watermarked(
     stream = streams.table_stream(spark, parquet.table_path(folder, "purchases"), files_per_batch)
     streams.hourly_revenue_watermarked(stream, products, results, checkpoint, lateness)
     return spark.read.parquet(results)
+
+
+def streaming_purchase_alerts(spark: SparkSession, folder: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Alerts for customers who suddenly buy at least five times their usual quantity.
+
+    Files must come in order of arrival if they are read in several batches.
+    """
+    results, checkpoint = _stream_dirs(spark, "streaming_purchase_alerts", out_dir)
+    stream = streams.table_stream(spark, parquet.table_path(folder, "arrivals"), files_per_batch, schemas.ARRIVALS)
+    return streams.purchase_alerts(spark, stream, results, checkpoint, factor=5, least_rows=5)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from tillroll.functions.money import line_revenue
 
 # Groups that a product's purchases are dealt to before they meet the catalogue.
 PRODUCT_SPLITS = 8
+ALERTS = T.StructType(
+    [*schemas.ARRIVALS[:4].fields, schemas.ARRIVALS["quantity"], T.StructField("usual_quantity", T.DoubleType())]
+)
 _EPOCH = "1970-01-01 00:00:00"
 
 
@@ -37,16 +40,19 @@ def purchase_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    schema: T.StructType = schemas.PURCHASES,
 ) -> DataFrame:
-    """New Parquet files of ``folder`` matching ``file_glob``, read under the purchase schema."""
+    """New Parquet files of ``folder`` matching ``file_glob``, read under ``schema``."""
     use_disk_state(spark)
-    reader = spark.readStream.schema(schemas.PURCHASES).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, table: str, max_files_per_trigger: int | None = None, schema: T.StructType = schemas.PURCHASES
+) -> DataFrame:
     """A purchase table read as a stream, whether it is one Parquet file or a folder of them.
 
     A folder streams every Parquet file added to it; a single file is
@@ -55,8 +61,8 @@ def table_stream(spark: SparkSession, table: str, max_files_per_trigger: int | N
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(path).isDirectory():
-        return purchase_stream(spark, table, "*.parquet", max_files_per_trigger)
-    return purchase_stream(spark, path.getParent().toString(), path.getName(), max_files_per_trigger)
+        return purchase_stream(spark, table, "*.parquet", max_files_per_trigger, schema)
+    return purchase_stream(spark, path.getParent().toString(), path.getName(), max_files_per_trigger, schema)
 
 
 def priced_stream(stream: DataFrame, products: DataFrame) -> DataFrame:
@@ -342,3 +348,56 @@ def hourly_revenue_watermarked(
         )
     )
     _run(hourly.writeStream.format("parquet").option("path", table).outputMode("append"), checkpoint)
+
+
+def purchase_alerts(
+    spark: SparkSession, stream: DataFrame, results: str, checkpoint: str, factor: float = 5, least_rows: int = 5
+) -> DataFrame:
+    """Alert when a customer buys at least ``factor`` times its usual quantity; returns all alerts so far.
+
+    ``stream`` holds arriving purchase rows, batch after batch in order of
+    arrival; within a batch their order is free. The usual quantity is the mean
+    of the customer's earlier rows, of which there must be ``least_rows``. Re-sent
+    copies neither count nor alert: the state keeps the first row of each order.
+
+    ``results`` holds the alerts and, beside them, every customer's number of
+    rows and units after each batch, so a batch reads one earlier folder only.
+    A batch that is replayed writes its own folders anew.
+    """
+    root = results.rstrip("/")
+    place = ["arrived_at", "arrival_id"]
+    firsts = (
+        # The same time for all rows of a batch, also when it is replayed.
+        stream.withColumn("batch", F.current_timestamp())
+        .groupBy("order_id")
+        .agg(
+            F.min(F.struct(*place, "customer_id", "quantity")).alias("row"),
+            (F.min("batch") == F.max("batch")).alias("new"),
+        )
+    )
+
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.filter("new").select("order_id", "row.*").withColumn("day", F.to_date("arrived_at")).persist()
+        # Sums by day first, so that no task gets all rows of a busy customer in order.
+        sums = [F.count("*").alias("rows"), F.sum("quantity").alias("units")]
+        days = batch.groupBy("customer_id", "day").agg(*sums)
+        if batch_id:
+            earlier = spark.read.schema("customer_id long, rows long, units long").parquet(f"{root}/totals/batch_id={batch_id - 1}")
+            days = days.unionByName(earlier.withColumn("day", F.lit(None).cast("date")))
+        before = Window.partitionBy("customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = days.select("customer_id", "day", *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"{name}_before") for name in ("rows", "units")])
+        today = Window.partitionBy("customer_id", "day").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+        rows = F.col("rows_before") + F.count("*").over(today)
+        units = F.col("units_before") + F.coalesce(F.sum("quantity").over(today), F.lit(0))
+        alerts = (
+            batch.join(so_far, ["customer_id", "day"])
+            .withColumns({"rows": rows, "usual_quantity": F.try_divide(units, rows)})
+            .filter((F.col("rows") >= least_rows) & (F.col("quantity") >= factor * F.col("usual_quantity")))
+        )
+        _write_batch(alerts.select([F.col(name) for name in ALERTS.fieldNames()]), f"{root}/alerts", batch_id)
+        totals = days.groupBy("customer_id").agg(F.sum("rows").alias("rows"), F.sum("units").alias("units"))
+        _write_batch(totals, f"{root}/totals", batch_id)
+        batch.unpersist()
+
+    _run(firsts.writeStream.outputMode("update").foreachBatch(alert), checkpoint)
+    return _read_log(spark, f"{root}/alerts", ALERTS).drop("batch_id")

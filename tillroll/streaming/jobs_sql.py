@@ -34,3 +34,14 @@ STREAMING_PURCHASE_INGEST_SQL = """
 SELECT DISTINCT order_id, customer_id, product_id, quantity, order_date FROM purchases
 WHERE product_id IS NOT NULL
 """
+
+STREAMING_PURCHASE_ALERTS_SQL = """
+WITH firsts AS (
+  SELECT * FROM arrivals QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY arrived_at, arrival_id) = 1
+), usual AS (
+  SELECT *, AVG(quantity) OVER before AS usual_quantity, COUNT(*) OVER before AS earlier FROM firsts
+  WINDOW before AS (PARTITION BY customer_id ORDER BY arrived_at, arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT arrival_id, arrived_at, order_id, customer_id, quantity, usual_quantity
+FROM usual WHERE earlier >= 5 AND quantity >= 5 * usual_quantity
+"""
