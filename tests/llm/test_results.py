@@ -6,6 +6,8 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm import language_id, language_model, packing, queries, recurrent, simhash, token_file, url_filter, vector_search, words
+from tillroll.llm import decontamination, language_id, language_model, packing, queries, recurrent, simhash, token_file, url_filter, vector_search, words
 from tillroll.llm.components import connected_components
 
 
@@ -126,24 +128,56 @@ def test_every_verbatim_and_slightly_changed_item_is_found(spark, sf001, texts):
         split[0] = "changed"
         changed.append((item.item_id, " ".join(["before"] * 9 + split + ["after"] * 9)))
     docs = spark.createDataFrame(changed, "doc_id long, text string")
-    from tillroll.llm.decontamination import find_leaks
-
-    found = find_leaks(docs, queries.table(spark, sf001, "benchmark")).collect()
+    found = decontamination.find_leaks(docs, queries.table(spark, sf001, "benchmark")).collect()
     assert {(r.doc_id, r.item_id) for r in found} >= {(item.item_id, item.item_id) for item in items}
 
 
+def test_short_items_are_found_inside_documents_and_others_nowhere(spark):
+    # Made up: items of one to six words, in documents with and without them.
+    items = [(1, "Red deer run"), (2, "xylophone"), (3, "?!"), (4, "one two three four five six")]
+    texts = ["a herd of red, deer run!", "red deer", "deer run red", "six xylophone s", "one two three four", "", "… ?!", "deer. red deer. Run", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, 3, 3), (3, 2, 1.0, 1, 1), (7, 1, 1.0, 1, 3)}
+
+
+def test_leaks_are_all_windows_as_similar_as_asked(spark, sf001, texts):
+    """Every document and item compared in full, by the stated similarity."""
+    items = {r.item_id: r.text for r in queries.table(spark, sf001, "benchmark").collect()}
+
+    def shingles(text: str) -> list[tuple]:
+        split = re.sub(r"[!-/:-@\[-`{-~\s]+", " ", text.lower()).split()
+        return [tuple(split[i : i + 5]) for i in range(len(split) - 4)]
+
+    wanted = {key: Counter(shingles(text)) for key, text in items.items()}
+    owners: dict = {}
+    for key, counts in wanted.items():
+        for shingle in counts:
+            owners.setdefault(shingle, set()).add(key)
+    want = set()
+    for doc, row in texts.items():
+        own = shingles(row.text)
+        for key in set().union(*(owners.get(s, ()) for s in own)):
+            size = min(wanted[key].total(), len(own))
+            windows = [Counter(own[i : i + size]) for i in range(len(own) - size + 1)]
+            if max((w & wanted[key]).total() / (w | wanted[key]).total() for w in windows) >= 0.8:
+                want.add((doc, key))
+    assert {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, sf001).collect()} == want
+
+
 def test_word_likelihoods_sum_over_all_segmentations():
     pieces = ["▁", "▁a", "a", "b", "ab", "ba", "bab"]
     chances = np.array([0.1, 0.2, 0.1, 0.1, 0.2, 0.2, 0.1, 1e-6])[:, None]
     model = language_id.LanguageModel(pieces, ["x"], chances)
 
+    @lru_cache(None)
     def total(rest: str) -> float:
         if not rest:
             return 1.0
         known = [total(rest[len(p) :]) * chances[i, 0] for i, p in enumerate(pieces) if rest.startswith(p)]
         return sum(known) if rest[0] in pieces else sum(known) + 1e-6 * total(rest[1:])
 
-    for text in ("ababab", "baba cab", "a"):
+    for text in ("ababab", "baba cab", "a", "ab" * 50, "ba" * 130 + " a", "abc" * 30):
         want = sum(np.log(total("▁" + word)) for word in text.split())
         assert model.scorer.score(pa.array([text], pa.large_string()))[0, 0] == pytest.approx(want)
 

@@ -52,9 +52,9 @@ def find_leaks(
     Texts are lower-cased, and ASCII punctuation counts as white space. The
     similarity of a window is the sum of the smaller over the sum of the larger
     shingle counts; the best window of each item is reported, the first of
-    equals. A document shorter than an item is one window. Items under five
-    words are found only where they are the whole document, as prose holds such
-    phrases by chance. Null and empty texts neither hold nor match anything;
+    equals. A document shorter than an item is one window. An item under five
+    words is one shingle, so it is found wherever its words follow each other.
+    Null and empty texts neither hold nor match anything;
     null ids are kept. Other columns are not read.
 
     Items travel to every task, at most about ``pass_bytes`` of them at once: a
@@ -134,22 +134,26 @@ def _scan(rows: DataFrame, items: list[tuple[int, str]], min_similarity: float)
     return rows.mapInArrow(leaks, "doc_id long, item_id long, similarity double, first_word long, n_words long")
 
 
-def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of the five words from each word on, and where each text's words start.
-
-    Near a text's end a hash covers words of the next one; callers leave those out.
-    """
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of all texts in a row, and where each text's words start."""
     plain = pc.utf8_trim(pc.replace_substring_regex(pc.utf8_lower(texts), _PUNCTUATION, " "), characters=" ")
     numbers, words, offsets = numbered_words(pc.split_pattern(plain, " "))
     # Python's hash of a word is the same throughout one worker, which is all that is needed.
     by_word = np.fromiter((hash(word) for word in words.to_pylist()), np.int64, len(words)).view(np.uint64)
-    hashed = np.concatenate([by_word[numbers], np.zeros(SHINGLE_WORDS - 1, np.uint64)])
-    n = len(numbers)
-    mixed = np.zeros(n, np.uint64)
-    for k in range(SHINGLE_WORDS):
-        mixed = (mixed ^ hashed[k : k + n]) * _MULTIPLIER
+    return by_word[numbers], offsets
+
+
+def shingle_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of the ``size`` words from each word on.
+
+    Near a text's end it covers words of the next one; callers leave those out.
+    """
+    hashed = np.concatenate([words, np.zeros(size - 1, np.uint64)])
+    mixed = np.zeros(len(words), np.uint64)
+    for k in range(size):
+        mixed = (mixed ^ hashed[k : k + len(words)]) * _MULTIPLIER
         mixed ^= mixed >> np.uint64(29)
-    return mixed, offsets
+    return mixed
 
 
 def simhashes(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -165,18 +169,19 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], min_similarity: float) -> None:
         self._least = min_similarity
         self._ids = [item for item, _ in items]
-        hashes, offsets = shingle_hashes(pa.array([text for _, text in items], pa.large_string()))
+        words, offsets = word_hashes(pa.array([text for _, text in items], pa.large_string()))
+        hashes = shingle_hashes(words)
         self._words = np.diff(offsets)
-        # Items too short for a shingle: their whole text in lower case without punctuation.
-        self._short: dict[tuple[str, ...], list[int]] = defaultdict(list)
+        # Items of fewer words than a shingle are one shingle of their own size.
+        self._short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
         self._counts: dict[int, dict[int, int]] = {}
         self._prints = np.zeros(len(items), np.uint64)
         self._blocks: dict[tuple[int, int], list[int]] = defaultdict(list)
         owners = []
         for i, (first, n_words) in enumerate(zip(offsets, self._words)):
             if n_words < SHINGLE_WORDS:
-                if words := _plain_words(items[i][1]):
-                    self._short[words].append(i)
+                if words[first]:  # no word has the hash 0 of an empty text
+                    self._short[int(n_words)][int(shingle_hashes(words[first : first + n_words], n_words)[0])].append(i)
                 continue
             own = hashes[first : first + n_words - SHINGLE_WORDS + 1]
             self._counts[i] = dict(zip(*(x.tolist() for x in np.unique(own, return_counts=True))))
@@ -195,7 +200,8 @@ class ItemIndex:
 
     def search(self, texts: pa.Array) -> Iterator[tuple[int, int, float, int, int]]:
         """(row, item id, similarity, first word, words) for each item found in each text."""
-        hashes, offsets = shingle_hashes(texts)
+        words, offsets = word_hashes(texts)
+        hashes = shingle_hashes(words)
         near = np.nonzero(self._seen[hashes >> np.uint64(42)])[0]
         near = near[np.isin(hashes[near], self._shingles)]
         rows = np.searchsorted(offsets, near, side="right") - 1
@@ -204,10 +210,15 @@ class ItemIndex:
         for row, places in zip(found, np.split(near, begins[1:])):
             first, last = offsets[row], offsets[row + 1] - SHINGLE_WORDS + 1
             yield from ((int(row), *hit) for hit in self._search_one(hashes[first:last], places - first))
-        if self._short:
-            for row in np.nonzero((np.diff(offsets) < SHINGLE_WORDS) & (np.diff(offsets) > 0))[0]:
-                words = _plain_words(texts[int(row)].as_py())
-                yield from ((int(row), self._ids[i], 1.0, 0, len(words)) for i in self._short.get(words, ()))
+        for size, items in self._short.items():
+            hashes = shingle_hashes(words, size)
+            near = np.nonzero(np.isin(hashes, np.fromiter(items, np.uint64, len(items))))[0]
+            rows = np.searchsorted(offsets, near, side="right") - 1
+            found = {}
+            for row, place in zip(rows.tolist(), near.tolist()):
+                if place + size <= offsets[row + 1]:
+                    found.setdefault((row, int(hashes[place])), place - int(offsets[row]))
+            yield from ((row, self._ids[i], 1.0, place, size) for (row, own), place in found.items() for i in items[own])
 
     def _search_one(self, shingles: np.ndarray, near: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
         """Windows of one document around the places that share a shingle with an item."""
@@ -247,8 +258,3 @@ class ItemIndex:
             counts[shingle] += 1
         both = sum(min(n, own.get(shingle, 0)) for shingle, n in counts.items())
         return both / (len(window) + sum(own.values()) - both)
-
-
-def _plain_words(text: str) -> tuple[str, ...]:
-    plain = pc.replace_substring_regex(pc.utf8_lower(pa.scalar(text)), _PUNCTUATION, " ").as_py()
-    return tuple(plain.split())

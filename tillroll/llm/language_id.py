@@ -25,8 +25,9 @@ from tillroll.llm.words import keep_rows, numbered_words, text_groups
 SAMPLE_DOCS = 400
 FIT_ROUNDS = 4
 UNKNOWN = "und"
-# Runs without white space are scored in stretches of so many characters.
-RUN_CHARS = 32
+# Places in words whose sums are held at a time, about, and how often sums are brought back to the size of 1.
+PLACES = 1_000_000
+RESCALED = 32
 # Word scores that one Python worker remembers; it starts afresh when full.
 REMEMBERED_SCORES = 2_000_000
 # Marks around words say nothing about the language.
@@ -86,14 +87,16 @@ class PieceLattice:
         return word[first], first - begin, end - begin, piece, lengths
 
 
-def forward(edges: tuple, weights: np.ndarray) -> np.ndarray:
+def forward(edges: tuple, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums over segmentations of each word up to each place: [word, place, language].
 
-    ``weights`` has a row of scaled probabilities for each edge.
+    ``weights`` has a row of scaled probabilities for each edge. The second table
+    holds logarithms by [word, place], as long words would leave the range of a
+    double: a sum is its entry times the exponential of its logarithm.
     """
     word, start, end, _, lengths = edges
     width = lengths.max(initial=0) + 1
-    sums = np.zeros((len(lengths) * width, weights.shape[1]))
+    sums, logs = np.zeros((len(lengths) * width, weights.shape[1])), np.zeros((len(lengths), width))
     sums[::width] = 1
     target = end * len(lengths) + word
     order = np.argsort(target, kind="stable")
@@ -103,42 +106,50 @@ def forward(edges: tuple, weights: np.ndarray) -> np.ndarray:
     reached = word[order][runs] * width + end[order][runs]
     bounds = np.searchsorted(target, np.arange(width + 1) * len(lengths))
     runs_at = np.searchsorted(runs, bounds)
+    table, longest = sums.reshape(len(lengths), width, -1), (end - start).max(initial=0)
     for place in range(1, width):
         low, high = bounds[place], bounds[place + 1]
         some = slice(runs_at[place], runs_at[place + 1])
         sums[reached[some]] = np.add.reduceat(sums[source[low:high]] * weights[low:high], runs[some] - low, axis=0)
-    return sums.reshape(len(lengths), width, -1)
+        if place % RESCALED == 0:
+            # No later piece begins before these places.
+            going, last = np.nonzero(lengths > place)[0], slice(max(0, place + 1 - longest), place + 1)
+            size = table[going, last].max(axis=(1, 2))
+            table[going, last] /= size[:, None, None]
+            logs[going, last.start :] += np.log(size)[:, None]
+    return table, logs
 
 
-def _runs(word: str) -> list[str]:
-    if not word:
-        return []
-    marked = _START + word
-    if len(marked) <= RUN_CHARS:
-        return [marked]
-    return [marked[i : i + RUN_CHARS] for i in range(0, len(marked), RUN_CHARS)]
+def alike(lengths: np.ndarray, places: int = PLACES) -> Iterator[np.ndarray]:
+    """Numbers of words in groups of like length, so that a group times its longest word has about ``places``."""
+    order = np.argsort(lengths, kind="stable")
+    while len(order):
+        taken = max(1, int(np.searchsorted(lengths[order] * np.arange(1, len(order) + 1), places, side="right")))
+        yield order[:taken]
+        order = order[taken:]
 
 
 def fit_pieces(lattice: PieceLattice, words: list[str], counts: list[int], rounds: int = FIT_ROUNDS) -> np.ndarray:
     """Piece probabilities that make the counted words likely, by expectation maximisation."""
-    seen: dict[str, int] = {}
-    for word, count in zip(words, counts):
-        for run in _runs(word):
-            seen[run] = seen.get(run, 0) + count
-    edges = lattice.edges(list(seen))
-    # The backward pass is a forward pass over the same pieces seen from the end.
-    word, start, end, piece, lengths = edges
-    mirrored = word, lengths[word] - end, lengths[word] - start, piece, lengths
-    times = np.fromiter(seen.values(), np.float64, len(seen))
+    groups = []
+    for group in alike(np.array([len(word) + 1 for word in words], np.int64)):
+        edges = word, start, end, piece, lengths = lattice.edges([_START + words[i] if words[i] else "" for i in group])
+        # The backward pass is a forward pass over the same pieces seen from the end.
+        mirrored = word, lengths[word] - end, lengths[word] - start, piece, lengths
+        groups.append((edges, mirrored, np.array([counts[i] for i in group], np.float64)))
     probabilities = np.full(lattice.size + 1, 1.0 / lattice.size)
     for _ in range(rounds):
         probabilities[-1] = _OTHER
-        weights = (probabilities[piece] * _SCALE ** (end - start))[:, None]
-        ahead, behind = forward(edges, weights)[:, :, 0], forward(mirrored, weights)[:, :, 0]
-        total = ahead[np.arange(len(lengths)), lengths]
-        share = ahead[word, start] * weights[:, 0] * behind[word, lengths[word] - end] / total[word]
-        expected = np.bincount(piece, share * times[word], lattice.size + 1)[:-1] + 0.01
-        probabilities = np.append(expected / expected.sum(), _OTHER)
+        expected = np.full(lattice.size + 1, 0.01)
+        for edges, mirrored, times in groups:
+            word, start, end, piece, lengths = edges
+            weights = (probabilities[piece] * _SCALE ** (end - start))[:, None]
+            (ahead, ahead_logs), (behind, behind_logs) = forward(edges, weights), forward(mirrored, weights)
+            whole, rest = (np.arange(len(lengths)), lengths), (word, lengths[word] - end)
+            share = ahead[word, start, 0] * weights[:, 0] * behind[*rest, 0] / ahead[*whole, 0][word]
+            share *= np.exp(ahead_logs[word, start] + behind_logs[rest] - ahead_logs[whole][word])
+            expected += np.bincount(piece, share * times[word], lattice.size + 1)
+        probabilities = np.append(expected[:-1] / expected[:-1].sum(), _OTHER)
     return probabilities
 
 
@@ -275,13 +286,11 @@ class TextScorer:
         return self._scores[at.to_numpy()]
 
     def _word_scores(self, words: list[str]) -> np.ndarray:
-        runs = [_runs(word) for word in words]
-        flat = [run for some in runs for run in some]
         out = np.zeros((len(words), self._probabilities.shape[1]))
-        if flat:
-            edges = self._lattice.edges(flat)
+        for group in alike(np.array([len(word) + 1 for word in words], np.int64)):
+            edges = self._lattice.edges([_START + words[i] if words[i] else "" for i in group])
             _, start, end, piece, lengths = edges
-            sums = forward(edges, self._probabilities[piece] * (_SCALE ** (end - start))[:, None])
-            total = np.log(sums[np.arange(len(flat)), lengths]) - lengths[:, None] * np.log(_SCALE)
-            np.add.at(out, np.repeat(np.arange(len(words)), [len(some) for some in runs]), total)
+            sums, logs = forward(edges, self._probabilities[piece] * (_SCALE ** (end - start))[:, None])
+            whole = np.arange(len(lengths)), lengths
+            out[group] = np.log(sums[whole]) + (logs[whole] - lengths * np.log(_SCALE))[:, None]
         return out
