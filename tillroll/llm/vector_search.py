@@ -225,7 +225,7 @@ def nearest_neighbours(
     )
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        out = [pd.DataFrame({"query": [], "score": [], "ids": []})]
+        names, found, near_ids = [], [np.empty(0)], [np.empty(0, object)]
         if len(asked) and len(held):
             candidates, ids = np.stack(held["vector"]), held["ids"].to_numpy()
             least_id, lengths = held["ids"].str[0].to_numpy(), np.linalg.norm(candidates, axis=1).max()
@@ -241,8 +241,10 @@ def nearest_neighbours(
                     # Summed anew in one fixed order, so a pair's score is the same from every list.
                     exact = (query * candidates[near]).sum(axis=1)
                     best = np.lexsort((least_id[near], -exact))[: k + 1]
-                    out.append(pd.DataFrame({"query": name, "score": exact[best], "ids": ids[near[best]]}))
-        return pd.concat(out)
+                    names += [name] * len(best)
+                    found.append(exact[best])
+                    near_ids.append(ids[near[best]])
+        return pd.DataFrame({"query": names, "score": np.concatenate(found), "ids": np.concatenate(near_ids)})
 
     by = ["list", "chunk", "block"]
     found = (
