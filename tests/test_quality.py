@@ -57,9 +57,8 @@ def test_jobs_on_an_empty_purchase_log(spark, data_root, scratch):
     source = os.path.join(data_root, "sf0.01")
     for name in ("shoppers", "products", "vocab"):
         read_shop_table(spark, source, name).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    read_shop_table(spark, source, "purchases").limit(0).write.mode("overwrite").parquet(
-        f"{folder}/purchases.parquet"
-    )
+    for name in ("purchases", "arrivals"):
+        read_shop_table(spark, source, name).limit(0).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     assert jobs.validate_purchases(spark, folder, out_dir=f"{scratch}/empty-validate").count() == 0
     assert jobs.dedupe_purchases(spark, folder, out_dir=f"{scratch}/empty-dedupe").count() == 0
     assert jobs.write_orders_chunked(spark, folder, out_dir=f"{scratch}/empty-chunks").count() == 0
@@ -71,3 +70,8 @@ def test_jobs_on_an_empty_purchase_log(spark, data_root, scratch):
     assert jobs.sampled_category_revenue(spark, folder).count() == 0
     assert jobs.arrival_lateness_profile(spark, folder).count() == 0
     assert jobs.generate_orders(spark, folder).count() == 0
+    for job in (
+        jobs.merge_arrivals_into_sales, jobs.revenue_yet_to_arrive, jobs.product_pairs_same_day, jobs.shopping_visits, jobs.repurchase_curve,
+        jobs.active_customers_30_days, jobs.streaming_purchase_alerts,
+    ):
+        assert job(spark, folder).count() == 0
