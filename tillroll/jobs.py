@@ -20,7 +20,7 @@ from tillroll.functions.draws import keyed_uniform, pareto_weight
 from tillroll.operators import pairs, quality
 from tillroll.operators.pricing import priced_rows
 from tillroll.operators.sampling import weighted_draws
-from tillroll.plans import arrivals, behaviour, estimates, generate, merchandising, reports, suite
+from tillroll.plans import accounts, arrivals, behaviour, estimates, generate, merchandising, reports, suite
 from tillroll.session import run_dir
 from tillroll.sources import parquet
 from tillroll.streaming import jobs as streams
@@ -370,6 +370,11 @@ def product_pairs_same_day(spark: SparkSession, folder: str) -> DataFrame:
 # --- how customers come back ------------------------------------------------------------
 
 
+def duplicate_shopper_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Shoppers who probably have more than one account, and which accounts are one person's."""
+    return accounts.duplicate_accounts(*_tables(spark, folder, "shoppers"))
+
+
 def shopping_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases of a customer at most 30 minutes apart, put together into visits."""
     return behaviour.shopping_visits(*_sales(spark, folder), gap_minutes=30)
