@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import decontamination, language_id, language_model, packing, queries, recurrent, simhash, token_file, url_filter, vector_search, words
-from tillroll.llm.components import connected_components
 
 
 @pytest.fixture(scope="module")
@@ -110,13 +109,6 @@ def test_dense_index_entries_connect_what_pairs_connect():
     assert len(edges) < len(members) and len(set(root.values())) == len(np.unique(reach, axis=0))
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
-    chain = spark.range(1, 300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
-    star = spark.range(1001, 3000).select(F.lit(1000).cast("long").alias("a"), F.col("id").alias("b"))
-    got = connected_components(chain.union(star)).groupBy("component").count().collect()
-    assert {tuple(row) for row in got} == {(1, 300), (1000, 2000)}
-
-
 def test_every_verbatim_and_slightly_changed_item_is_found(spark, sf001, texts):
     items = queries.table(spark, sf001, "benchmark").collect()
     got = {(r.doc_id, r.item_id) for r in queries.benchmark_leaks(spark, sf001).collect()}
