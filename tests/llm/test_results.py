@@ -95,6 +95,30 @@ def test_near_duplicates_by_brute_force(spark, sf001, texts):
     assert {r.doc_id: (r.fingerprint, r.component_id) for r in got} == {k: (f"{v:016x}", group[k]) for k, v in prints.items()}
 
 
+@pytest.mark.parametrize("max_bits, entry", [(1, 512), (2, 512), (2, 3)])
+def test_fingerprints_within_the_distance_are_connected(spark, max_bits, entry):
+    # Made up: chains of changed bits, a crowd that shares four bytes, and unrelated values.
+    rng = random.Random(7)
+    values = [rng.getrandbits(64) for _ in range(200)] + [0xABCD1234 << 32 | rng.getrandbits(8) << 8 | rng.getrandbits(3) for _ in range(150)]
+    for _ in range(500):
+        values.append(rng.choice(values) ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64))
+    values = np.unique(np.array(values, np.uint64)).view(np.int64)
+    table = spark.createDataFrame([(v,) for v in values.tolist()], "fingerprint long")
+    edges = np.array([tuple(row) for row in simhash.linked_fingerprints(table, max_bits, entry).collect()])
+
+    def groups(a, b):
+        labels, before = np.arange(len(values)), None
+        while before is None or (labels != before).any():
+            before = labels.copy()
+            np.minimum.at(labels, a, before[b])
+            np.minimum.at(labels, b, before[a])
+        return labels.tolist()
+
+    near = np.nonzero(np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= max_bits)
+    places = [np.array([values.tolist().index(v) for v in side.tolist()]) for side in edges.T]
+    assert groups(*places) == groups(*near)
+
+
 def test_dense_index_entries_connect_what_pairs_connect():
     rng = np.random.default_rng(3)
     members = np.unique(rng.integers(0, 1 << 12, 900))

@@ -1,15 +1,15 @@
 """Near-duplicates by SimHash: fingerprints linked by the bytes they share by position.
 
-Two 64-bit fingerprints that differ in at most ``d`` bits agree in at least
-``8 - d`` of their eight bytes. The inverted index is therefore keyed by every
-choice of that many byte positions with their values: two fingerprints meet in
-it exactly if their count of shared positional bytes reaches the guaranteed
-minimum. Each meeting is then verified bit by bit.
+Two 64-bit fingerprints that differ in at most two bits agree in at least six of
+their eight bytes. An inverted index lists fingerprints under every two of their
+four byte pairs, so such fingerprints always meet in it. In each entry the bytes
+that two fingerprints share by position are tallied, pairs that reach the guaranteed
+minimum stay, and their bits are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +26,8 @@ MAX_BITS = 2
 SEED = 42
 # Shingles whose bits are counted at a time.
 STEP = 50_000
+# Fingerprints of one index entry whose shared bytes are tallied; larger entries are split by two more bytes.
+ENTRY = 512
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -72,23 +74,44 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, id_column:
     return rows.mapInArrow(of_batches, "doc_id long, text_key long, fingerprint long")
 
 
-def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _masks(choices: Iterable[Iterable[int]]) -> list[int]:
+    """Each choice of byte positions as a signed 64-bit mask."""
+    masks = [sum(0xFF << 8 * position for position in choice) for choice in choices]
+    return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
+
+
+def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS, entry: int = ENTRY) -> DataFrame:
     """Edges (a, b) that connect all distinct fingerprints within ``max_bits`` bits of each other.
 
-    An entry of the index holds fingerprints that differ in ``max_bits`` bytes
-    only, so it never holds more than 256 ** max_bits, however large the corpus;
-    ``max_bits`` may be 1 or 2. An entry with more links than members gives one
+    ``max_bits`` may be 1 or 2. An index entry with more than ``entry``
+    fingerprints is split by every two of its other four bytes. Fingerprints in
+    one part share six bytes, so a part never holds more than 65,536 of them,
+    however large the corpus. An entry with more links than members gives one
     edge per member instead, so edges never grow with the square of a group.
     """
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
-    masks = []
-    for free in combinations(range(8), max_bits):
-        mask = ~sum(0xFF << 8 * position for position in free) & (1 << 64) - 1
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
+    spark = distinct.sparkSession
+    # A set number of partitions: fingerprints are small, but each is listed six times and compared.
+    spread = distinct.select("fingerprint").repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    pairs = [(0, 1), (2, 3), (4, 5), (6, 7)]
+    shared = F.col("fingerprint").bitwiseAND(F.col("positions")).alias("shared")
+    listed = spread.select("fingerprint", F.explode(F.array(*map(F.lit, _masks(a + b for a, b in combinations(pairs, 2))))).alias("positions"))
+    listed = listed.select("fingerprint", "positions", shared)
+    key = ["positions", "shared"]
+    large = listed.groupBy(*key).count().filter(F.col("count") > entry).select(*key)
+    split = F.array(*map(F.lit, _masks(combinations(range(8), 6))))
+    parts = (
+        listed.join(large, key, "left_semi")
+        # Those of the six-byte choices that hold the entry's own four.
+        .select("fingerprint", F.explode(F.filter(split, lambda mask: mask.bitwiseAND(F.col("positions")) == F.col("positions"))).alias("positions"))
+        .distinct()
+        .select("fingerprint", "positions", shared)
+    )
     entries = (
-        distinct.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("positions"))
-        .groupBy("positions", F.col("fingerprint").bitwiseAND(F.col("positions")).alias("shared"))
+        listed.join(large, key, "left_anti")
+        .unionByName(parts)
+        .groupBy(*key)
         .agg(F.collect_list("fingerprint").alias("members"))
         .filter(F.size("members") > 1)
         .select("positions", "members")
@@ -97,7 +120,7 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                _links(members.values.to_numpy(), positions.as_py(), max_bits)
+                _links(members.values.to_numpy(), positions.as_py(), max_bits, entry)
                 for positions, members in zip(batch.column(0), batch.column(1))
             ]
             edges = np.concatenate(found or [np.empty((0, 2), np.int64)])
@@ -106,14 +129,24 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFr
     return entries.mapInArrow(verified, "a long, b long").distinct()
 
 
-def _links(members: np.ndarray, positions: int, max_bits: int) -> np.ndarray:
+def _tallied(members: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all pairs of ``members`` that share at least ``least`` bytes by position."""
+    tally = np.zeros((len(members), len(members)), np.int8)
+    for column in members.view(np.uint8).reshape(-1, 8).T:
+        tally += column[:, None] == column
+    return np.nonzero(np.triu(tally >= least, 1))
+
+
+def _links(members: np.ndarray, positions: int, max_bits: int, entry: int = ENTRY) -> np.ndarray:
     """Edges that connect whatever verified links connect within one index entry."""
     members = np.sort(members)
-    if len(members) <= 64:
-        near = np.bitwise_count(members[:, None] ^ members) <= max_bits
-        a, b = np.nonzero(np.triu(near, 1))
+    if len(members) <= entry:
+        a, b = _tallied(members, 8 - max_bits)
+        # Unsigned, as numpy counts the bits of a negative number's absolute value.
+        near = np.bitwise_count((members[a] ^ members[b]).view(np.uint64)) <= max_bits
+        a, b = a[near], b[near]
     else:
-        # Flip every choice of up to max_bits free bits and look the result up.
+        # All share six bytes. Flip every choice of up to max_bits free bits and look the result up.
         free = [bit for bit in range(64) if not positions >> bit & 1]
         flips = [sum(1 << bit for bit in bits) for k in range(1, max_bits + 1) for bits in combinations(free, k)]
         pairs = []
