@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests.compare import assert_same_rows
 from tillroll import jobs, schemas
@@ -76,6 +77,31 @@ def test_streams_resume_and_match_batch(spark, scratch, sf001, landing):
     assert clean.count() + quarantined.count() == purchases.select("order_id").distinct().count()
 
 
+def test_results_are_put_together_from_the_last_whole_one(spark, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "WHOLE_EVERY", 3)
+    folder, schema = f"{scratch}/change-log", T.StructType.fromDDL("k long, v long")
+    sink = streams.change_log_sink(folder, ["k"])
+
+    def current():
+        return {row.k: row.v for row in streams.latest_rows(spark, folder, ["k"], ["v"], schema).collect()}
+
+    assert current() == {}
+    want = {}
+    for batch_id in range(8):
+        rows = {k: 10 * batch_id + k for k in (batch_id, batch_id // 2, 100)}
+        want |= rows
+        # A replay writes the same batch again, also one that stores the whole result.
+        for _ in range(2):
+            sink(spark.createDataFrame(list(rows.items()), schema), batch_id)
+        assert current() == want
+    assert streams._last_whole(spark, folder) == 5
+    # A whole result that was cut off while it was written is passed over.
+    os.remove(f"{folder}/_whole/batch_id=5/_SUCCESS")
+    assert streams._last_whole(spark, folder) == 2 and current() == want
+    # Readers of the log see the changes only.
+    assert spark.read.parquet(folder).count() == sum(len({i, i // 2, 100}) for i in range(8))
+
+
 def test_watermarked_hours_drop_only_late_rows(spark, scratch, sf001, landing):
     folder, _ = landing
     products = read_shop_table(spark, sf001, "products")

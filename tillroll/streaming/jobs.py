@@ -8,7 +8,9 @@ Result tables are change logs: each micro-batch writes the rows it changed
 into its own ``batch_id=<n>`` partition, replacing that partition if the
 batch is replayed after a failure. The current result is the latest row per
 key (:func:`latest_rows`). Writes are proportional to the changes of a
-batch, never to the size of the result.
+batch. Once in :data:`WHOLE_EVERY` batches the whole current result is stored
+too, in a ``_whole`` folder that readers of the change log pass over, so the
+current result is always put together from a bounded number of batches.
 
 Aggregates without a watermark keep every key in state, as late rows must
 count at any delay, so the jobs keep state in the RocksDB state store (off
@@ -29,6 +31,8 @@ from tillroll.functions.money import line_revenue
 
 # Groups that a product's purchases are dealt to before they meet the catalogue.
 PRODUCT_SPLITS = 8
+# Batches of a change log after which its whole current result is stored again.
+WHOLE_EVERY = 50
 ALERTS = T.StructType(
     [*schemas.ARRIVALS[:4].fields, schemas.ARRIVALS["quantity"], T.StructField("usual_quantity", T.DoubleType())]
 )
@@ -116,21 +120,46 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder.rstrip('/')}/batch_id={batch_id}")
 
 
-def change_log_sink(folder: str) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing a batch's changed rows to its own partition."""
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the batches written to ``folder``, latest first."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted((int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id=")), reverse=True)
+
+
+def _last_whole(spark: SparkSession, folder: str, before: int | None = None) -> int | None:
+    """The last batch (below ``before``) with which the whole result was stored completely."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    stored = (i for i in _batches(spark, f"{folder}/_whole") if before is None or i < before)
+    return next((i for i in stored if fs.exists(path(f"{folder}/_whole/batch_id={i}/_SUCCESS"))), None)
+
+
+def change_log_sink(folder: str, keys: Sequence[str]) -> Callable[[DataFrame, int], None]:
+    """foreachBatch function writing a batch's changed rows to its own partition.
+
+    Every ``WHOLE_EVERY`` batches it also stores the latest row of every key. A
+    batch that is replayed writes both anew, from the batches before it.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, folder, batch_id)
+        if (batch_id + 1) % WHOLE_EVERY == 0:
+            values = [name for name in batch.columns if name not in keys]
+            whole = latest_rows(batch.sparkSession, folder, keys, values, batch.schema, whole_before=batch_id)
+            _write_batch(whole, f"{folder.rstrip('/')}/_whole", batch_id)
 
     return sink
 
 
-def _read_log(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """All batches of a change log; empty when no batch has been written yet."""
+def _read_log(spark: SparkSession, folder: str, schema: T.StructType, after: int | None = None) -> DataFrame:
+    """The batches of a change log (those later than ``after``); empty when there are none."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.IntegerType())])
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        return spark.read.schema(with_batch).parquet(folder)
+    batches = _batches(spark, folder)
+    paths = [folder] if after is None else [f"{folder}/batch_id={i}" for i in batches if i > after]
+    if batches and paths:
+        return spark.read.schema(with_batch).option("basePath", folder).parquet(*paths)
     return spark.createDataFrame([], with_batch)
 
 
@@ -140,9 +169,18 @@ def latest_rows(
     keys: Sequence[str],
     values: Sequence[str],
     schema: T.StructType,
+    whole_before: int | None = None,
 ) -> DataFrame:
-    """Current result of a change log: the row of the highest batch per key."""
-    log = _read_log(spark, folder, schema)
+    """Current result of a change log: the row of the highest batch per key.
+
+    It starts from the last whole result stored (with a batch below ``whole_before``).
+    """
+    folder = folder.rstrip("/")
+    whole = _last_whole(spark, folder, whole_before)
+    log = _read_log(spark, folder, schema, whole)
+    if whole is not None:
+        stored = spark.read.schema(schema).parquet(f"{folder}/_whole/batch_id={whole}")
+        log = log.unionByName(stored.withColumn("batch_id", F.lit(whole)))
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*values), F.col("batch_id")).alias("_row")
     )
@@ -158,7 +196,8 @@ def _aggregate_job(
     checkpoint: str,
 ) -> T.StructType:
     updates = stream.groupBy(*keys).agg(*aggs)
-    writer = updates.writeStream.outputMode("update").foreachBatch(change_log_sink(results))
+    sink = change_log_sink(results, updates.columns[: len(keys)])
+    writer = updates.writeStream.outputMode("update").foreachBatch(sink)
     _run(writer, checkpoint)
     return updates.schema
 
@@ -251,9 +290,11 @@ def top_customers(
         F.min("line_revenue").alias("_lowest_line"),
     )
 
+    log_spend = change_log_sink(spend_log, ["customer_id"])
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _write_batch(batch.select("customer_id", "total_spend"), spend_log, batch_id)
+        log_spend(batch.select("customer_id", "total_spend"), batch_id)
         shrinking = not batch.filter(F.col("_lowest_line") < 0).isEmpty()
         if shrinking:
             pool = latest_rows(spark, spend_log, ["customer_id"], ["total_spend"], _SPEND)
@@ -275,14 +316,10 @@ def top_customers(
 
 def _latest_snapshot(spark: SparkSession, folder: str, before: int | None) -> DataFrame | None:
     """The top-n snapshot of the highest batch (below ``before``), or None."""
-    log = _read_log(spark, folder, _SPEND)
-    if before is not None:
-        log = log.filter(F.col("batch_id") < before)
-    # At most one snapshot of n rows per batch; only the batch number is fetched.
-    last = log.agg(F.max("batch_id")).first()[0]
+    last = next((i for i in _batches(spark, folder) if before is None or i < before), None)
     if last is None:
         return None
-    return log.filter(F.col("batch_id") == last).select("customer_id", "total_spend")
+    return spark.read.schema(_SPEND).parquet(f"{folder}/batch_id={last}")
 
 
 def dedupe_purchases(stream: DataFrame, table: str, checkpoint: str) -> None:
