@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from itertools import combinations
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,32 @@ def test_a_third_of_all_accounts_are_copies_of_one(spark):
     assert copies.agg(F.min("probability")).first()[0] > 0.5
 
 
+def test_narrowed_groups_keep_every_link_and_store_little(spark, monkeypatch):
+    monkeypatch.setattr(accounts, "ACCOUNTS_PER_TWIN", 2)
+    draw = random.Random(7)
+    parts = ["Mar", "Mra", "Ith", "Ithe", "Ur", "Sol", "Kan", "Knat", "Vel", None]
+    # Names made up for the test, common ones that many accounts share.
+    rows = [
+        shopper(i, f"{draw.choice(parts[:5])}tor {draw.choice(parts[4:9])}{draw.choice(parts[:9])}", f"x@{draw.choice('abcd')}.example",
+                draw.choice([None, *range(20, 60)]), draw.choice([None, *(f"City{c}" for c in range(40))]), draw.choice(["Rasis", "Anhor", None]))
+        for i in range(3000)
+    ]
+    table = spark.createDataFrame(rows, SHOPPERS)
+
+    def stored():
+        return sum(file.stat().st_size for file in Path(spark.conf.get("spark.checkpoint.dir")).rglob("*") if file.is_file())
+
+    def links(block):
+        before = stored()
+        found = {(row.a, row.b): round(row.probability, 9) for row in accounts.same_person_links(table, 0.5, block).collect()}
+        return found, stored() - before
+
+    whole, least = links(3000)
+    narrowed, most = links(16)
+    assert whole and narrowed == whole
+    assert most < 4 * least, (least, most)
+
+
 def test_empty_null_and_repeated_rows(spark):
     assert accounts.duplicate_accounts(spark.createDataFrame([], SHOPPERS)).count() == 0
     rows = [shopper(1, "", None, None, None, None), shopper(2, "  ", "", None, "", ""), shopper(3, "Bo"), shopper(3, "Bo")]
